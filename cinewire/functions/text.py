@@ -49,8 +49,8 @@ def parse_post_date(c: Column | str) -> Column:
     raw = _col(c)
     is_iso = raw.contains("T")
     iso_date = F.when(raw.rlike(ISO_TIMESTAMP) & _iso_instant(raw).isNotNull(),
-                      F.try_to_date(F.substring(raw, 1, 10), F.lit("yyyy-MM-dd")))
-    plain = F.when(raw.rlike(PLAIN_DATE), F.try_to_date(raw, F.lit("yyyy-M-d")))
+                      F.try_to_date(F.substring(raw, 1, 10), "yyyy-MM-dd"))
+    plain = F.when(raw.rlike(PLAIN_DATE), F.try_to_date(raw, "yyyy-M-d"))
     return F.when(is_iso, iso_date).otherwise(plain)
 
 
@@ -67,7 +67,7 @@ def parse_post_instant(c: Column | str) -> Column:
     """
     raw = _col(c)
     iso = F.when(raw.rlike(ISO_TIMESTAMP), _iso_instant(raw))
-    plain_date = F.when(raw.rlike(PLAIN_DATE), F.try_to_date(raw, F.lit("yyyy-M-d")))
+    plain_date = F.when(raw.rlike(PLAIN_DATE), F.try_to_date(raw, "yyyy-M-d"))
     plain = F.timestamp_seconds(F.unix_date(plain_date).cast("long") * F.lit(86400))
     return F.when(raw.contains("T"), iso).otherwise(plain)
 

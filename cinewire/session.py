@@ -93,6 +93,11 @@ def new_run_id() -> str:
     return f"{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+def table_root(spark: SparkSession, table: str) -> str:
+    """The folder holding every version of ``table``."""
+    return f"{output_root(spark)}/{table}"
+
+
 def run_path(spark: SparkSession, table: str, run_id: str | None = None) -> str:
     """A new folder for one version of ``table``; never an existing one."""
-    return f"{output_root(spark)}/{table}/run={run_id or new_run_id()}"
+    return f"{table_root(spark, table)}/run={run_id or new_run_id()}"
