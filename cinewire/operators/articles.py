@@ -85,14 +85,14 @@ def keyword_match(posts: DataFrame, keywords: Sequence[str] = DEFAULT_KEYWORDS)
         F.col("_k")["keyword_priority"].alias("keyword_priority")).drop("_k")
 
 
-def keyword_quota(posts: DataFrame, keywords: Sequence[str] = DEFAULT_KEYWORDS,
-                  quota: int = DEFAULT_QUOTA) -> DataFrame:
+def pick_posts(posts: DataFrame, keywords: Sequence[str] = DEFAULT_KEYWORDS,
+               quota: int = DEFAULT_QUOTA) -> DataFrame:
     """Give each keyword its ``quota`` newest posts not taken by an earlier one.
 
     ``posts`` carries ``post_rank`` (1 = newest).  Keywords are visited in
     priority order; each pick is a bounded top-``quota``, and the posts
     taken so far (at most quota x keywords) are excluded from later picks.
-    Columns: keyword, pick_rank, id, title, url, updated_at.
+    Returns the picked posts with keyword, keyword_priority and pick_rank.
     """
     matches = keyword_match(posts, keywords)
     taken = None
@@ -102,15 +102,23 @@ def keyword_quota(posts: DataFrame, keywords: Sequence[str] = DEFAULT_KEYWORDS,
         if taken is not None:
             candidates = candidates.join(F.broadcast(taken), "id", "left_anti")
         chosen = candidates.orderBy("post_rank").limit(quota)
-        chosen = chosen.withColumn("pick_rank", F.row_number().over(Window.orderBy("post_rank")))
+        chosen = chosen.withColumn(
+            "pick_rank", F.row_number().over(Window.orderBy("post_rank")).cast("int"))
         picks.append(chosen)
         ids = chosen.select("id")
         taken = ids if taken is None else taken.unionByName(ids)
     result = picks[0]
     for p in picks[1:]:
         result = result.unionByName(p)
-    return result.select("keyword", F.col("pick_rank").cast("int").alias("pick_rank"), "id",
-                         "title", "url", "updated_at")
+    return result
+
+
+def keyword_quota(posts: DataFrame, keywords: Sequence[str] = DEFAULT_KEYWORDS,
+                  quota: int = DEFAULT_QUOTA) -> DataFrame:
+    """The picks of :func:`pick_posts`: keyword, pick_rank, id, title, url,
+    updated_at."""
+    return pick_posts(posts, keywords, quota).select(
+        "keyword", "pick_rank", "id", "title", "url", "updated_at")
 
 
 def best_pages(pages: DataFrame) -> DataFrame:
@@ -127,8 +135,8 @@ def best_pages(pages: DataFrame) -> DataFrame:
             .select("url", "html"))
 
 
-def attach_pages(chosen: DataFrame, pages: DataFrame) -> DataFrame:
-    """Each chosen post with its page html, or '' without a usable page.
+def with_pages(chosen: DataFrame, pages: DataFrame) -> DataFrame:
+    """``chosen`` plus the html of each post's page ('' without a usable one).
 
     The chosen posts are few (quota x keywords), so their urls are
     broadcast to cut the pages table down before ranking crawls.
@@ -137,7 +145,12 @@ def attach_pages(chosen: DataFrame, pages: DataFrame) -> DataFrame:
     candidate_pages = pages.join(wanted, "url", "left_semi")
     best = best_pages(candidate_pages)
     joined = chosen.join(F.broadcast(best), "url", "left")
-    return joined.select("id", "keyword", "url", F.coalesce("html", F.lit("")).alias("html"))
+    return joined.withColumn("html", F.coalesce("html", F.lit("")))
+
+
+def attach_pages(chosen: DataFrame, pages: DataFrame) -> DataFrame:
+    """Each chosen post with its page html: id, keyword, url, html."""
+    return with_pages(chosen, pages).select("id", "keyword", "url", "html")
 
 
 def project_wire_articles(wire: DataFrame) -> DataFrame:

@@ -37,11 +37,16 @@ def _unknown(c: str) -> Column:
     return F.coalesce(F.col(c), F.lit("unknown"))
 
 
-def news_report_lines(stats: DataFrame) -> DataFrame:
-    """Text lines of the news report, one per article_stats row."""
+def report_line() -> Column:
+    """'    <label>: <count> articles (avg: <mean to 3 places>)' of a stats row."""
     mean = round_half_even(F.col("avg_sentiment"), 3)
-    line = F.format_string("    %s: %d articles (avg: %.3f)", _unknown("sentiment_label"),
+    return F.format_string("    %s: %d articles (avg: %.3f)", _unknown("sentiment_label"),
                            F.col("article_count"), mean)
+
+
+def news_report_lines(stats: DataFrame) -> DataFrame:
+    """Text lines of the news report, one per article_stats row."""
+    line = report_line()
     return stats.select(
         _unknown("source").alias("source"), _unknown("keyword").alias("keyword"),
         _unknown("sentiment_label").alias("sentiment_label"),

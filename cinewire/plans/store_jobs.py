@@ -295,7 +295,7 @@ def store_results(spark: SparkSession, data_dir: str) -> dict[str, str]:
     return paths
 
 
-def _stored_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+def stored_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     top_genres = spark.read.parquet(paths[wh.TOP_GENRES.name])
     return rep.result_counts(
         spark.read.parquet(paths[wh.MEAN_AGE.name]), spark.read.parquet(paths[wh.TOP_MOVIES.name]),
@@ -307,7 +307,7 @@ def store_ratings_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persist the four analyses and append the run row; one row per table
     written with its row count, plus the run log."""
     paths = store_results(spark, data_dir)
-    run_row = wh.ratings_run_row(_stored_counts(spark, paths), RUN_DATE)
+    run_row = wh.ratings_run_row(stored_counts(spark, paths), RUN_DATE)
     append_run_rows(spark, run_row.withColumn("created_at", wh.instant(RUN_AS_OF)), "ratings_runs")
     parts = [spark.read.parquet(p).agg(F.count(F.lit(1)).alias("rows_written"))
              .select(F.lit(name).alias("table_name"), "rows_written", F.lit(p).alias("path"))
@@ -321,7 +321,7 @@ def store_ratings_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_ratings_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the result tables, then append and return the run-log row."""
     paths = store_results(spark, data_dir)
-    row = wh.ratings_run_row(_stored_counts(spark, paths), RUN_DATE)
+    row = wh.ratings_run_row(stored_counts(spark, paths), RUN_DATE)
     written = append_run_rows(spark, row.withColumn("created_at", wh.instant(RUN_AS_OF)),
                               "ratings_runs")
     return written.select(*row.columns)
