@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinewire.functions.numeric import round_half_even
@@ -51,9 +51,17 @@ def scoring_text(title: Column | str, body: Column | str) -> Column:
 
 
 def lexicon_hits(lowered: Column, words: Sequence[str]) -> Column:
-    """Number of distinct listed words occurring in ``lowered``."""
-    listed = F.array(*[F.lit(w.lower()) for w in dict.fromkeys(words)])
-    return F.size(F.filter(listed, lambda w: F.instr(lowered, w) > 0)).cast("int")
+    """Number of distinct listed words occurring in ``lowered``.
+
+    Pass a column reference as ``lowered`` (see :func:`add_scores`): the
+    sum is one codegen'd expression with one substring test per word.
+    """
+    tests = [F.when(F.instr(lowered, F.lit(w.lower())) > 0, 1).otherwise(0)
+             for w in dict.fromkeys(words)]
+    total = tests[0]
+    for t in tests[1:]:
+        total = total + t
+    return total.cast("int")
 
 
 def polarity_score(positive: Column, negative: Column) -> Column:
@@ -91,26 +99,34 @@ def sentiment_confidence(score: Column, neutral_noise: Column | None = None) ->
     return F.when(is_polar, polar).otherwise(neutral)
 
 
-def score_columns(title: Column | str, body: Column | str,
-                  positive: Sequence[str] = POSITIVE_WORDS,
-                  negative: Sequence[str] = NEGATIVE_WORDS,
-                  noise_seed: int | None = None,
-                  noise_key: Column | None = None) -> dict[str, Column]:
-    """Columns sentiment_score, sentiment_label, sentiment_confidence.
+def add_scores(df: DataFrame, title: str = "title", body: str = "full_text",
+               positive: Sequence[str] = POSITIVE_WORDS,
+               negative: Sequence[str] = NEGATIVE_WORDS,
+               noise_seed: int | None = None,
+               noise_key: Column | None = None) -> DataFrame:
+    """``df`` plus sentiment_score, sentiment_label, sentiment_confidence.
 
+    The lower-cased text, the hit counts and the raw score are staged as
+    columns, so each is computed once per row rather than once per use.
     Noise is off unless ``noise_seed`` is given; then it is a hash of the
     seed and ``noise_key``, so a rerun gives the same scores.
     """
-    text = scoring_text(title, body)
-    raw = polarity_score(lexicon_hits(text, positive), lexicon_hits(text, negative))
+    staged = df.withColumn("_text", scoring_text(title, body))
+    staged = staged.withColumns({"_p": lexicon_hits(F.col("_text"), positive),
+                                 "_n": lexicon_hits(F.col("_text"), negative)})
+    raw = polarity_score(F.col("_p"), F.col("_n"))
     neutral_noise = None
     if noise_seed is not None:
         if noise_key is None:
             raise ValueError("noise needs a key column")
         raw = jitter_score(raw, noise_key, noise_seed)
-        neutral_noise = unit_noise(noise_seed, noise_key, "confidence")
-    return {
-        "sentiment_score": round_half_even(raw, 3),
-        "sentiment_label": sentiment_label(raw),
-        "sentiment_confidence": round_half_even(sentiment_confidence(raw, neutral_noise), 3),
-    }
+        staged = staged.withColumn("_cn", unit_noise(noise_seed, noise_key, "confidence"))
+        neutral_noise = F.col("_cn")
+    staged = staged.withColumn("_s", raw)
+    s = F.col("_s")
+    scored = staged.withColumns({
+        "sentiment_score": round_half_even(s, 3),
+        "sentiment_label": sentiment_label(s),
+        "sentiment_confidence": round_half_even(sentiment_confidence(s, neutral_noise), 3),
+    })
+    return scored.drop("_text", "_p", "_n", "_s", "_cn")

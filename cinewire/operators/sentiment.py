@@ -16,8 +16,9 @@ def lexicon_hits(articles: DataFrame, positive: Sequence[str] = fs.POSITIVE_WORD
                  negative: Sequence[str] = fs.NEGATIVE_WORDS,
                  neutral: Sequence[str] = fs.NEUTRAL_WORDS, key: str = "id") -> DataFrame:
     """Distinct listed words found in title + ' ' + full_text, per article."""
-    text = fs.scoring_text("title", "full_text")
-    return articles.select(
+    staged = articles.select(key, fs.scoring_text("title", "full_text").alias("_text"))
+    text = F.col("_text")
+    return staged.select(
         key,
         fs.lexicon_hits(text, positive).alias("positive_hits"),
         fs.lexicon_hits(text, negative).alias("negative_hits"),
@@ -32,17 +33,16 @@ def score_articles(articles: DataFrame, positive: Sequence[str] = fs.POSITIVE_WO
 
     With ``noise_seed`` set, scores get repeatable noise keyed by ``key``.
     """
-    cols = fs.score_columns("title", "full_text", positive, negative,
-                            noise_seed=noise_seed,
-                            noise_key=F.col(key).cast("string") if noise_seed is not None else None)
-    return articles.select(key, *keep, *[c.alias(n) for n, c in cols.items()])
+    noise_key = F.col(key).cast("string") if noise_seed is not None else None
+    scored = fs.add_scores(articles.select(key, *keep, "title", "full_text"), "title", "full_text",
+                           positive, negative, noise_seed=noise_seed, noise_key=noise_key)
+    return scored.select(key, *keep, "sentiment_score", "sentiment_label", "sentiment_confidence")
 
 
 def with_scores(articles: DataFrame, positive: Sequence[str] = fs.POSITIVE_WORDS,
                 negative: Sequence[str] = fs.NEGATIVE_WORDS) -> DataFrame:
     """``articles`` plus sentiment_score, sentiment_label, sentiment_confidence."""
-    cols = fs.score_columns("title", "full_text", positive, negative)
-    return articles.withColumns(cols)
+    return fs.add_scores(articles, "title", "full_text", positive, negative)
 
 
 def score_jitter(articles: DataFrame, seed: int = 42, key: str = "id") -> DataFrame:
