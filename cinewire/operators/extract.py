@@ -23,6 +23,7 @@ follows it, as a lenient tree builder produces.  Any parse error gives ''.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 from html.parser import HTMLParser
 
@@ -171,7 +172,14 @@ EXTRACTED = T.StructType([T.StructField("rule", T.StringType()),
 
 
 def body_text_udf(selectors: Sequence[str] = DEFAULT_SELECTORS):
-    """A pandas UDF from an html column to struct<rule, text>."""
+    """A pandas UDF from an html column to struct<rule, text>.
+
+    The extractor's code travels with the UDF (pickled by value), so
+    executors need only the standard library, pandas and pyarrow.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     chosen = tuple(selectors)
 
     @F.pandas_udf(EXTRACTED)

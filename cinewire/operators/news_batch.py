@@ -17,6 +17,7 @@ from cinewire.functions.text import clean_text, parse_post_date
 from cinewire.operators import articles as art
 from cinewire.operators import extract as ext
 from cinewire.operators import sentiment as sen
+from cinewire.session import ensure_checkpoint_dir
 
 FEED_SOURCE = "feed"
 ARTICLE_FIELDS = ["source", "keyword", "title", "url", "published_date", "excerpt", "full_text"]
@@ -29,9 +30,12 @@ def feed_articles(feed: DataFrame, pages: DataFrame,
     """Articles for the feed's keyword picks, bodies extracted from pages.
 
     Only the picked posts (at most quota x keywords) reach the extractor,
-    so the Python step sees a bounded number of pages per batch.
+    so the Python step sees a bounded number of pages per batch.  The
+    ranked feed (at most ``feed_size`` rows) is checkpointed once, because
+    every keyword's pick reads it.
     """
-    posts = art.latest_feed_posts(feed, feed_size)
+    ensure_checkpoint_dir(feed.sparkSession)
+    posts = art.latest_feed_posts(feed, feed_size).checkpoint()
     picked = art.with_pages(art.pick_posts(posts, keywords, quota), pages)
     priority = F.col("keyword_priority")
     body = ext.body_text(F.coalesce("html", F.lit("")))["text"]
