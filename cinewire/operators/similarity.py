@@ -15,12 +15,13 @@ Pearson r comes from those exact integer sums in decimal arithmetic:
     r = (n*Sxy - Sx*Sy) / sqrt((n*Sxx - Sx^2) * (n*Syy - Sy^2))
 
 Targets travel as a grouping key, so one plan serves one or many targets.
-The target list is broadcast only because its size is a parameter.
+The target list is a short parameter (one id, or the n most-rated), so it
+is pushed to the scan as an ``IN`` filter.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinewire.functions.numeric import exact, round_half_even
@@ -65,17 +66,18 @@ def user_movie_moments(ratings: DataFrame) -> DataFrame:
         F.sum(F.col("rating").cast("long") * F.col("rating")).alias("q"))
 
 
-def pair_correlations(ratings: DataFrame, targets: DataFrame) -> DataFrame:
+def pair_correlations(ratings: DataFrame, target_ids: list[int]) -> DataFrame:
     """Co-rater statistics of each target against every other movie.
 
-    ``targets`` holds one column ``target_movie_id`` (a bounded list).
+    ``target_ids`` is a short list; it becomes an ``IN`` filter that reaches
+    the Parquet scan, so the target side aggregates only target rows.
     Columns: target_movie_id, movie_id, cooccurrence_count, pair_count,
     correlation (null with fewer than two pairs, 0.0 with zero variance).
     """
+    ids = sorted({int(t) for t in target_ids})
     moments = user_movie_moments(ratings)
-    target_ids = F.broadcast(targets.select("target_movie_id").distinct())
-    target_side = moments.join(target_ids, moments["movie_id"] == target_ids["target_movie_id"]).select(
-        "user_id", "target_movie_id",
+    target_side = user_movie_moments(ratings.filter(F.col("movie_id").isin(ids))).select(
+        "user_id", F.col("movie_id").alias("target_movie_id"),
         F.col("c").alias("tc"), F.col("s").alias("ts"), F.col("q").alias("tq"))
     joined = target_side.join(moments, "user_id").filter(F.col("movie_id") != F.col("target_movie_id"))
     per_pair = joined.groupBy("target_movie_id", "movie_id").agg(
@@ -101,9 +103,7 @@ def pair_correlations(ratings: DataFrame, targets: DataFrame) -> DataFrame:
 
 def target_pair_correlation(ratings: DataFrame, target_movie_id: int) -> DataFrame:
     """Unthresholded co-rater statistics of one target against all movies."""
-    spark = ratings.sparkSession
-    targets = spark.createDataFrame([(int(target_movie_id),)], "target_movie_id bigint")
-    return pair_correlations(ratings, targets).drop("target_movie_id")
+    return pair_correlations(ratings, [target_movie_id]).drop("target_movie_id")
 
 
 def rank_similar(correlations: DataFrame, movies: DataFrame, similarity_threshold: float,
@@ -139,20 +139,21 @@ def similar_movies(ratings: DataFrame, movies: DataFrame, target_text: str,
     similarity_score, cooccurrence_count, correlation, release_date.
     """
     target_id, target_title = resolve_target(movies, target_text)
-    spark: SparkSession = ratings.sparkSession
-    targets = spark.createDataFrame([(int(target_id),)], "target_movie_id bigint")
-    ranked = rank_similar(pair_correlations(ratings, targets), movies,
+    ranked = rank_similar(pair_correlations(ratings, [target_id]), movies,
                           similarity_threshold, cooccurrence_threshold, top_n)
     return ranked.select(F.lit(target_title).alias("target_movie"),
                          *[c for c in ranked.columns if c != "target_movie_id"])
 
 
-def most_rated_movies(ratings: DataFrame, n: int) -> DataFrame:
-    """The ``n`` movie ids with most non-null ratings, ties by id."""
+def most_rated_movies(ratings: DataFrame, n: int) -> list[int]:
+    """The ``n`` movie ids with most non-null ratings, ties by id.
+
+    A top-n (TakeOrderedAndProject); only ``n`` ids reach the driver.
+    """
     counts = ratings.filter(F.col("rating").isNotNull()).groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("n"))
-    return (counts.orderBy(F.col("n").desc(), F.col("movie_id").asc()).limit(n)
-            .select(F.col("movie_id").alias("target_movie_id")))
+    top = counts.orderBy(F.col("n").desc(), F.col("movie_id").asc()).limit(n)
+    return [r["movie_id"] for r in top.select("movie_id").collect()]
 
 
 def similar_movies_many_targets(ratings: DataFrame, movies: DataFrame, n_targets: int = 20,
