@@ -14,10 +14,12 @@ CLEAN_TEXT_DROP = r"[^\p{L}\p{N}_.,!?;:()\-]+"
 
 # A whole ISO-8601 timestamp: date, 'T', hh:mm:ss, optional fraction,
 # optional 'Z' or +hh:mm / -hh:mm offset.
-ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
-ISO_OFFSET = r"(Z|[+-]\d{2}:\d{2})$"
+# Java patterns; \z anchors at the very end (``$`` would also accept a
+# trailing line break).
+ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
+ISO_OFFSET = r"(Z|[+-]\d{2}:\d{2})\z"
 # A plain date: year, then month and day of one or two digits.
-PLAIN_DATE = r"^\d{4}-\d{1,2}-\d{1,2}$"
+PLAIN_DATE = r"^\d{4}-\d{1,2}-\d{1,2}\z"
 
 
 def _col(c: Column | str) -> Column:

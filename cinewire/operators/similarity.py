@@ -52,8 +52,11 @@ def resolve_movie_title(movies: DataFrame, text: str) -> DataFrame:
 
 
 def resolve_target(movies: DataFrame, text: str):
-    """(movie_id, title) of the target movie for ``text``."""
-    row = resolve_movie_title(movies, text).first()
+    """(movie_id, title) of the target movie for ``text``; one row to the driver."""
+    row = (title_matches(movies, text).select("movie_id", "title")
+           .orderBy("movie_id").limit(1).first())
+    if row is None:
+        raise TitleNotFound(f"no movie title contains {text!r}")
     return row["movie_id"], row["title"]
 
 

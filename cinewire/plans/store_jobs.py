@@ -8,6 +8,7 @@ table version to a fresh folder and return it read back.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -287,11 +288,14 @@ def store_results(spark: SparkSession, data_dir: str) -> dict[str, str]:
         wh.TOP_GENRES.name: typed_top_genres(a["top_genres"]),
         wh.SIMILAR_MOVIES.name: typed_similar(a["similar"]),
     }
-    paths = {}
-    for name, df in typed.items():
-        path = run_path(spark, name)
-        wh.stamp(df, RUN_AS_OF).write.parquet(path)
-        paths[name] = path
+    paths = {name: run_path(spark, name) for name in typed}
+
+    def write(name: str) -> None:
+        wh.stamp(typed[name], RUN_AS_OF).write.parquet(paths[name])
+
+    # Four small, independent jobs: submit them together so they share the cluster.
+    with ThreadPoolExecutor(max_workers=len(typed)) as pool:
+        list(pool.map(write, typed))
     return paths
 
 

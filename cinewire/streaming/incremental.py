@@ -59,9 +59,9 @@ def current_articles(spark: SparkSession, output_dir: str, initial_path: str) ->
 def merge_feed_batch(spark: SparkSession, payloads: DataFrame, batch_id: int, pages: DataFrame,
                      output_dir: str, initial_path: str) -> None:
     """Fold one micro-batch of payloads into the article table."""
-    if payloads.isEmpty():
-        return
     as_of = payloads.agg(F.max("fetched_at")).first()[0]
+    if as_of is None:
+        return
     previous = spark.read.parquet(previous_version(spark, output_dir, batch_id, initial_path))
     store = previous.select(*[c for c in previous.columns if c != "change"])
     articles = nb.scored_batch([nb.feed_articles(payloads, pages)])

@@ -220,18 +220,19 @@ def test_clean_text_rules(spark):
 
 def test_parse_dates(spark):
     raws = ["2024-01-15T01:30:00.000+05:30", "2024-1-5", "2024-02-30", "2024-01-15Tjunk",
-            "2024-01-15T10:00:00Z", " 2024-01-05", "2024-01-15T10:00:00"]
+            "2024-01-15T10:00:00Z", " 2024-01-05", "2024-01-15T10:00:00",
+            "2024-01-15T10:00:00Z\n", "2024-01-05\n"]
     df = spark.createDataFrame([(r,) for r in raws], "raw string")
     got = df.select(parse_post_date("raw").alias("d"),
                     F.unix_seconds(parse_post_instant("raw")).alias("t")).collect()
     assert [r.d for r in got] == [date(2024, 1, 15), date(2024, 1, 5), None, None,
-                                  date(2024, 1, 15), None, date(2024, 1, 15)]
+                                  date(2024, 1, 15), None, date(2024, 1, 15), None, None]
 
     def epoch(*parts):
         return int(datetime(*parts, tzinfo=timezone.utc).timestamp())
 
     assert [r.t for r in got] == [epoch(2024, 1, 14, 20), epoch(2024, 1, 5), None, None,
-                                  epoch(2024, 1, 15, 10), None, epoch(2024, 1, 15, 10)]
+                                  epoch(2024, 1, 15, 10), None, epoch(2024, 1, 15, 10), None, None]
 
 
 def test_slug_url(spark):
