@@ -85,6 +85,20 @@ def keyword_match(posts: DataFrame, keywords: Sequence[str] = DEFAULT_KEYWORDS)
         F.col("_k")["keyword_priority"].alias("keyword_priority")).drop("_k")
 
 
+def keyword_mentions_by_day(feed: DataFrame,
+                            keywords: Sequence[str] = DEFAULT_KEYWORDS) -> DataFrame:
+    """Posts mentioning each tracked keyword per day of their last update.
+
+    Over the latest version of every post in the feed (not only the newest
+    n); the day is the date written in ``updated_at`` (null when it does not
+    parse).  Columns: keyword, keyword_priority, post_date, post_count.
+    """
+    posts = latest_post_versions(feed)
+    matched = keyword_match(posts, keywords).withColumn("post_date", parse_post_date("updated_at"))
+    return matched.groupBy("keyword", "keyword_priority", "post_date").agg(
+        F.count(F.lit(1)).alias("post_count"))
+
+
 def pick_posts(posts: DataFrame, keywords: Sequence[str] = DEFAULT_KEYWORDS,
                quota: int = DEFAULT_QUOTA) -> DataFrame:
     """Give each keyword its ``quota`` newest posts not taken by an earlier one.

@@ -149,6 +149,24 @@ def top_genres_by_cohort(ratings: DataFrame, users: DataFrame, movies: DataFrame
         F.coalesce("total_users", F.lit(0)).cast("long").alias("total_users"))
 
 
+def genre_rating_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Mean rating (3 places), rating count and distinct raters per genre.
+
+    A rating counts once for each genre of its movie.  Ratings are reduced
+    to moments per (movie, user) first, so the genre join sees at most one
+    row per rated (movie, user) pair, and the raters count is exact.
+    """
+    per_pair = rating_moments(ratings, ["movie_id", "user_id"])
+    genres = movie_genres(movies).select("movie_id", "genre")
+    per_genre = per_pair.join(genres, "movie_id").groupBy("genre").agg(
+        F.sum("n").alias("n"), F.sum("s").alias("s"),
+        F.count_distinct("user_id").alias("raters"))
+    return per_genre.select(
+        "genre",
+        round_half_even(mean_from_sums(F.col("s"), F.col("n")), 3).alias("avg_rating"),
+        F.col("n").alias("rating_count"), F.col("raters").alias("rater_count"))
+
+
 def cohort_genre_lists(top_genres: DataFrame) -> DataFrame:
     """Per cohort, its kept genres as one list ordered by rank (1 to top_k)."""
     grouped = top_genres.groupBy("occupation", "age_group").agg(

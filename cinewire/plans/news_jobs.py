@@ -103,6 +103,10 @@ FROM r
 """
 
 
+def keyword_mentions_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return art.keyword_mentions_by_day(Tables(spark, data_dir).feed_batches, art.DEFAULT_KEYWORDS)
+
+
 def _keyword_rows() -> str:
     return ", ".join(f"('{k}', {i})" for i, k in enumerate(art.DEFAULT_KEYWORDS, start=1))
 
@@ -122,6 +126,19 @@ WHERE contains(lower(coalesce(p.title, '')), lower(k.keyword))
 
 KEYWORD_MATCH_SQL = f"SELECT id, keyword, keyword_priority FROM ({MATCHES_SQL})"
 
+KEYWORD_MENTIONS_BY_DAY_SQL = f"""
+WITH u AS ({UNPACKED_POSTS_SQL}),
+v AS (SELECT * FROM u WHERE id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY id
+                                 ORDER BY fetched_at DESC, batch_id DESC, position DESC) = 1)
+SELECT k.keyword, CAST(k.keyword_priority AS INTEGER) AS keyword_priority,
+       {date_sql('v.updated_at')} AS post_date, count(*) AS post_count
+FROM v, (VALUES {_keyword_rows()}) k(keyword, keyword_priority)
+WHERE contains(lower(coalesce(v.title, '')), lower(k.keyword))
+   OR contains(lower(coalesce(v.excerpt, '')), lower(k.keyword))
+GROUP BY ALL
+"""
+
 
 def chosen_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = latest_feed_posts(spark, data_dir)

@@ -188,6 +188,20 @@ FROM top GROUP BY occupation, age_group
 """
 
 
+def genre_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ops.genre_rating_stats(t.ratings, t.movies)
+
+
+GENRE_RATING_STATS_SQL = f"""
+WITH mg AS ({MOVIE_GENRES_SQL})
+SELECT mg.genre, round_even(avg(r.rating) * 1000, 0) / 1000 AS avg_rating,
+       count(r.rating) AS rating_count, count(DISTINCT r.user_id) AS rater_count
+FROM ratings r JOIN mg ON r.movie_id = mg.movie_id
+WHERE r.rating IS NOT NULL GROUP BY mg.genre
+"""
+
+
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return ops.dataset_profile(t.ratings, t.users, t.movies, t.genres, t.occupations)

@@ -12,6 +12,7 @@ CASES = [
     (nj.parse_post_time, nj.PARSE_POST_TIME_SQL),
     (nj.latest_feed_posts, nj.LATEST_FEED_POSTS_SQL),
     (nj.keyword_match, nj.KEYWORD_MATCH_SQL),
+    (nj.keyword_mentions_by_day, nj.KEYWORD_MENTIONS_BY_DAY_SQL),
     (nj.keyword_quota, nj.KEYWORD_QUOTA_SQL),
     (nj.attach_pages, nj.ATTACH_PAGES_SQL),
     (nj.clean_text, nj.CLEAN_TEXT_SQL),

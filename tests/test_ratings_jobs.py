@@ -18,6 +18,7 @@ CASES = [
     (rj.top_genres_by_cohort, rj.TOP_GENRES_BY_COHORT_SQL),
     (rj.cohort_genre_lists, rj.COHORT_GENRE_LISTS_SQL),
     (rj.dataset_profile, rj.DATASET_PROFILE_SQL),
+    (rj.genre_rating_stats, rj.GENRE_RATING_STATS_SQL),
     (rj.validate_ratings_checks, rj.VALIDATE_RATINGS_SQL),
     (rj.resolve_movie_title, rj.RESOLVE_MOVIE_TITLE_SQL),
     (rj.target_pair_correlation, rj.TARGET_PAIR_CORRELATION_SQL),
