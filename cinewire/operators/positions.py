@@ -26,14 +26,16 @@ def _range_of(col: str, bounds: list[float]):
 
 
 def with_running_total(df: DataFrame, order_col: str, weight_col: str | None,
-                       out_col: str, rows_per_range: int = TARGET_ROWS_PER_RANGE) -> DataFrame:
+                       out_col: str, rows_per_range: int = TARGET_ROWS_PER_RANGE,
+                       total: int | None = None) -> DataFrame:
     """``df`` plus the running sum of ``weight_col`` (1 per row when None)
     in ``order_col`` order, inclusive of the row itself.
 
     ``order_col`` must be numeric and unique, so the order is total.
+    ``total`` is the row count of ``df`` when the caller already knows it.
     """
     weight = F.lit(1).cast("long") if weight_col is None else F.col(weight_col).cast("long")
-    total = df.count()
+    total = df.count() if total is None else total
     n_ranges = max(1, -(-total // rows_per_range))
     bounds: list[float] = []
     if n_ranges > 1:
@@ -55,9 +57,10 @@ def with_running_total(df: DataFrame, order_col: str, weight_col: str | None,
 
 
 def with_global_position(df: DataFrame, order_col: str, position_col: str = "position",
-                         rows_per_range: int = TARGET_ROWS_PER_RANGE) -> DataFrame:
+                         rows_per_range: int = TARGET_ROWS_PER_RANGE,
+                         total: int | None = None) -> DataFrame:
     """``df`` plus the 1-based position of each row ordered by ``order_col``."""
-    return with_running_total(df, order_col, None, position_col, rows_per_range)
+    return with_running_total(df, order_col, None, position_col, rows_per_range, total)
 
 
 def exact_median(df: DataFrame, col: str) -> float | None:

@@ -158,9 +158,11 @@ def genre_rating_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """
     per_pair = rating_moments(ratings, ["movie_id", "user_id"])
     genres = movie_genres(movies).select("movie_id", "genre")
-    per_genre = per_pair.join(genres, "movie_id").groupBy("genre").agg(
-        F.sum("n").alias("n"), F.sum("s").alias("s"),
-        F.count_distinct("user_id").alias("raters"))
+    # Two-level grouping instead of a DISTINCT aggregate: (genre, user) first.
+    per_user = per_pair.join(genres, "movie_id").groupBy("genre", "user_id").agg(
+        F.sum("n").alias("n"), F.sum("s").alias("s"))
+    per_genre = per_user.groupBy("genre").agg(
+        F.sum("n").alias("n"), F.sum("s").alias("s"), F.count(F.lit(1)).alias("raters"))
     return per_genre.select(
         "genre",
         round_half_even(mean_from_sums(F.col("s"), F.col("n")), 3).alias("avg_rating"),
@@ -199,12 +201,16 @@ def dataset_profile(ratings: DataFrame, users: DataFrame, movies: DataFrame,
     mean (2 places) and sparsity (4 places)."""
     r = ratings.agg(
         F.count(F.lit(1)).alias("total_ratings"),
-        F.count_distinct("user_id").alias("unique_raters"),
-        F.count_distinct("movie_id").alias("unique_rated_movies"),
         F.min("rating").alias("min_rating"), F.max("rating").alias("max_rating"),
         F.sum("rating").alias("rating_sum"), F.count("rating").alias("rating_n"))
+    # Each distinct count is its own grouping (map-side deduplicated), which
+    # avoids the row expansion of several DISTINCT aggregates in one.
+    raters = ratings.select("user_id").filter(F.col("user_id").isNotNull()).distinct().agg(
+        F.count(F.lit(1)).alias("unique_raters"))
+    rated = ratings.select("movie_id").filter(F.col("movie_id").isNotNull()).distinct().agg(
+        F.count(F.lit(1)).alias("unique_rated_movies"))
     row = one_row(
-        r,
+        r, raters, rated,
         users.agg(F.count(F.lit(1)).alias("total_users")),
         movies.agg(F.count(F.lit(1)).alias("total_movies")),
         genres.agg(F.count(F.lit(1)).alias("total_genres")),

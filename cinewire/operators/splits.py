@@ -20,11 +20,20 @@ from cinewire.operators.positions import with_global_position
 RATING_COLUMNS = ["seq", "user_id", "movie_id", "rating", "rated_at"]
 
 
-def holdout_candidates(ratings: DataFrame, start: int, stop: int) -> DataFrame:
-    """seq of each row whose per-user position lies in [start, stop]."""
+def holdout_bounds(ratings: DataFrame, start: int, stop: int) -> DataFrame:
+    """Per user, the seq range holding their rows numbered start..stop.
+
+    Because seq is unique, a row's position lies in [start, stop] exactly
+    when its seq lies between the start-th and the stop-th (or last) seq of
+    its user.  One row per user with at least ``start`` rows.
+    """
     w = Window.partitionBy("user_id").orderBy("seq")
     ranked = ratings.select("user_id", "seq").withColumn("_pos", F.row_number().over(w))
-    return ranked.filter(F.col("_pos") <= stop).filter(F.col("_pos") >= start).select("seq")
+    first = ranked.filter(F.col("_pos") <= stop)
+    return (first.groupBy("user_id")
+            .agg(F.min(F.when(F.col("_pos") >= start, F.col("seq"))).alias("_lo"),
+                 F.max("seq").alias("_hi"))
+            .filter(F.col("_lo").isNotNull()))
 
 
 def per_user_holdout(ratings: DataFrame, start: int = 1, stop: int = 10,
@@ -33,20 +42,27 @@ def per_user_holdout(ratings: DataFrame, start: int = 1, stop: int = 10,
 
     Candidates go to test while fewer than ``max_test`` earlier candidates
     (by seq, over all users) went to test; ``max_test <= 0`` means no cap.
+    The bounds table has one row per user, so the join back is against a
+    user-sized table rather than the candidate rows.
     """
-    candidates = holdout_candidates(ratings, start, stop)
+    bounds = holdout_bounds(ratings, start, stop)
+    flagged = ratings.join(bounds, "user_id", "left")
+    candidate = F.coalesce(F.col("seq").between(F.col("_lo"), F.col("_hi")), F.lit(False))
+    is_test = candidate
     if max_test > 0:
+        candidates = flagged.filter(candidate).select("seq")
         positioned = with_global_position(candidates, "seq", "_test_pos")
-        candidates = positioned.filter(F.col("_test_pos") <= max_test).select("seq")
-    flagged = ratings.join(candidates.withColumn("_test", F.lit(True)), "seq", "left")
-    split = F.when(F.col("_test"), F.lit("test")).otherwise(F.lit("train"))
+        last = positioned.filter(F.col("_test_pos") == max_test).select("seq").first()
+        if last is not None:
+            is_test = candidate & (F.col("seq") <= F.lit(last["seq"]))
+    split = F.when(is_test, F.lit("test")).otherwise(F.lit("train"))
     return flagged.select(*RATING_COLUMNS, split.alias("split"))
 
 
 def kfold_split(ratings: DataFrame, k: int = 5) -> DataFrame:
     """Every rating with its fold 1..k; folds are contiguous seq blocks."""
     total = ratings.count()
-    positioned = with_global_position(ratings, "seq", "_p")
+    positioned = with_global_position(ratings, "seq", "_p", total=total)
     # Integral division keeps the fold boundary exact for any table size.
     fold = (F.expr(f"(_p - 1) * {int(k)} div {max(total, 1)}") + F.lit(1)).cast("int")
     return positioned.select(*RATING_COLUMNS, fold.alias("fold"))
