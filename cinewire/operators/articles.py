@@ -183,7 +183,7 @@ KEYWORD_MAX = 100
 def reject_invalid_rows(batch: DataFrame) -> DataFrame:
     """Each batch row with the first rule it breaks (null when accepted).
 
-    Judged on stored values: source not null and at most 50 characters,
+    Checked on stored values: source not null and at most 50 characters,
     keyword not null and at most 100, title and url not null.
     """
     reason = (F.when(F.col("source").isNull(), "null_source")

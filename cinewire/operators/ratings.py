@@ -180,6 +180,17 @@ def cohort_genre_lists(top_genres: DataFrame) -> DataFrame:
     return grouped.select("occupation", "age_group", items.alias("top_genres"), "total_users")
 
 
+def flatten_top_genres(cohort_lists: DataFrame, top_k: int = 3) -> DataFrame:
+    """Rows of the first ``top_k`` list entries per cohort, ranked from 1."""
+    exploded = cohort_lists.select(
+        "occupation", "age_group", "total_users",
+        F.posexplode(F.slice("top_genres", 1, top_k)).alias("pos", "g"))
+    return exploded.select(
+        "occupation", "age_group", F.col("g")["genre"].alias("genre"),
+        F.col("g")["avg_rating"].alias("avg_rating"), F.col("g")["rating_count"].alias("rating_count"),
+        (F.col("pos") + 1).cast("int").alias("genre_rank"), "total_users")
+
+
 def one_row(*parts: DataFrame) -> DataFrame:
     """Combine single-row aggregates into one row without a cross join.
 

@@ -55,6 +55,29 @@ def news_report_lines(stats: DataFrame) -> DataFrame:
         line.alias("line"))
 
 
+def nested_article_stats(stats: DataFrame) -> DataFrame:
+    """The article stats as one nested value: source -> keyword -> label ->
+    (count, avg_sentiment), null keys written 'unknown'.
+
+    The input is the grouped stats (one row per source, keyword and label),
+    so the nesting folds a report-sized table, never the article table.
+    """
+    leaf = F.struct(F.col("article_count").alias("count"), F.col("avg_sentiment"))
+    by_keyword = stats.groupBy(_unknown("source").alias("source"), _unknown("keyword").alias("keyword")).agg(
+        F.map_from_entries(F.collect_list(F.struct(_unknown("sentiment_label"), leaf))).alias("labels"))
+    by_source = by_keyword.groupBy("source").agg(
+        F.map_from_entries(F.collect_list(F.struct("keyword", "labels"))).alias("keywords"))
+    return by_source.agg(
+        F.map_from_entries(F.collect_list(F.struct("source", "keywords"))).alias("stats"))
+
+
+def latest_ratings_run(run_log: DataFrame) -> DataFrame:
+    """The newest ratings run-log row (by created_at, then run_date); empty
+    when the log is empty."""
+    return run_log.orderBy(F.col("created_at").desc_nulls_last(),
+                           F.col("run_date").desc_nulls_last()).limit(1)
+
+
 def _decimal_summary(df: DataFrame, col: str, places: int, names: tuple[str, str, str, str]) -> DataFrame:
     count_name, avg_name, max_name, min_name = names
     agg = df.agg(F.count(F.lit(1)).alias(count_name), F.avg(col).alias("_avg"),

@@ -137,6 +137,20 @@ def empty_table(spark, table: TypedTable) -> DataFrame:
 
 # ---- article merge -------------------------------------------------------
 
+# Values for article columns a batch does not carry at all.  A column that is
+# present keeps its nulls: an explicit null score overwrites a stored one.
+ARTICLE_DEFAULTS = {"source": "", "keyword": "", "title": "", "url": "", "excerpt": "",
+                    "full_text": "", "sentiment_score": 0.0, "sentiment_label": "neutral"}
+
+
+def fill_article_defaults(batch: DataFrame) -> DataFrame:
+    """Add the article columns ``batch`` lacks, with their default values."""
+    missing = {c: F.lit(v) for c, v in ARTICLE_DEFAULTS.items() if c not in batch.columns}
+    if "published_date" not in batch.columns:
+        missing["published_date"] = F.lit(None).cast("date")
+    return batch.withColumns(missing) if missing else batch
+
+
 DESCRIPTIVE = ["source", "keyword", "title", "published_date", "excerpt", "full_text"]
 SCORED = ["sentiment_score", "sentiment_label"]
 
@@ -162,7 +176,7 @@ def merge_articles(store: DataFrame, batch: DataFrame, as_of: datetime, max_id:
     Adds a ``change`` column: 'insert', 'update' or null.
     """
     now = instant(as_of)
-    collapsed = collapse_batch(batch, order_col)
+    collapsed = collapse_batch(fill_article_defaults(batch), order_col)
     touched = store.join(collapsed.select("url", "last"), "url", "left")
     hit = F.col("last").isNotNull()
     updated = touched.select(

@@ -242,7 +242,7 @@ def checked_wire(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every wire row; write the rejects with reasons to quarantine."""
+    """Check every wire row; write the rejects with reasons to quarantine."""
     checked = checked_wire(spark, data_dir)
     path = run_path(spark, "wire_quarantine")
     checked.filter(~F.col("accepted")).drop("accepted").write.parquet(path)

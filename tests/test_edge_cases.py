@@ -251,7 +251,7 @@ def _articles(spark, rows):
     return spark.createDataFrame(rows, "id long, title string, full_text string")
 
 
-def test_reference_sentiment_examples(spark):
+def test_sentiment_examples(spark):
     # Invented articles for the test.
     rows = [(1, "Strong growth", "robust and impressive quarter"),
             (2, "Production trouble", "a challenge and an issue; difficulties and declining output"),
@@ -341,3 +341,38 @@ def test_post_without_page_is_kept(spark):
                                   "url string, fetched_at timestamp, status int, html string")
     got = {r.id: r.html for r in art.attach_pages(chosen, pages).collect()}
     assert got == {"p1": "", "p2": ""}
+
+
+def test_absent_columns_get_defaults_but_nulls_stay(spark):
+    batch = spark.createDataFrame([("u", None)], "url string, sentiment_score double")
+    row = wh.fill_article_defaults(batch).first()
+    assert row.sentiment_score is None and row.sentiment_label == "neutral" and row.title == ""
+
+
+def test_flatten_top_genres_round_trip(spark, sf001):
+    from cinewire.plans import ratings_jobs as rj
+
+    flat = rj.top_genres_by_cohort(spark, sf001)
+    again = ops.flatten_top_genres(ops.cohort_genre_lists(flat))
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, flat.select(*again.columns).collect()))
+
+
+def test_nested_article_stats(spark):
+    from cinewire.operators import reports as rep
+
+    store = spark.createDataFrame(
+        [("wire", "HDFC", "positive", 0.8), ("wire", "HDFC", "positive", 0.6), (None, "HDFC", None, None)],
+        "source string, keyword string, sentiment_label string, sentiment_score double")
+    nested = rep.nested_article_stats(rep.article_stats(store)).first().stats
+    assert nested["wire"]["HDFC"]["positive"]["count"] == 2
+    assert nested["unknown"]["HDFC"]["unknown"]["avg_sentiment"] == 0.0
+
+
+def test_latest_ratings_run(spark):
+    from cinewire.operators import reports as rep
+
+    log = spark.createDataFrame(
+        [(date(2024, 1, 1), datetime(2024, 1, 1, 20)), (date(2024, 1, 2), datetime(2024, 1, 2, 20))],
+        "run_date date, created_at timestamp")
+    assert rep.latest_ratings_run(log).first().run_date == date(2024, 1, 2)
+    assert rep.latest_ratings_run(log.limit(0)).count() == 0
