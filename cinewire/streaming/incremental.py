@@ -6,11 +6,11 @@ run does: the latest version of each post in the batch, the keyword picks,
 their pages and bodies, scoring, rule checks, and a keyed merge by url into
 the previous version of the article table.
 
-Versions are written as ``<output>/articles/version=<batch id>``; a small
-append-only version log records which folder is current.  A replayed
+Versions are written as ``<output>/articles/version=<batch id>/attempt=<id>``;
+a small append-only version log records which folder is current.  A replayed
 micro-batch (after a failure, ``foreachBatch`` may run a batch id again)
-reads the version before its own id and rewrites its own folder, so replay
-gives the same table.  The merge time of a batch comes from the data (its
+reads the version before its own id and writes a fresh attempt folder, so
+replay gives the same table and nothing is ever deleted.  The merge time of a batch comes from the data (its
 latest payload fetch time), not from the clock.  No watermark or state
 store is needed: the article table is the state.
 """
@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cinewire.operators import news_batch as nb
 from cinewire.operators import warehouse as wh
+from cinewire.session import new_run_id
 from cinewire.sources.tables import SCHEMAS
 
 VERSION_LOG = "versions"
@@ -34,7 +35,7 @@ def _version_log(output_dir: str) -> str:
 
 
 def _version_path(output_dir: str, batch_id: int) -> str:
-    return f"{output_dir}/articles/version={batch_id:010d}"
+    return f"{output_dir}/articles/version={batch_id:010d}/attempt={new_run_id()}"
 
 
 def previous_version(spark: SparkSession, output_dir: str, batch_id: int,
@@ -45,7 +46,7 @@ def previous_version(spark: SparkSession, output_dir: str, batch_id: int,
     except AnalysisException:
         return initial_path
     row = (log.filter(F.col("batch_id") < batch_id)
-           .agg(F.max_by("path", "batch_id").alias("path")).first())
+           .agg(F.max_by("path", F.struct("batch_id", "written_at")).alias("path")).first())
     return row["path"] if row and row["path"] else initial_path
 
 
@@ -69,9 +70,10 @@ def merge_feed_batch(spark: SparkSession, payloads: DataFrame, batch_id: int, pa
     max_id = store.agg(F.max("id")).first()[0] or 0
     merged = wh.merge_articles(store, accepted, as_of, max_id, order_col="batch_order")
     path = _version_path(output_dir, batch_id)
-    merged.write.mode("overwrite").parquet(path)
+    merged.write.parquet(path)
     log_row = spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"),
-                                    F.lit(path).alias("path"))
+                                    F.lit(path).alias("path"),
+                                    F.current_timestamp().alias("written_at"))
     log_row.write.mode("append").parquet(_version_log(output_dir))
 
 
