@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinewire.operators.positions import with_global_position
+from cinewire.operators.positions import TARGET_ROWS_PER_RANGE, with_global_position
 
 RATING_COLUMNS = ["seq", "user_id", "movie_id", "rating", "rated_at"]
 
@@ -59,10 +59,15 @@ def per_user_holdout(ratings: DataFrame, start: int = 1, stop: int = 10,
     return flagged.select(*RATING_COLUMNS, split.alias("split"))
 
 
-def kfold_split(ratings: DataFrame, k: int = 5) -> DataFrame:
-    """Every rating with its fold 1..k; folds are contiguous seq blocks."""
+def kfold_split(ratings: DataFrame, k: int = 5,
+                rows_per_range: int = TARGET_ROWS_PER_RANGE) -> DataFrame:
+    """Every rating with its fold 1..k; folds are contiguous seq blocks.
+
+    Positions are numbered inside seq ranges of about ``rows_per_range``
+    rows, so no task sorts more than one range.
+    """
     total = ratings.count()
-    positioned = with_global_position(ratings, "seq", "_p", total=total)
+    positioned = with_global_position(ratings, "seq", "_p", rows_per_range, total=total)
     # Integral division keeps the fold boundary exact for any table size.
     fold = (F.expr(f"(_p - 1) * {int(k)} div {max(total, 1)}") + F.lit(1)).cast("int")
     return positioned.select(*RATING_COLUMNS, fold.alias("fold"))

@@ -376,3 +376,15 @@ def test_latest_ratings_run(spark):
         "run_date date, created_at timestamp")
     assert rep.latest_ratings_run(log).first().run_date == date(2024, 1, 2)
     assert rep.latest_ratings_run(log.limit(0)).count() == 0
+
+
+def test_kfold_over_many_ranges_matches_brute_force(spark):
+    import random
+
+    rng = random.Random(3)
+    seqs = rng.sample(range(1, 100000), 2003)
+    rows = [(s, s % 17, s % 31, s % 5 + 1, 0) for s in seqs]
+    got = splits.kfold_split(spark.createDataFrame(rows, RATINGS), 5, rows_per_range=150)
+    ordered = sorted(seqs)
+    expected = {s: (p * 5) // len(ordered) + 1 for p, s in enumerate(ordered)}
+    assert {r.seq: r.fold for r in got.collect()} == expected
