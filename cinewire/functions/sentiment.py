@@ -103,8 +103,10 @@ def add_scores(df: DataFrame, title: str = "title", body: str = "full_text",
                positive: Sequence[str] = POSITIVE_WORDS,
                negative: Sequence[str] = NEGATIVE_WORDS,
                noise_seed: int | None = None,
-               noise_key: Column | None = None) -> DataFrame:
-    """``df`` plus sentiment_score, sentiment_label, sentiment_confidence.
+               noise_key: Column | None = None,
+               keep_base: bool = False) -> DataFrame:
+    """``df`` plus sentiment_score, sentiment_label, sentiment_confidence
+    (and ``base_score``, the score before noise, when ``keep_base``).
 
     The lower-cased text, the hit counts and the raw score are staged as
     columns, so each is computed once per row rather than once per use.
@@ -115,6 +117,8 @@ def add_scores(df: DataFrame, title: str = "title", body: str = "full_text",
     staged = staged.withColumns({"_p": lexicon_hits(F.col("_text"), positive),
                                  "_n": lexicon_hits(F.col("_text"), negative)})
     raw = polarity_score(F.col("_p"), F.col("_n"))
+    if keep_base:
+        staged = staged.withColumn("base_score", round_half_even(raw, 3))
     neutral_noise = None
     if noise_seed is not None:
         if noise_key is None:

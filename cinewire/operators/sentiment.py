@@ -49,11 +49,13 @@ def score_jitter(articles: DataFrame, seed: int = 42, key: str = "id") -> DataFr
     """Scores with repeatable noise of up to 0.05, clamped to [0, 1].
 
     Columns: id, base_score (no noise), sentiment_score, sentiment_label,
-    sentiment_confidence.  The same seed always gives the same scores.
+    sentiment_confidence.  The same seed always gives the same scores; one
+    pass over the articles computes both the base and the noisy score.
     """
-    base = score_articles(articles, key=key).select(key, F.col("sentiment_score").alias("base_score"))
-    noisy = score_articles(articles, noise_seed=seed, key=key)
-    return base.join(noisy, key)
+    scored = fs.add_scores(articles.select(key, "title", "full_text"), "title", "full_text",
+                           noise_seed=seed, noise_key=F.col(key).cast("string"), keep_base=True)
+    return scored.select(key, "base_score", "sentiment_score", "sentiment_label",
+                         "sentiment_confidence")
 
 
 def sentiment_summary(scored: DataFrame) -> DataFrame:
