@@ -9,7 +9,6 @@ scan keeps column pruning and filter pushdown (``ReadSchema`` and
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Genre flag columns of the movies table, in file order.
@@ -64,8 +63,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select the declared columns in order, cast to the declared types."""
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    """Select the declared columns in order, cast to the declared types.
+
+    ``DataFrame.to`` matches columns by name (nested fields too), drops the
+    rest and adds only the casts needed, all in one call; building one
+    ``cast`` per column instead costs a JVM round trip per column, which adds
+    up for wide tables read by every job.
+    """
+    return df.to(schema)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
