@@ -1,9 +1,8 @@
 """Jobs that persist ratings results as typed, keyed tables, and their reports.
 
-A stored table is the previous run's result (computed here over the older
-part of the data, ratings before 2024-01-01 or the lower half of users) and
-the fresh result is the same analysis over everything.  Merges write the new
-table version to a fresh folder and return it read back.
+A stored table is what a previous run wrote; the fresh result is the same
+analysis over the current data.  Merges write the new table version to a
+fresh folder and return it read back.
 """
 
 from __future__ import annotations
@@ -18,15 +17,12 @@ from cinewire.operators import ratings as ops
 from cinewire.operators import reports as rep
 from cinewire.operators import similarity as sim
 from cinewire.operators import warehouse as wh
-from cinewire.operators.positions import exact_median
 from cinewire.plans import ratings_jobs as rj
 from cinewire.plans.news_jobs import append_run_rows
 from cinewire.session import run_path
 from cinewire.sources.tables import Tables
 
 RUN_AS_OF = datetime(2025, 1, 1, tzinfo=timezone.utc)
-STORED_AS_OF = datetime(2024, 1, 1, tzinfo=timezone.utc)
-STORED_BEFORE = 1704067200  # 2024-01-01 00:00:00 UTC in epoch seconds
 RUN_DATE = "2025-01-01"
 
 MEAN_AGE_COLUMNS = ["occupation", "mean_age", "user_count", "std_dev", "min_age", "max_age"]
@@ -61,28 +57,24 @@ def typed_similar(similar: DataFrame) -> DataFrame:
 
 def _merge_and_write(spark: SparkSession, stored: DataFrame, fresh: DataFrame,
                      table: wh.TypedTable, columns: list[str]) -> DataFrame:
-    stamped = wh.stamp(stored, STORED_AS_OF)
-    merged = wh.replace_by_key(stamped, fresh, table.keys, RUN_AS_OF)
+    merged = wh.replace_by_key(stored, fresh, table.keys, RUN_AS_OF)
     path = run_path(spark, table.name)
     merged.select(*columns, "created_at", "updated_at").write.parquet(path)
     return spark.read.parquet(path).select(*columns)
 
 
-def _older(ratings: DataFrame) -> DataFrame:
-    return ratings.filter(F.col("rated_at") < STORED_BEFORE)
-
-
 # ---- merges -------------------------------------------------------------------
+# ``stored`` is the table a previous run wrote: the declared columns plus
+# created_at and updated_at.  The fresh result is computed over ``data_dir``.
 
-def upsert_mean_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    users = Tables(spark, data_dir).users
-    median = exact_median(users, "user_id")
-    stored = typed_mean_age(ops.mean_age_by_occupation(users.filter(F.col("user_id") <= median)))
-    fresh = typed_mean_age(ops.mean_age_by_occupation(users))
+def upsert_mean_age(spark: SparkSession, data_dir: str, stored: DataFrame) -> DataFrame:
+    """Merge this run's age statistics into ``stored`` by occupation."""
+    fresh = typed_mean_age(ops.mean_age_by_occupation(Tables(spark, data_dir).users))
     return _merge_and_write(spark, stored, fresh, wh.MEAN_AGE, MEAN_AGE_COLUMNS)
 
 
-def _mean_age_sql(where: str) -> str:
+def mean_age_typed_sql(where: str) -> str:
+    """DuckDB statement of the typed age-by-occupation result over users matching ``where``."""
     return f"""SELECT occupation,
   CAST(round_even(avg(age) * 100, 0) / 100 AS DECIMAL(5,2)) AS mean_age,
   CAST(count(age) AS INTEGER) AS user_count,
@@ -91,72 +83,51 @@ def _mean_age_sql(where: str) -> str:
 FROM users WHERE occupation IS NOT NULL AND {where} GROUP BY occupation"""
 
 
-def _replace_sql(stored: str, fresh: str, keys: list[str]) -> str:
-    on = " AND ".join(f"s.{k} = f.{k}" for k in keys)
-    return f"""WITH s AS ({stored}), f AS ({fresh})
-SELECT * FROM f
-UNION ALL
-SELECT s.* FROM s WHERE NOT EXISTS (SELECT 1 FROM f WHERE {on})"""
-
-
-UPSERT_MEAN_AGE_SQL = _replace_sql(
-    _mean_age_sql("user_id <= (SELECT median(user_id) FROM users)"), _mean_age_sql("TRUE"),
-    ["occupation"])
-
-
-def upsert_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_top_movies(spark: SparkSession, data_dir: str, stored: DataFrame) -> DataFrame:
+    """Merge this run's top-rated movies into ``stored`` by movie_id."""
     t = Tables(spark, data_dir)
-    stored = typed_top_movies(ops.top_rated_movies(_older(t.ratings), t.movies,
-                                                   rj.MIN_RATINGS, rj.TOP_MOVIES))
     fresh = typed_top_movies(ops.top_rated_movies(t.ratings, t.movies, rj.MIN_RATINGS, rj.TOP_MOVIES))
     return _merge_and_write(spark, stored, fresh, wh.TOP_MOVIES, TOP_MOVIE_COLUMNS)
 
 
-def _top_movies_typed_sql(ratings: str) -> str:
+def top_movies_typed_sql(ratings: str) -> str:
+    """DuckDB statement of the typed top-movies result over the ``ratings`` relation."""
     return f"""SELECT movie_id, title, CAST(avg_rating AS DECIMAL(4,3)) AS avg_rating,
   CAST(rating_count AS INTEGER) AS rating_count, CAST(rating_std AS DECIMAL(4,3)) AS rating_std,
   release_date FROM ({rj.top_rated_movies_sql(ratings)})"""
 
 
-OLDER_RATINGS = f"(SELECT * FROM ratings WHERE rated_at < {STORED_BEFORE})"
-
-UPSERT_TOP_MOVIES_SQL = _replace_sql(_top_movies_typed_sql(OLDER_RATINGS),
-                                     _top_movies_typed_sql("ratings"), ["movie_id"])
-
-
-def upsert_top_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_top_genres(spark: SparkSession, data_dir: str, stored: DataFrame) -> DataFrame:
+    """Merge this run's per-cohort top genres into ``stored`` by occupation,
+    age band and genre."""
     t = Tables(spark, data_dir)
-    stored = typed_top_genres(ops.top_genres_by_cohort(_older(t.ratings), t.users, t.movies,
-                                                       rj.TOP_GENRES))
     fresh = typed_top_genres(ops.top_genres_by_cohort(t.ratings, t.users, t.movies, rj.TOP_GENRES))
     return _merge_and_write(spark, stored, fresh, wh.TOP_GENRES, TOP_GENRE_COLUMNS)
 
 
-def _top_genres_typed_sql(ratings: str) -> str:
+def top_genres_typed_sql(ratings: str) -> str:
+    """DuckDB statement of the typed top-genres result over the ``ratings`` relation."""
     return f"""SELECT occupation, age_group, genre, CAST(avg_rating AS DECIMAL(4,3)) AS avg_rating,
   CAST(rating_count AS INTEGER) AS rating_count, genre_rank,
   CAST(total_users AS INTEGER) AS total_users FROM ({rj.top_genres_by_cohort_sql(ratings)})"""
 
 
-UPSERT_TOP_GENRES_SQL = _replace_sql(_top_genres_typed_sql(OLDER_RATINGS),
-                                     _top_genres_typed_sql("ratings"),
-                                     ["occupation", "age_group", "genre"])
-
-
-def _similar(spark: SparkSession, data_dir: str, ratings: DataFrame) -> DataFrame:
+def similar_for(spark: SparkSession, data_dir: str, ratings: DataFrame) -> DataFrame:
+    """The scheduled similar-movies search over ``ratings``."""
     movies = Tables(spark, data_dir).movies
     return sim.similar_movies(ratings, movies, rj.target_title(spark, data_dir),
                               rj.SIMILARITY_THRESHOLD, rj.COOCCURRENCE_THRESHOLD, rj.SIMILAR_TOP_N)
 
 
-def upsert_similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    ratings = Tables(spark, data_dir).ratings
-    stored = typed_similar(_similar(spark, data_dir, _older(ratings)))
-    fresh = typed_similar(_similar(spark, data_dir, ratings))
+def upsert_similar_movies(spark: SparkSession, data_dir: str, stored: DataFrame) -> DataFrame:
+    """Merge this run's similar movies into ``stored`` by target title and
+    similar movie."""
+    fresh = typed_similar(similar_for(spark, data_dir, Tables(spark, data_dir).ratings))
     return _merge_and_write(spark, stored, fresh, wh.SIMILAR_MOVIES, SIMILAR_COLUMNS)
 
 
-def _similar_typed_sql(ratings: str) -> str:
+def similar_typed_sql(ratings: str) -> str:
+    """DuckDB statement of the typed similar-movies result over the ``ratings`` relation."""
     return f"""SELECT target_movie, movie_id AS similar_movie_id, title AS similar_movie_title,
   CAST(similarity_score AS DECIMAL(6,4)) AS similarity_score,
   CAST(cooccurrence_count AS INTEGER) AS cooccurrence_count,
@@ -164,11 +135,6 @@ def _similar_typed_sql(ratings: str) -> str:
   FROM ({rj.similar_movies_sql(ratings)})"""
 
 
-UPSERT_SIMILAR_MOVIES_SQL = _replace_sql(_similar_typed_sql(OLDER_RATINGS),
-                                         _similar_typed_sql("ratings"),
-                                         ["target_movie", "similar_movie_id"])
-
-
 # ---- summaries of stored results ------------------------------------------
 
 def stored_age_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,7 +152,7 @@ FROM ({source})"""
 
 
 STORED_AGE_SUMMARY_SQL = _summary_sql(
-    _mean_age_sql("TRUE"), "mean_age", 2,
+    mean_age_typed_sql("TRUE"), "mean_age", 2,
     ["occupation_count", "avg_mean_age", "max_mean_age", "min_mean_age"])
 
 
@@ -197,7 +163,7 @@ def stored_movie_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STORED_MOVIE_SUMMARY_SQL = _summary_sql(
-    _top_movies_typed_sql("ratings"), "avg_rating", 3,
+    top_movies_typed_sql("ratings"), "avg_rating", 3,
     ["movie_count", "avg_rating", "max_rating", "min_rating"])
 
 
@@ -214,12 +180,12 @@ FROM ({rj.TOP_GENRES_BY_COHORT_SQL})
 
 
 def stored_similarity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    similar = _similar(spark, data_dir, Tables(spark, data_dir).ratings)
+    similar = similar_for(spark, data_dir, Tables(spark, data_dir).ratings)
     return rep.stored_similarity_summary(typed_similar(similar))
 
 
 STORED_SIMILARITY_SUMMARY_SQL = _summary_sql(
-    _similar_typed_sql("ratings"), "similarity_score", 4,
+    similar_typed_sql("ratings"), "similarity_score", 4,
     ["similar_count", "avg_similarity", "max_similarity", "min_similarity"])
 
 
@@ -234,7 +200,7 @@ def analyses(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
         "top_movies": ops.top_rated_movies(t.ratings, t.movies, rj.MIN_RATINGS, rj.TOP_MOVIES),
         "top_genres": top_genres,
         "cohort_lists": ops.cohort_genre_lists(top_genres),
-        "similar": _similar(spark, data_dir, t.ratings),
+        "similar": similar_for(spark, data_dir, t.ratings),
     }
 
 

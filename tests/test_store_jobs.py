@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
+from cinewire.operators import ratings as ops
+from cinewire.operators import warehouse as wh
 from cinewire.plans import ratings_jobs as rj
 from cinewire.plans import split_jobs as sj
 from cinewire.plans import store_jobs as st
+from cinewire.sources.tables import Tables
 from tests.oracle import assert_same
 
+MEAN_AGE_STORED = ("occupation string, mean_age decimal(5,2), user_count int, std_dev decimal(5,2), "
+                   "min_age int, max_age int, created_at timestamp, updated_at timestamp")
+
 CASES = [
-    (st.upsert_mean_age, st.UPSERT_MEAN_AGE_SQL),
-    (st.upsert_top_movies, st.UPSERT_TOP_MOVIES_SQL),
-    (st.upsert_top_genres, st.UPSERT_TOP_GENRES_SQL),
-    (st.upsert_similar_movies, st.UPSERT_SIMILAR_MOVIES_SQL),
     (st.stored_age_summary, st.STORED_AGE_SUMMARY_SQL),
     (st.stored_movie_summary, st.STORED_MOVIE_SUMMARY_SQL),
     (st.stored_genre_summary, st.STORED_GENRE_SUMMARY_SQL),
@@ -55,3 +60,33 @@ def test_kfold_writes_disjoint_complete_outputs(spark, sf001):
     assert max(counts.values()) - min(counts.values()) <= 1
     assert folds.select("seq").distinct().count() == total
     assert folds.filter(F.col("fold").isNull()).count() == 0
+
+
+def test_upsert_mean_age_replaces_known_keys_and_keeps_stale_ones(spark, sf001):
+    fresh = {r.occupation: r for r in
+             st.typed_mean_age(ops.mean_age_by_occupation(Tables(spark, sf001).users)).collect()}
+    known = sorted(fresh)[0]
+    old = datetime(2020, 1, 1, tzinfo=timezone.utc)
+    # Stored rows made up for the test: one occupation absent from the data,
+    # one present with measures the fresh run must replace.
+    stored = spark.createDataFrame(
+        [("no-such-occupation", Decimal("40.00"), 3, None, 39, 41, old, old),
+         (known, Decimal("99.99"), 1, Decimal("0.00"), 99, 99, old, old)], MEAN_AGE_STORED)
+    got = {r.occupation: r for r in st.upsert_mean_age(spark, sf001, stored).collect()}
+    assert set(got) == set(fresh) | {"no-such-occupation"}
+    assert got["no-such-occupation"].mean_age == Decimal("40.00")
+    assert got["no-such-occupation"].std_dev is None
+    assert all(got[k] == row for k, row in fresh.items())
+
+
+def test_merge_keeps_created_at_of_known_keys(spark):
+    old = datetime(2020, 1, 1, tzinfo=timezone.utc)
+    as_of = datetime(2025, 1, 1, tzinfo=timezone.utc)
+    stored = spark.createDataFrame([("a", 1, old, old), ("b", 2, old, old)],
+                                   "k string, v int, created_at timestamp, updated_at timestamp")
+    fresh = spark.createDataFrame([("b", 20), ("c", 30)], "k string, v int")
+    got = {r.k: r for r in wh.replace_by_key(stored, fresh, ["k"], as_of).collect()}
+    assert {k: r.v for k, r in got.items()} == {"a": 1, "b": 20, "c": 30}
+    assert got["a"].updated_at == datetime(2020, 1, 1)
+    assert got["b"].created_at == datetime(2020, 1, 1) and got["b"].updated_at == datetime(2025, 1, 1)
+    assert got["c"].created_at == got["c"].updated_at == datetime(2025, 1, 1)
