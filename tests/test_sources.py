@@ -64,3 +64,25 @@ def test_feed_json(spark):
                        F.current_timestamp().alias("fetched_at"), "posts")
     posts = unpack_feed_posts(shaped).collect()
     assert [(p.id, p.position, p.excerpt) for p in posts] == [("1", 1, None)]
+
+
+def test_feed_payloads_one_batch_per_file(spark):
+    folder = tempfile.mkdtemp(prefix="cinewire-payloads-")
+    # Two made-up landed responses; one post has no excerpt, one file has no posts.
+    first = {"posts": [{"id": "1", "title": "A", "url": "https://x.invalid/a"},
+                       {"id": "2", "title": "B", "excerpt": "b", "url": "https://x.invalid/b"}]}
+    _write(folder, "a.json", json.dumps(first, indent=2))
+    _write(folder, "b.json", json.dumps({"posts": [{"id": "3", "title": "C"}]}))
+    _write(folder, "c.json", json.dumps({"status": "ok"}))
+    from cinewire.operators.articles import unpack_feed_posts
+
+    payloads = files.read_feed_payloads(spark, folder)
+    assert payloads.count() == 3
+    assert payloads.select("batch_id").distinct().count() == 3
+    assert payloads.filter("fetched_at IS NULL").count() == 0
+    posts = unpack_feed_posts(payloads).collect()
+    by_id = {p.id: p for p in posts}
+    assert sorted(by_id) == ["1", "2", "3"]
+    assert by_id["1"].batch_id == by_id["2"].batch_id != by_id["3"].batch_id
+    assert (by_id["1"].position, by_id["2"].position, by_id["3"].position) == (1, 2, 1)
+    assert by_id["1"].excerpt is None and by_id["2"].excerpt == "b"
