@@ -86,3 +86,19 @@ def test_feed_payloads_one_batch_per_file(spark):
     assert by_id["1"].batch_id == by_id["2"].batch_id != by_id["3"].batch_id
     assert (by_id["1"].position, by_id["2"].position, by_id["3"].position) == (1, 2, 1)
     assert by_id["1"].excerpt is None and by_id["2"].excerpt == "b"
+
+
+def test_occupation_lines_keep_file_order_across_splits(spark):
+    folder = tempfile.mkdtemp(prefix="cinewire-occ-")
+    lines = [f"occupation {i:05d}" if i % 97 else "" for i in range(20000)]
+    path = os.path.join(folder, "occupations.txt")
+    with open(path, "w", newline="") as f:
+        f.write("\r\n".join(lines) + "\r\n")
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "16k")
+    try:
+        rows = files.read_occupations_file(spark, path).collect()
+    finally:
+        spark.conf.set(key, before)
+    assert sorted((r.occupation_id, r.occupation) for r in rows) == list(enumerate(lines))
