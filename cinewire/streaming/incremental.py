@@ -59,7 +59,21 @@ def current_articles(spark: SparkSession, output_dir: str, initial_path: str) ->
 
 def merge_feed_batch(spark: SparkSession, payloads: DataFrame, batch_id: int, pages: DataFrame,
                      output_dir: str, initial_path: str) -> None:
-    """Fold one micro-batch of payloads into the article table."""
+    """Fold one micro-batch of payloads into the article table.
+
+    The batch is read twice (its merge time, then its posts), so it is kept
+    for the duration of the merge; a lost copy is re-read from the landed
+    files.
+    """
+    payloads = payloads.persist()
+    try:
+        _merge_payloads(spark, payloads, batch_id, pages, output_dir, initial_path)
+    finally:
+        payloads.unpersist()
+
+
+def _merge_payloads(spark: SparkSession, payloads: DataFrame, batch_id: int, pages: DataFrame,
+                    output_dir: str, initial_path: str) -> None:
     as_of = payloads.agg(F.max("fetched_at")).first()[0]
     if as_of is None:
         return
