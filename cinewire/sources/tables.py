@@ -81,7 +81,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessors for the tables of one data folder."""
+    """Lazy accessors for the tables of one data folder.
+
+    Each table is read once per instance: a job that uses a table several
+    times lists its files once and sees one snapshot of them.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -90,4 +94,6 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.data_dir, name)
+        df = read_table(self.spark, self.data_dir, name)
+        setattr(self, name, df)
+        return df
