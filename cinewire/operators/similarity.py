@@ -14,6 +14,10 @@ Pearson r comes from those exact integer sums in decimal arithmetic:
 
     r = (n*Sxy - Sx*Sy) / sqrt((n*Sxx - Sx^2) * (n*Syy - Sy^2))
 
+evaluated as sign(cov) * sqrt(cov^2 / (var_x * var_y)) over the exact sums,
+so two movies with the same correlation as a ratio get bit-identical scores
+and the movie_id tie-break decides between them.
+
 Targets travel as a grouping key, so one plan serves one or many targets.
 The target list is a short parameter (one id, or the n most-rated), so it
 is pushed to the scan as an ``IN`` filter.
@@ -95,7 +99,10 @@ def pair_correlations(ratings: DataFrame, target_ids: list[int]) -> DataFrame:
     cov = n * exact(F.col("sxy")) - sx * sy
     var_x = n * exact(F.col("sxx")) - sx * sx
     var_y = n * exact(F.col("syy")) - sy * sy
-    r = cov.cast("double") / (F.sqrt(var_x.cast("double")) * F.sqrt(var_y.cast("double")))
+    # r as sign(cov) * sqrt(cov^2 / (var_x * var_y)): movies whose ratios are
+    # equal get the same double, so exact ties rank by movie_id as intended.
+    cov_d, var_x_d, var_y_d = cov.cast("double"), var_x.cast("double"), var_y.cast("double")
+    r = F.signum(cov_d) * F.sqrt((cov_d * cov_d) / (var_x_d * var_y_d))
     correlation = (F.when(F.col("n") < 2, F.lit(None).cast("double"))
                    .when((var_x == 0) | (var_y == 0), F.lit(0.0))
                    .otherwise(r))

@@ -270,18 +270,25 @@ def target_pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pair_sql(ratings: str, target_filter: str) -> str:
-    # Pairs materialised explicitly: an independent statement of the job.
+    # Pairs materialised explicitly: an independent statement of the job.  Pearson r
+    # from exact sums, so equal ratios tie exactly as in the job.
     return f"""
 WITH r AS (SELECT user_id, movie_id, rating FROM {ratings} WHERE rating IS NOT NULL),
 t AS (SELECT user_id, movie_id AS target_movie_id, rating AS x FROM r WHERE {target_filter}),
 p AS (SELECT t.target_movie_id, r.movie_id, t.user_id, t.x, r.rating AS y
-      FROM t JOIN r ON r.user_id = t.user_id AND r.movie_id <> t.target_movie_id)
-SELECT target_movie_id, movie_id, count(DISTINCT user_id) AS cooccurrence_count,
-       count(*) AS pair_count,
-       CASE WHEN count(*) < 2 THEN NULL
-            WHEN var_pop(x) = 0 OR var_pop(y) = 0 THEN 0.0
-            ELSE corr(x, y) END AS correlation
-FROM p GROUP BY target_movie_id, movie_id
+      FROM t JOIN r ON r.user_id = t.user_id AND r.movie_id <> t.target_movie_id),
+g AS (SELECT target_movie_id, movie_id, count(DISTINCT user_id) AS cooccurrence_count,
+             count(*) AS pair_count,
+             count(*)::HUGEINT * sum(x::HUGEINT * y) - sum(x)::HUGEINT * sum(y) AS cov,
+             count(*)::HUGEINT * sum(x::HUGEINT * x) - sum(x)::HUGEINT * sum(x) AS vx,
+             count(*)::HUGEINT * sum(y::HUGEINT * y) - sum(y)::HUGEINT * sum(y) AS vy
+      FROM p GROUP BY target_movie_id, movie_id)
+SELECT target_movie_id, movie_id, cooccurrence_count, pair_count,
+       CASE WHEN pair_count < 2 THEN NULL
+            WHEN vx = 0 OR vy = 0 THEN 0.0
+            ELSE sign(cov::DOUBLE) * sqrt((cov::DOUBLE * cov::DOUBLE) / (vx::DOUBLE * vy::DOUBLE))
+       END AS correlation
+FROM g
 """
 
 

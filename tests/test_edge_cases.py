@@ -122,6 +122,26 @@ def test_pearson_examples(spark):
     assert scores[10] == pytest.approx(1.0) and scores[11] == pytest.approx(0.0) and scores[12] == 0.5
 
 
+def test_equal_correlations_tie_exactly_and_rank_by_movie_id(spark):
+    # Users 1-3 rate the target 5,1,3 and movie 20 5,1,1; users 4-6 rate the
+    # target 1,2,3 and movie 30 1,4,4.  Both give r^2 = 3/4 from different
+    # sums, which cov / (sqrt(vx) * sqrt(vy)) separates in the last bit.  The
+    # tie must be exact so the lower movie_id ranks first.
+    plan = [(1, 5, 20, 5), (2, 1, 20, 1), (3, 3, 20, 1), (4, 1, 30, 1), (5, 2, 30, 4), (6, 3, 30, 4)]
+    rows, seq = [], 0
+    for user, t, movie, value in plan:
+        for m, v in ((9, t), (movie, value)):
+            seq += 1
+            rows.append((seq, user, m, v, 0))
+    ratings = spark.createDataFrame(rows, RATINGS)
+    got = {r.movie_id: r.correlation for r in sim.target_pair_correlation(ratings, 9).collect()}
+    assert got[20] == got[30] == pytest.approx(math.sqrt(0.75))
+    movies = spark.createDataFrame([(m, f"Movie {m}", "") for m in (9, 20, 30)],
+                                   "movie_id long, title string, release_date string")
+    ranked = sim.rank_similar(sim.pair_correlations(ratings, [9]), movies, 0.0, 1, 2).collect()
+    assert [(r.similarity_rank, r.movie_id) for r in ranked] == [(1, 20), (2, 30)]
+
+
 def test_pair_statistics_match_brute_force_with_repeats(spark):
     # Repeated rows multiply pairs but not co-raters; null ratings drop out.
     rows = [(1, 1, 7, 5, 0), (2, 1, 7, 5, 0), (3, 1, 8, 3, 0), (4, 2, 7, 2, 0), (5, 2, 8, 4, 0),
