@@ -16,6 +16,7 @@ so a lost executor costs at most one stage.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,13 +51,19 @@ def run_news_batch(spark: SparkSession, data_dir: str, as_of: datetime = RUN_AS_
     nb.scored_batch([feed, wire]).write.parquet(batch_path)
     batch = spark.read.parquet(batch_path)
 
-    batch.filter(~F.col("accepted")).write.parquet(run_path(spark, "news_quarantine"))
     store = t.article_store
     max_id = store.agg(F.max("id")).first()[0] or 0
     merged = wh.merge_articles(store, batch.filter(F.col("accepted")), as_of, max_id,
                                order_col="batch_order")
     articles_path = run_path(spark, "articles")
-    merged.write.parquet(articles_path)
+    quarantine_path = run_path(spark, "news_quarantine")
+    # The quarantine and the merged table are independent writes of the
+    # batch: submit them together so they share the cluster.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        writes = [pool.submit(batch.filter(~F.col("accepted")).write.parquet, quarantine_path),
+                  pool.submit(merged.write.parquet, articles_path)]
+        for w in writes:
+            w.result()
     stored = spark.read.parquet(articles_path)
     changed = stored.filter(F.col("change").isNotNull()).count()
 
