@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinewire.llm import language, leaks, packing, repeats, simhash, tokens
+from cinewire.llm import (
+    curve_shards, hosts, language, leaks, neighbours, packing, quality, repeats, simhash, tokens)
 from cinewire.llm.corpus import table
 
 TOKENIZER = "piece_bpe_32k.model"
@@ -43,3 +44,44 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         "held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
     model = language.train(docs.where(~F.col("held_out")))
     return language.identify(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    vectors = table(spark, data_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected grade of every document: toxic (0), poor (1) or good (2).
+
+    Documents that may well be toxic aren't selected.
+    """
+    docs = table(spark, data_dir, "documents")
+    grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
+    rated = docs.select("doc_id", "text").join(table(spark, data_dir, "labels").select("doc_id", grade.alias("grade")), "doc_id")
+    return quality.graded(docs, quality.train(rated))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard and slot of every document, along language, source and length."""
+    return curve_shards.curve_shards(table(spark, data_dir, "documents"), ["lang", "source", "n_chars"])
+
+
+URL_RULES = [
+    hosts.Rule("com", "/", "allow"),
+    hosts.Rule("example.com", "/en/", "block"),
+    hosts.Rule("www.example.com", "/en/", "allow"),
+    hosts.Rule("net", "/es/", "block"),
+    hosts.Rule("net", "/fr/", "block"),
+]
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by rules and by its host's reputation.
+
+    Labels rate a page by its id: good pages are of quality and not toxic.
+    """
+    labels = table(spark, data_dir, "labels").select(
+        F.col("doc_id").alias("page_id"), ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"))
+    return hosts.judged_urls(table(spark, data_dir, "pages"), labels, URL_RULES)

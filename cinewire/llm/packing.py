@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinewire.llm.corpus import saved
+
 LENGTHS = (512, 1024, 2048, 4096)
 # Pieces packed together; more would fill the bins no better.
 GROUP_ROWS = 4096
@@ -75,7 +77,7 @@ def packed_sequences(sizes: DataFrame, lengths: Sequence[int] = LENGTHS, fixed_c
     ``bin_offset`` of the piece in it and the sequence's ``bin_length``.  A
     document without tokens (or with a null count) has one row with a null bin.
     """
-    largest = max(lengths)
+    largest, sizes = max(lengths), saved(sizes.select("doc_id", "n_tokens"))
     count = F.greatest(F.coalesce(F.col("n_tokens").cast("long"), F.lit(0)), F.lit(0))
     pieces = (sizes.select("doc_id", count.alias("total"))
               .withColumn("piece", F.explode(F.sequence(F.lit(0), F.greatest(F.ceil(F.col("total") / largest) - 1, F.lit(0)).cast("int"))))

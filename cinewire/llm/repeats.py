@@ -31,11 +31,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinewire.llm.corpus import byte_views, free_name, saved
-from cinewire.llm.rolling import Roller
+from cinewire.llm.rolling import Roller, mix
 
 # Starts hashed at once: bounds the memory that a very long text takes.
 BLOCK = 1 << 20
-RANGE_FIELDS = ["name", "content", "doc_id", "start", "stop"]
+RANGE_FIELDS = ["name", "content", "doc_id", "start", "stop", "again", "more"]
 
 
 def _least_in_window(values: np.ndarray, width: int) -> np.ndarray:
@@ -67,6 +67,12 @@ def sampled_ranges(text: np.ndarray, length: int) -> Iterator[tuple[np.ndarray,
 
 
 def _ranges(docs: DataFrame, length: int) -> DataFrame:
+    """All sampled ranges, as rows.
+
+    Equal ranges within a batch need no search: the first is marked ``more``,
+    the others ``again``.  The latter get a name of their own, so that the
+    copies of one text don't meet in one task.
+    """
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
@@ -75,12 +81,17 @@ def _ranges(docs: DataFrame, length: int) -> DataFrame:
             if found:
                 name, content, start, stop = (np.concatenate(x) for x in zip(*(part for _, part in found)))
                 doc = np.repeat([k for k, _ in found], [len(part[0]) for _, part in found])
+                _, first, kind, copies = np.unique(content, return_index=True, return_inverse=True, return_counts=True)
+                again = np.ones(len(content), bool)
+                again[first] = False
+                name[again] = mix(name[again] + np.flatnonzero(again).astype(np.uint64))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(name.view(np.int64)), pa.array(content.view(np.int64)),
-                     batch.column(0).take(pa.array(doc)), pa.array(start), pa.array(stop)], RANGE_FIELDS)
+                     batch.column(0).take(pa.array(doc)), pa.array(start), pa.array(stop),
+                     pa.array(again), pa.array(~again & (copies[kind] > 1))], RANGE_FIELDS)
 
     return docs.select("doc_id", "text").mapInArrow(
-        batches, "name long, content long, doc_id long, start long, stop long")
+        batches, "name long, content long, doc_id long, start long, stop long, again boolean, more boolean")
 
 
 def _equal_prefixes(ranges: DataFrame, length: int) -> DataFrame:
@@ -138,10 +149,11 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     before, after = F.lag("content").over(order), F.lead("content").over(order)
     marked = saved(
         _ranges(docs, length).select(
-            "*", F.coalesce(before == F.col("content"), F.lit(False)).alias("again"),
-            F.coalesce(after == F.col("content"), F.lit(False)).alias("more"),
+            "name", "doc_id", "start", "stop",
+            (F.col("again") | F.coalesce(before == F.col("content"), F.lit(False))).alias("again"),
+            (F.col("more") | F.coalesce(after == F.col("content"), F.lit(False))).alias("more"),
             (before.isNotNull() | after.isNotNull()).alias("shared"))
-        .where("shared").drop("shared", "content"))
+        .where("shared or again or more").drop("shared"))
     whole = marked.where("again or more").select("doc_id", "start", (F.col("stop") + (length - 1)).alias("stop"))
     rest = (marked.where("not again").join(docs.select("doc_id", "text"), "doc_id")
             .withColumn("bytes", F.expr(

@@ -79,23 +79,25 @@ class PieceCounter:
         near = np.minimum(np.searchsorted(self.neighbours, key), len(self.neighbours) - 1)
         part = np.cumsum(np.r_[True, (np.diff(word) != 0) | (self.neighbours[near] != key)][:len(symbols)])
         counts = np.zeros(len(words), np.int64)
+        rank, into = np.full(len(symbols), NO_RANK), np.zeros(len(symbols), np.int64)
+        changed = np.arange(len(symbols))
         while len(symbols):
-            rank = np.full(len(symbols), NO_RANK)
-            inner = np.flatnonzero(part[1:] == part[:-1])
-            rank[inner], merged = self._rank(symbols[inner], symbols[inner + 1])
-            into = np.zeros(len(symbols), np.int64)
-            into[inner] = merged
+            pair = changed[changed + 1 < len(symbols)]
+            pair = pair[part[pair] == part[pair + 1]]
+            rank[changed] = NO_RANK
+            rank[pair], into[pair] = self._rank(symbols[pair], symbols[pair + 1])
             first = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
-            sizes = np.diff(np.r_[first, len(symbols)])
-            least = np.minimum.reduceat(rank, first)
-            over = np.repeat(least == NO_RANK, sizes)
+            least = np.repeat(np.minimum.reduceat(rank, first), np.diff(np.r_[first, len(symbols)]))
+            over = least == NO_RANK
             np.add.at(counts, word[over], self.cost[symbols[over]])
-            candidates = np.flatnonzero((rank == np.repeat(least, sizes)) & ~over)
+            candidates = np.flatnonzero((rank == least) & ~over)
             chosen = candidates[np.r_[True, np.diff(part[candidates]) != 0][:len(candidates)]]
             symbols[chosen] = into[chosen]
             stay = ~over
             stay[chosen + 1] = False
-            symbols, part, word = symbols[stay], part[stay], word[stay]
+            changed = np.cumsum(stay)[chosen] - 1
+            changed = np.r_[changed, changed[changed > 0] - 1]
+            symbols, part, word, rank, into = (x[stay] for x in (symbols, part, word, rank, into))
         return counts
 
     def _words(self, text: str) -> list[str]:
