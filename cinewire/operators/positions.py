@@ -1,66 +1,59 @@
 """Global row positions and running totals without a single-partition window.
 
-A window with no partition key sends every row to one task.  Instead the
-rows are cut into contiguous ranges of the ordering key: boundaries come
-from ``approxQuantile`` (a bounded list on the driver), each range is
-summed, the sums become offsets over the small list of ranges, and a window
-partitioned by range finishes the running total inside each range.  The
-result is exact; only the range sizes are approximate.
+A window with no partition key sends every row to one task.  Instead the rows
+are partitioned by ranges of the ordering columns, sorted within each range
+and written to the checkpoint folder once.  One small row per range then gives
+the total before it, which is added to the place inside the range.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-TARGET_ROWS_PER_RANGE = 2_000_000
+from cinewire.session import ensure_checkpoint_dir
 
 
-def _range_of(col: str, bounds: list[float]):
-    """Index of the range holding ``col``: the number of bounds <= value."""
-    if not bounds:
-        return F.lit(0)
-    listed = F.array(*[F.lit(float(b)) for b in bounds])
-    return F.size(F.filter(listed, lambda b: b <= F.col(col).cast("double")))
+def _in_ranges(df: DataFrame, order: list[str]) -> DataFrame:
+    """``df`` sorted in ranges of ``order``: ``_range`` and ``_index`` (from 0) of each row."""
+    ensure_checkpoint_dir(df.sparkSession)
+    # The lower 33 bits of a generated id number the rows of a partition in their order.
+    return (df.repartitionByRange(*order).sortWithinPartitions(*order)
+            .withColumn("_range", F.spark_partition_id())
+            .withColumn("_index", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
+            .checkpoint())
 
 
-def with_running_total(df: DataFrame, order_col: str, weight_col: str | None,
-                       out_col: str, rows_per_range: int = TARGET_ROWS_PER_RANGE,
-                       total: int | None = None) -> DataFrame:
-    """``df`` plus the running sum of ``weight_col`` (1 per row when None)
-    in ``order_col`` order, inclusive of the row itself.
+def _with_offset(ranged: DataFrame, weight: Column) -> DataFrame:
+    """``ranged`` with ``_offset``, the total weight of all earlier ranges."""
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy("_range").agg(F.sum(weight).alias("_s"))
+               .select("_range", F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_offset")))
+    return ranged.join(F.broadcast(offsets), "_range")  # one row per partition
 
-    ``order_col`` must be numeric and unique, so the order is total.
-    ``total`` is the row count of ``df`` when the caller already knows it.
+
+def with_running_total(df: DataFrame, order_col: str, weight_col: str, out_col: str) -> DataFrame:
+    """``df`` plus the running sum of the integer column ``weight_col`` in
+    ``order_col`` order, inclusive of the row itself.
+
+    ``order_col`` must be unique, so the order is total.
+    """
+    weight = F.col(weight_col).cast("long")
+    inside = Window.partitionBy("_range").orderBy("_index").rowsBetween(Window.unboundedPreceding, 0)
+    return (_with_offset(_in_ranges(df, [order_col]), weight)
+            .withColumn(out_col, (F.col("_offset") + F.sum(weight).over(inside)).cast("long"))
+            .drop("_range", "_index", "_offset"))
+
+
+def with_global_position(df: DataFrame, order: str | list[str], position_col: str = "position") -> DataFrame:
+    """``df`` plus the 1-based position of each row in the order of ``order``.
+
+    The ordering columns together must be unique.
     """
-    weight = F.lit(1).cast("long") if weight_col is None else F.col(weight_col).cast("long")
-    total = df.count() if total is None else total
-    n_ranges = max(1, -(-total // rows_per_range))
-    bounds: list[float] = []
-    if n_ranges > 1:
-        probs = [i / n_ranges for i in range(1, n_ranges)]
-        bounds = sorted(set(df.approxQuantile(order_col, probs, 1.0 / (4 * n_ranges))))
-    ranged = df.withColumn("_range", _range_of(order_col, bounds)).withColumn("_w", weight)
-    sums = ranged.groupBy("_range").agg(F.sum("_w").alias("_s"))
-    # One row per range: this running sum is over a list bounded by n_ranges.
-    offsets = sums.withColumn(
-        "_offset", F.sum("_s").over(Window.orderBy("_range").rowsBetween(
-            Window.unboundedPreceding, -1))).select(
-        "_range", F.coalesce("_offset", F.lit(0)).alias("_offset"))
-    inside = Window.partitionBy("_range").orderBy(order_col).rowsBetween(
-        Window.unboundedPreceding, 0)
-    summed = ranged.withColumn("_in", F.sum("_w").over(inside))
-    joined = summed.join(F.broadcast(offsets), "_range")
-    return (joined.withColumn(out_col, (F.col("_offset") + F.col("_in")).cast(T.LongType()))
-            .drop("_range", "_w", "_in", "_offset"))
-
-
-def with_global_position(df: DataFrame, order_col: str, position_col: str = "position",
-                         rows_per_range: int = TARGET_ROWS_PER_RANGE,
-                         total: int | None = None) -> DataFrame:
-    """``df`` plus the 1-based position of each row ordered by ``order_col``."""
-    return with_running_total(df, order_col, None, position_col, rows_per_range, total)
+    ranged = _in_ranges(df, [order] if isinstance(order, str) else order)
+    return (_with_offset(ranged, F.lit(1).cast("long"))
+            .withColumn(position_col, (F.col("_offset") + F.col("_index") + 1).cast("long"))
+            .drop("_range", "_index", "_offset"))
 
 
 def exact_median(df: DataFrame, col: str) -> float | None:

@@ -4,10 +4,10 @@ Per-user holdout: a user's rows numbered ``start`` to ``stop`` (by seq) are
 test candidates, up to a global cap.  The per-user numbering only needs the
 first ``stop`` rows of each user, so it is written as a rank filter that
 plans as a WindowGroupLimit: a heavy rater's history is cut to ``stop``
-rows per map partition before any shuffle.
+rows per map partition before any shuffle.  The candidates then join the
+ratings on ``seq``, which is unique, so no user's rows meet in one task.
 
-K-fold: fold = floor((position - 1) * k / N) + 1 over the global seq order,
-with positions from range offsets rather than a single-partition window.
+K-fold: fold = floor((position - 1) * k / N) + 1 over the global seq order.
 """
 
 from __future__ import annotations
@@ -15,25 +15,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinewire.operators.positions import TARGET_ROWS_PER_RANGE, with_global_position
+from cinewire.operators.positions import with_global_position
 
 RATING_COLUMNS = ["seq", "user_id", "movie_id", "rating", "rated_at"]
 
 
-def holdout_bounds(ratings: DataFrame, start: int, stop: int) -> DataFrame:
-    """Per user, the seq range holding their rows numbered start..stop.
-
-    Because seq is unique, a row's position lies in [start, stop] exactly
-    when its seq lies between the start-th and the stop-th (or last) seq of
-    its user.  One row per user with at least ``start`` rows.
-    """
+def holdout_candidates(ratings: DataFrame, start: int, stop: int) -> DataFrame:
+    """``seq`` of every user's rows numbered ``start`` to ``stop``."""
     w = Window.partitionBy("user_id").orderBy("seq")
     ranked = ratings.select("user_id", "seq").withColumn("_pos", F.row_number().over(w))
-    first = ranked.filter(F.col("_pos") <= stop)
-    return (first.groupBy("user_id")
-            .agg(F.min(F.when(F.col("_pos") >= start, F.col("seq"))).alias("_lo"),
-                 F.max("seq").alias("_hi"))
-            .filter(F.col("_lo").isNotNull()))
+    return ranked.filter(F.col("_pos") <= stop).filter(F.col("_pos") >= start).select("seq")
 
 
 def per_user_holdout(ratings: DataFrame, start: int = 1, stop: int = 10,
@@ -42,32 +33,19 @@ def per_user_holdout(ratings: DataFrame, start: int = 1, stop: int = 10,
 
     Candidates go to test while fewer than ``max_test`` earlier candidates
     (by seq, over all users) went to test; ``max_test <= 0`` means no cap.
-    The bounds table has one row per user, so the join back is against a
-    user-sized table rather than the candidate rows.
     """
-    bounds = holdout_bounds(ratings, start, stop)
-    flagged = ratings.join(bounds, "user_id", "left")
-    candidate = F.coalesce(F.col("seq").between(F.col("_lo"), F.col("_hi")), F.lit(False))
-    is_test = candidate
+    test = holdout_candidates(ratings, start, stop)
     if max_test > 0:
-        candidates = flagged.filter(candidate).select("seq")
-        positioned = with_global_position(candidates, "seq", "_test_pos")
-        last = positioned.filter(F.col("_test_pos") == max_test).select("seq").first()
-        if last is not None:
-            is_test = candidate & (F.col("seq") <= F.lit(last["seq"]))
-    split = F.when(is_test, F.lit("test")).otherwise(F.lit("train"))
-    return flagged.select(*RATING_COLUMNS, split.alias("split"))
+        test = with_global_position(test, "seq", "_p").filter(F.col("_p") <= max_test).select("seq")
+    split = F.when(F.col("_test"), F.lit("test")).otherwise(F.lit("train"))
+    return (ratings.join(test.withColumn("_test", F.lit(True)), "seq", "left")
+            .select(*RATING_COLUMNS, split.alias("split")))
 
 
-def kfold_split(ratings: DataFrame, k: int = 5,
-                rows_per_range: int = TARGET_ROWS_PER_RANGE) -> DataFrame:
-    """Every rating with its fold 1..k; folds are contiguous seq blocks.
-
-    Positions are numbered inside seq ranges of about ``rows_per_range``
-    rows, so no task sorts more than one range.
-    """
+def kfold_split(ratings: DataFrame, k: int = 5) -> DataFrame:
+    """Every rating with its fold 1..k; folds are contiguous seq blocks."""
     total = ratings.count()
-    positioned = with_global_position(ratings, "seq", "_p", rows_per_range, total=total)
+    positioned = with_global_position(ratings, "seq", "_p")
     # Integral division keeps the fold boundary exact for any table size.
     fold = (F.expr(f"(_p - 1) * {int(k)} div {max(total, 1)}") + F.lit(1)).cast("int")
     return positioned.select(*RATING_COLUMNS, fold.alias("fold"))

@@ -220,7 +220,7 @@ def test_kfold_ten_rows_five_folds(spark):
 
 def test_global_position_spans_ranges(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7 + 3).alias("k"))
-    got = with_global_position(df, "k", "p", rows_per_range=300).orderBy("k").collect()
+    got = with_global_position(df, "k", "p").orderBy("k").collect()
     assert [r.p for r in got] == list(range(1, 5001))
 
 
@@ -404,7 +404,7 @@ def test_kfold_over_many_ranges_matches_brute_force(spark):
     rng = random.Random(3)
     seqs = rng.sample(range(1, 100000), 2003)
     rows = [(s, s % 17, s % 31, s % 5 + 1, 0) for s in seqs]
-    got = splits.kfold_split(spark.createDataFrame(rows, RATINGS), 5, rows_per_range=150)
+    got = splits.kfold_split(spark.createDataFrame(rows, RATINGS), 5)
     ordered = sorted(seqs)
     expected = {s: (p * 5) // len(ordered) + 1 for p, s in enumerate(ordered)}
     assert {r.seq: r.fold for r in got.collect()} == expected

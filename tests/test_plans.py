@@ -63,7 +63,7 @@ def test_only_the_extractor_runs_python(spark, sf001):
 
 
 def test_kfold_positions_never_gather_the_table(spark, sf001):
-    folded = splits.kfold_split(Tables(spark, sf001).ratings, 5, rows_per_range=5000)
+    folded = splits.kfold_split(Tables(spark, sf001).ratings, 5)
     for child in single_partition_children(plan_text(folded)):
         assert child.startswith(BOUNDED_CHILDREN), child
 

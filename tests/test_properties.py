@@ -40,7 +40,7 @@ def _analyses(ratings, t):
         "top_genres": ops.top_genres_by_cohort(ratings, t.users, t.movies, 3),
         "pairs": sim.pair_correlations(ratings, [7, 50, 100]),
         "holdout": splits.per_user_holdout(ratings, 1, 10, 500),
-        "folds": splits.kfold_split(ratings, 5, rows_per_range=3000),
+        "folds": splits.kfold_split(ratings, 5),
         "profile": ops.dataset_profile(ratings, t.users, t.movies, t.genres, t.occupations),
     }
 
