@@ -9,14 +9,16 @@ has a pair to merge.  Symbols that survive are tokens.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import sentencepiece_model_pb2
 
-SPACE = "▁"
+SPACE, LINE_BREAK = "▁", "\n"
 NORMAL, USER_DEFINED, UNUSED = 1, 4, 5
 # Different words whose counts a task remembers.
 KNOWN_WORDS = 1 << 19
@@ -34,12 +36,11 @@ class PieceCounter:
         pieces = [(p.piece, p.score) for p in model.pieces if p.type == NORMAL]
         if (trainer.model_type != trainer.BPE or not trainer.byte_fallback or spec.precompiled_charsmap
                 or spec.remove_extra_whitespaces or not spec.escape_whitespaces
-                or trainer.treat_whitespace_as_suffix
+                or trainer.treat_whitespace_as_suffix or not spec.add_dummy_prefix
                 or any(p.type in (USER_DEFINED, UNUSED) for p in model.pieces)
-                or any(SPACE in p.lstrip(SPACE) for p, _ in pieces)):
+                or any(SPACE in p.lstrip(SPACE) or LINE_BREAK in p[:-1] + p[1:] for p, _ in pieces)):
             raise ValueError(f"{model_file}: only byte-pair models with byte fallback, plain spaces before "
                              "words and no own normalisation are supported")
-        self.prefix = " " if spec.add_dummy_prefix else ""
         order = {score: k for k, score in enumerate(sorted({s for _, s in pieces}, reverse=True))}
         rank = {p: order[s] for p, s in pieces}
         number = {s: k for k, s in enumerate(sorted(rank.keys() | {c for p in rank for c in p}))}
@@ -47,14 +48,14 @@ class PieceCounter:
         self.n = len(number)
         # Symbols 1 to 4 above the known ones stand for unknown characters of that many bytes.
         self.cost = np.r_[self.cost, 0, 1, 2, 3, 4]
-        chars = sorted(c for c in number if len(c) == 1)
-        self.code_points = np.array([ord(c) for c in chars], np.uint32)
-        self.char_numbers = np.array([number[c] for c in chars], np.int64)
+        self.symbol_of = self.n + np.repeat(np.arange(1, 5, dtype=np.int32), np.diff([0, 0x80, 0x800, 0x10000, 0x110000]))
+        for c in number:
+            if len(c) == 1:
+                self.symbol_of[ord(c)] = number[c]
         merges = sorted((number[p[:k]] * (self.n + 5) + number[p[k:]], rank[p], number[p])
                         for p in rank for k in range(1, len(p)) if p[:k] in number and p[k:] in number)
         self.pairs, self.ranks, self.merged = (np.array(x, np.int64) for x in zip(*merges))
         self.neighbours = np.array(sorted({number[a] * (self.n + 5) + number[b] for p in rank for a, b in zip(p, p[1:])}))
-        self.line_break = "\n" if not any("\n" in p for p in rank if len(p) > 1) else None
         self.known: dict[str, int] = {}
 
     def __getstate__(self) -> dict:
@@ -68,12 +69,12 @@ class PieceCounter:
 
     def merge(self, words: list[str]) -> np.ndarray:
         """Tokens of each word; a word may start with spaces but has none after them."""
+        if not words:
+            return np.zeros(0, np.int64)
         text = "".join(words).replace(" ", SPACE)
         points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
         word = np.repeat(np.arange(len(words)), [len(w) for w in words])
-        at = np.minimum(np.searchsorted(self.code_points, points), len(self.code_points) - 1)
-        unknown = 1 + (points >= 0x80).astype(np.int64) + (points >= 0x800) + (points >= 0x10000)
-        symbols = np.where(self.code_points[at] == points, self.char_numbers[at], self.n + unknown)
+        symbols = self.symbol_of[points].astype(np.int64)
         # Characters that no piece has side by side never merge: cut there.
         key = symbols[:-1] * (self.n + 5) + symbols[1:]
         near = np.minimum(np.searchsorted(self.neighbours, key), len(self.neighbours) - 1)
@@ -100,39 +101,26 @@ class PieceCounter:
             symbols, part, word, rank, into = (x[stay] for x in (symbols, part, word, rank, into))
         return counts
 
-    def _words(self, text: str) -> list[str]:
-        """Parts of a text between which no merge is possible, spaces before words."""
-        text = self.prefix + text.replace(SPACE, " ")
-        out = []
-        for k, line in enumerate(text.split(self.line_break) if self.line_break else [text]):
-            if k:
-                out.append(self.line_break)
-            first, *rest = line.split(" ")
-            if first:
-                out.append(first)
-            if "" in rest:  # neighbouring spaces belong to the next word
-                spaces = ""
-                for word in rest:
-                    spaces += " "
-                    if word:
-                        out.append(spaces + word)
-                        spaces = ""
-                if spaces:
-                    out.append(spaces)
-            else:
-                out += [" " + word for word in rest]
-        return out
-
-    def count(self, texts: list[str | None]) -> list[int]:
+    def count(self, texts: pa.Array) -> np.ndarray:
         """Tokens of each text; null and empty texts have none."""
-        out: list[int] = []
-        split = [self._words(t) if t else [] for t in texts]
+        texts = pc.replace_substring(texts.cast(pa.string()).fill_null(""), SPACE, " ")
+        # A line break joins no other character, so it may start a word without a space before it.
+        words = pc.split_pattern(pc.replace_substring(texts, LINE_BREAK, " " + LINE_BREAK), " ")
+        each = words.flatten().dictionary_encode()
+        names = each.dictionary.to_pylist()
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        new = list({w for words in split for w in words} - self.known.keys())
-        self.known.update(zip(new, self.merge(new).tolist()))
-        for words in split:
-            out.append(sum(map(self.known.__getitem__, words)))
+        new = [w for w in names if w not in self.known]
+        self.known.update(zip(new, self.merge([w if w.startswith(LINE_BREAK) else " " + w for w in new]).tolist()))
+        tokens = np.fromiter(map(self.known.__getitem__, names), np.int64, len(names))[each.indices.to_numpy()]
+        ends = np.cumsum(pc.list_value_length(words).to_numpy())
+        total = np.r_[0, np.cumsum(tokens)]
+        out = total[ends] - total[np.r_[0, ends[:-1]][:len(ends)]]
+        out[pc.equal(texts, "").to_numpy(zero_copy_only=False)] = 0
+        # Neighbouring spaces may merge with each other: such texts are merged in runs of spaces and a word.
+        spaced = pc.or_(pc.match_substring(texts, "  "), pc.starts_with(texts, " "))
+        for k in np.flatnonzero(spaced.to_numpy(zero_copy_only=False)):
+            out[k] = self.merge(re.findall(" *[^ ]+| +", " " + texts[k].as_py())).sum()
         return out
 
 
@@ -150,14 +138,12 @@ def token_counts(docs: DataFrame, counter: PieceCounter, limit: int = 4096) -> D
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            for k in range(0, len(batch), 512):
-                ids, texts = (c.slice(k, 512) for c in batch.columns)
-                texts = texts.to_pylist()
-                tokens = np.array(held.value.count(texts), np.int64)
-                sizes = [len(t.encode("utf-8", "surrogatepass")) if t else 0 for t in texts]
+            for k in range(0, len(batch), 2048):
+                ids, texts = (c.slice(k, 2048) for c in batch.columns)
+                tokens = held.value.count(texts)
                 yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(sizes, pa.int64()), pa.array(tokens), pa.array(tokens > limit)],
-                    ["doc_id", "n_bytes", "n_tokens", "over_limit"])
+                    [ids, pc.binary_length(texts.fill_null("")).cast(pa.int64()), pa.array(tokens),
+                     pa.array(tokens > limit)], ["doc_id", "n_bytes", "n_tokens", "over_limit"])
 
     return docs.select("doc_id", "text").mapInArrow(
         batches, "doc_id long, n_bytes long, n_tokens long, over_limit boolean")
