@@ -35,6 +35,9 @@ from cinewire.llm.rolling import Roller, mix
 
 # Starts hashed at once: bounds the memory that a very long text takes.
 BLOCK = 1 << 20
+# Of a name with more different ranges than this, every start is dealt out by
+# its own string, so that a passage that many texts quote isn't one task's work.
+CROWD = 1000
 RANGE_FIELDS = ["name", "content", "doc_id", "start", "stop", "again", "more"]
 
 
@@ -97,11 +100,13 @@ def _ranges(docs: DataFrame, length: int) -> DataFrame:
 def _equal_prefixes(ranges: DataFrame, length: int) -> DataFrame:
     """Starts of strings that other ranges of the same name have too.
 
-    ``ranges`` has ``name``, ``doc_id``, ``start`` and the range's ``bytes``.
+    ``ranges`` has ``name``, ``doc_id``, ``start`` and the range's ``bytes``.  A
+    row without bytes stands for a single start that its name tells apart.
     """
 
-    def repeated(names: np.ndarray, docs: np.ndarray, starts: np.ndarray, texts: list[np.ndarray]) -> pa.RecordBatch:
-        keys = [Roller(text).windows(length) + np.uint64(name) for name, text in zip(names.view(np.uint64), texts)]
+    def repeated(names: np.ndarray, docs: np.ndarray, starts: np.ndarray, texts: list[np.ndarray | None]) -> pa.RecordBatch:
+        keys = [np.full(1, name) if text is None else Roller(text).windows(length) + name
+                for name, text in zip(names.view(np.uint64), texts)]
         sizes = [len(k) for k in keys]
         row = np.repeat(np.arange(len(keys)), sizes)
         place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
@@ -119,18 +124,18 @@ def _equal_prefixes(ranges: DataFrame, length: int) -> DataFrame:
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = docs = starts = np.zeros(0, np.int64)
-        texts: list[np.ndarray] = []
+        texts: list[np.ndarray | None] = []
         size = 0
         for batch in rows:
             names, docs, starts = (np.concatenate([old, batch.column(k).to_numpy()])
                                    for k, old in enumerate((names, docs, starts)))
-            texts += [np.frombuffer(x.as_py(), np.uint8) for x in batch.column(3)]
-            size += batch.column(3).nbytes
+            texts += [None if x is None else np.frombuffer(x, np.uint8) for x in batch.column(3).to_pylist()]
+            size += batch.nbytes
             whole = int(np.searchsorted(names, names[-1])) if len(names) else 0  # the last name may go on
             if size > BLOCK and whole:
                 yield repeated(names[:whole], docs[:whole], starts[:whole], texts[:whole])
                 names, docs, starts, texts = names[whole:], docs[whole:], starts[whole:], texts[whole:]
-                size = sum(map(len, texts))
+                size = sum(8 if text is None else len(text) for text in texts)
         if texts:
             yield repeated(names, docs, starts, texts)
 
@@ -155,9 +160,14 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
             (before.isNotNull() | after.isNotNull()).alias("shared"))
         .where("shared or again or more").drop("shared"))
     whole = marked.where("again or more").select("doc_id", "start", (F.col("stop") + (length - 1)).alias("stop"))
-    rest = (marked.where("not again").join(docs.select("doc_id", "text"), "doc_id")
-            .withColumn("bytes", F.expr(
-                f"substring(cast(text as binary), int(start + 1), int(stop - start + {length - 1}))")))
+    rest = marked.where("not again")
+    crowded = rest.groupBy("name").count().where(F.col("count") > CROWD).select("name", F.lit(True).alias("crowded"))
+    text = "substring(cast(text as binary), int({} + 1), int({}))"
+    rest = (rest.join(crowded, "name", "left").join(docs.select("doc_id", "text"), "doc_id")
+            .withColumn("at", F.explode(F.expr("if(crowded, sequence(start, stop - 1), array(start))")))
+            .select("doc_id", F.col("at").alias("start"),
+                    F.expr(f"if(crowded, xxhash64(name, {text.format('at', length)}), name)").alias("name"),
+                    F.expr(f"if(crowded, null, {text.format('start', f'stop - start + {length - 1}')})").alias("bytes")))
     return whole.union(_equal_prefixes(rest, length))
 
 
