@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinewire.functions.text import clean_text, parse_post_date, parse_post_instant
@@ -68,8 +68,8 @@ def latest_feed_posts(feed: DataFrame, n: int = FEED_SIZE) -> DataFrame:
                          "visibility", "batch_id")
 
 
-def keyword_match(posts: DataFrame, keywords: Sequence[str] = DEFAULT_KEYWORDS) -> DataFrame:
-    """One row per (post, keyword) where title or excerpt holds the keyword.
+def keyword_hits(keywords: Sequence[str]) -> Column:
+    """Array of the keywords that a post's title or excerpt holds, by priority.
 
     Case-insensitive plain substring test; null text counts as empty.  The
     keyword list is a literal array filtered per row, so no join is needed.
@@ -78,13 +78,23 @@ def keyword_match(posts: DataFrame, keywords: Sequence[str] = DEFAULT_KEYWORDS)
     excerpt = F.lower(F.coalesce("excerpt", F.lit("")))
     listed = F.array(*[F.struct(F.lit(k).alias("keyword"), F.lit(i).alias("keyword_priority"))
                        for i, k in enumerate(keywords, start=1)])
-    hits = F.filter(listed, lambda k: (F.instr(title, F.lower(k["keyword"])) > 0)
+    return F.filter(listed, lambda k: (F.instr(title, F.lower(k["keyword"])) > 0)
                     | (F.instr(excerpt, F.lower(k["keyword"])) > 0))
-    return posts.select("*", F.explode(hits).alias("_k")).select(
+
+
+def keyword_match(posts: DataFrame, keywords: Sequence[str] = DEFAULT_KEYWORDS) -> DataFrame:
+    """One row per (post, keyword) where title or excerpt holds the keyword."""
+    return posts.select("*", F.explode(keyword_hits(keywords)).alias("_k")).select(
         "*", F.col("_k")["keyword"].alias("keyword"),
         F.col("_k")["keyword_priority"].alias("keyword_priority")).drop("_k")
 
 
+def with_first_keyword(posts: DataFrame, keywords: Sequence[str] = DEFAULT_KEYWORDS) -> DataFrame:
+    """The posts that match any keyword, each with the first one it matches."""
+    first = F.get(keyword_hits(keywords), F.lit(0))["keyword"]
+    return posts.withColumn("keyword", first).filter(F.col("keyword").isNotNull())
+
+
 def keyword_mentions_by_day(feed: DataFrame,
                             keywords: Sequence[str] = DEFAULT_KEYWORDS) -> DataFrame:
     """Posts mentioning each tracked keyword per day of their last update.
@@ -103,28 +113,26 @@ def pick_posts(posts: DataFrame, keywords: Sequence[str] = DEFAULT_KEYWORDS,
                quota: int = DEFAULT_QUOTA) -> DataFrame:
     """Give each keyword its ``quota`` newest posts not taken by an earlier one.
 
-    ``posts`` carries ``post_rank`` (1 = newest).  Keywords are visited in
-    priority order; each pick is a bounded top-``quota``, and the posts
-    taken so far (at most quota x keywords) are excluded from later picks.
+    ``posts`` carries ``post_rank`` (1 = newest).  Earlier keywords take fewer
+    than quota x keywords posts, so no keyword needs more candidates than
+    that; the ranked limit trims them before the shuffle, and the picks are
+    made in one pass over the few that are left, in priority order.
     Returns the picked posts with keyword, keyword_priority and pick_rank.
     """
-    matches = keyword_match(posts, keywords)
-    taken = None
-    picks = []
-    for keyword in keywords:
-        candidates = matches.filter(F.col("keyword") == keyword)
-        if taken is not None:
-            candidates = candidates.join(F.broadcast(taken), "id", "left_anti")
-        chosen = candidates.orderBy("post_rank").limit(quota)
-        chosen = chosen.withColumn(
-            "pick_rank", F.row_number().over(Window.orderBy("post_rank")).cast("int"))
-        picks.append(chosen)
-        ids = chosen.select("id")
-        taken = ids if taken is None else taken.unionByName(ids)
-    result = picks[0]
-    for p in picks[1:]:
-        result = result.unionByName(p)
-    return result
+    newest = Window.partitionBy("keyword_priority").orderBy("post_rank")
+    candidates = (keyword_match(posts, keywords).withColumn("pick_rank", F.row_number().over(newest))
+                  .filter(F.col("pick_rank") <= quota * len(keywords)))
+    row = F.struct("keyword_priority", "pick_rank",
+                   *[c for c in candidates.columns if c not in ("keyword_priority", "pick_rank")])
+
+    def pick(picked: Column, post: Column) -> Column:
+        same = F.size(F.filter(picked, lambda p: p["keyword_priority"] == post["keyword_priority"]))
+        free = (same < quota) & ~F.exists(picked, lambda p: p["id"] == post["id"])
+        return F.when(free, F.concat(picked, F.array(post.withField("pick_rank", same + 1)))).otherwise(picked)
+
+    listed = candidates.agg(F.sort_array(F.collect_list(row)).alias("_c"))
+    picks = listed.select(F.explode(F.aggregate("_c", F.slice("_c", 1, 0), pick)).alias("_p"))
+    return picks.select(*[F.col("_p")[c].alias(c) for c in candidates.columns])
 
 
 def keyword_quota(posts: DataFrame, keywords: Sequence[str] = DEFAULT_KEYWORDS,
@@ -152,14 +160,12 @@ def best_pages(pages: DataFrame) -> DataFrame:
 def with_pages(chosen: DataFrame, pages: DataFrame) -> DataFrame:
     """``chosen`` plus the html of each post's page ('' without a usable one).
 
-    The chosen posts are few (quota x keywords), so their urls are
-    broadcast to cut the pages table down before ranking crawls.
+    Both joins use the url, as the ranking of crawls does; small sides become
+    broadcasts by their measured size.
     """
-    wanted = F.broadcast(chosen.select("url").filter(F.col("url").isNotNull()).distinct())
-    candidate_pages = pages.join(wanted, "url", "left_semi")
-    best = best_pages(candidate_pages)
-    joined = chosen.join(F.broadcast(best), "url", "left")
-    return joined.withColumn("html", F.coalesce("html", F.lit("")))
+    wanted = chosen.select("url").filter(F.col("url").isNotNull()).distinct()
+    best = best_pages(pages.join(wanted, "url", "left_semi"))
+    return chosen.join(best, "url", "left").withColumn("html", F.coalesce("html", F.lit("")))
 
 
 def attach_pages(chosen: DataFrame, pages: DataFrame) -> DataFrame:
@@ -200,3 +206,43 @@ def source_load_counts(checked: DataFrame) -> DataFrame:
     return checked.groupBy("source").agg(
         F.count(F.lit(1)).alias("articles_processed"),
         F.count_if("accepted").alias("articles_inserted"))
+
+
+VERSIONED_FIELDS = ["title", "excerpt", "url", "visibility"]
+
+
+def post_history(feed: DataFrame) -> DataFrame:
+    """Every version of every feed post, with the time it was valid.
+
+    A post's sightings are ordered by fetch time and batch; one that differs
+    from the sighting before in title, excerpt, url or visibility starts the
+    next version.  Of repeats within a payload the last position counts.  The
+    current version has no ``valid_to``.
+    """
+    value = F.struct(*VERSIONED_FIELDS)
+    seen = (unpack_feed_posts(feed).filter(F.col("id").isNotNull())
+            .groupBy("id", "fetched_at", "batch_id").agg(F.max_by(value, "position").alias("_v")))
+    order = Window.partitionBy("id").orderBy("fetched_at", "batch_id")
+    edits = (seen.withColumn("_before", F.lag("_v").over(order))
+             .filter(~F.col("_v").eqNullSafe(F.col("_before"))))
+    return edits.select(
+        "id", F.row_number().over(order).alias("version"), *[F.col("_v")[c].alias(c) for c in VERSIONED_FIELDS],
+        "batch_id", F.col("fetched_at").alias("valid_from"), F.lead("fetched_at").over(order).alias("valid_to"))
+
+
+def pages_to_crawl(feed: DataFrame, pages: DataFrame,
+                   keywords: Sequence[str] = DEFAULT_KEYWORDS) -> DataFrame:
+    """Urls of posts on tracked keywords whose page must be fetched, and why.
+
+    ``never_fetched``: no crawl of the url; ``failed``: none brought a page;
+    ``stale``: the newest page is older than the post's last update.
+    """
+    posts = with_first_keyword(latest_post_versions(feed), keywords).filter(F.col("url") != "")
+    wanted = posts.groupBy("url").agg(F.max(parse_post_instant("updated_at")).alias("_updated"))
+    good = (F.col("status") == 200) & F.col("html").isNotNull()
+    tried = pages.groupBy("url").agg(F.count(F.lit(1)).alias("_attempts"),
+                                     F.max(F.when(good, F.col("fetched_at"))).alias("last_success_at"))
+    reason = (F.when(F.col("_attempts").isNull(), "never_fetched").when(F.col("last_success_at").isNull(), "failed")
+              .when(F.col("last_success_at") < F.col("_updated"), "stale"))
+    return (wanted.join(tried, "url", "left").withColumn("reason", reason).filter(F.col("reason").isNotNull())
+            .select("url", "reason", F.coalesce("_attempts", F.lit(0)).alias("attempts"), "last_success_at"))

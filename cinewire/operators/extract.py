@@ -17,8 +17,8 @@ Extraction rule:
 
 An element's text is the concatenation of its stripped text nodes, without
 separators; scripts, styles and comments do not count, entities are
-decoded.  Unclosed tags stay open, so an unclosed ``p`` contains what
-follows it, as a lenient tree builder produces.  Any parse error gives ''.
+decoded.  Unclosed tags stay open, but the next paragraph or block
+ends an open ``p``, as HTML defines, so each text appears once.
 """
 
 from __future__ import annotations
@@ -36,9 +36,14 @@ DEFAULT_SELECTORS = (".post-content", "article .content", ".article-content", "m
 MIN_PART_CHARS = 20
 MIN_BODY_CHARS = 200
 FALLBACK = "fallback"
+ERROR = "error"
 TEXT_TAGS = frozenset({"p", "h1", "h2", "h3", "h4", "h5", "h6"})
 VOID_TAGS = frozenset({"area", "base", "br", "col", "embed", "hr", "img", "input", "link",
                        "meta", "param", "source", "track", "wbr"})
+# Elements that can't stand inside a paragraph: their start ends an open one.
+CLOSES_PARAGRAPH = frozenset({"address", "article", "aside", "blockquote", "details", "div", "dl", "fieldset",
+                              "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr",
+                              "main", "nav", "ol", "p", "pre", "section", "table", "ul"})
 SKIPPED_TEXT_TAGS = frozenset({"script", "style", "template"})
 
 
@@ -82,6 +87,8 @@ class _TreeBuilder(HTMLParser):
         self.stack = [self.root]
 
     def handle_starttag(self, tag, attrs):
+        if tag in CLOSES_PARAGRAPH:
+            self._close_paragraph()
         classes = frozenset()
         for name, value in attrs:
             if name == "class" and value:
@@ -91,6 +98,15 @@ class _TreeBuilder(HTMLParser):
         if tag not in VOID_TAGS:
             self.stack.append(node)
 
+    def _close_paragraph(self):
+        """End the open ``p`` of the innermost container, if there is one."""
+        for i in range(len(self.stack) - 1, 0, -1):
+            if self.stack[i].tag == "p":
+                del self.stack[i:]
+                return
+            if self.stack[i].tag in CLOSES_PARAGRAPH:
+                return
+
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
         if tag not in VOID_TAGS:
@@ -150,7 +166,8 @@ def _joined_parts(nodes) -> str:
 
 
 def extract_body(html: str | None, selectors: Sequence[str] = DEFAULT_SELECTORS) -> tuple[str, str]:
-    """(rule used, body text) for one page; ('', '') on empty input or error."""
+    """(rule used, body text) for one page; ('', '') on empty input and
+    ('error', '') if the page can't be parsed."""
     if not html:
         return "", ""
     try:
@@ -163,8 +180,8 @@ def extract_body(html: str | None, selectors: Sequence[str] = DEFAULT_SELECTORS)
             if len(body) > MIN_BODY_CHARS:
                 return selector, body
         return FALLBACK, _joined_parts(n for n in root.iter() if n.tag == "p")
-    except Exception:
-        return "", ""
+    except (AssertionError, ValueError, RecursionError):
+        return ERROR, ""
 
 
 EXTRACTED = T.StructType([T.StructField("rule", T.StringType()),

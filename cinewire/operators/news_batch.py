@@ -1,9 +1,9 @@
-"""One news batch: feed picks and second-source rows to a scored article batch.
+"""One news batch: feed posts and second-source rows to a scored article batch.
 
-The batch order decides which row of a repeated url supplies descriptive
-columns (the first) and which supplies the score (the last): feed picks
-come first, by keyword priority then pick rank, followed by second-source
-rows by line number.
+Every post of the feed that mentions a tracked keyword takes part.  The batch
+order decides which row of a repeated url supplies descriptive columns (the
+first) and which supplies the score (the last): feed posts come first, newest
+first, followed by second-source rows by line number.
 """
 
 from __future__ import annotations
@@ -13,49 +13,46 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinewire.functions.text import clean_text, parse_post_date
+from cinewire.functions.text import clean_text, parse_post_date, parse_post_instant
 from cinewire.operators import articles as art
 from cinewire.operators import extract as ext
 from cinewire.operators import sentiment as sen
-from cinewire.session import ensure_checkpoint_dir
+from cinewire.operators.positions import with_global_position
 
 FEED_SOURCE = "feed"
 ARTICLE_FIELDS = ["source", "keyword", "title", "url", "published_date", "excerpt", "full_text"]
+TEXT_FIELDS = ["title", "excerpt", "full_text"]
 
 
-def feed_articles(feed: DataFrame, pages: DataFrame,
-                  keywords: Sequence[str] = art.DEFAULT_KEYWORDS,
-                  quota: int = art.DEFAULT_QUOTA, feed_size: int = art.FEED_SIZE,
+def feed_articles(feed: DataFrame, pages: DataFrame, keywords: Sequence[str] = art.DEFAULT_KEYWORDS,
                   source: str = FEED_SOURCE) -> DataFrame:
-    """Articles for the feed's keyword picks, bodies extracted from pages.
+    """Articles for all posts that match a keyword, in their latest version.
 
-    Only the picked posts (at most quota x keywords) reach the extractor,
-    so the Python step sees a bounded number of pages per batch.  The
-    ranked feed (at most ``feed_size`` rows) is checkpointed once, because
-    every keyword's pick reads it.
+    A post belongs to the first keyword it matches.  Text is as landed; bodies
+    are extracted from the crawled pages.
     """
-    ensure_checkpoint_dir(feed.sparkSession)
-    posts = art.latest_feed_posts(feed, feed_size).checkpoint()
-    picked = art.with_pages(art.pick_posts(posts, keywords, quota), pages)
-    priority = F.col("keyword_priority")
-    body = ext.body_text(F.coalesce("html", F.lit("")))["text"]
-    return picked.select(
-        F.lit(source).alias("source"), "keyword", clean_text("title").alias("title"), "url",
-        parse_post_date("updated_at").alias("published_date"),
-        clean_text("excerpt").alias("excerpt"), clean_text(body).alias("full_text"),
-        ((priority - F.lit(1)) * F.lit(quota) + F.col("pick_rank")).cast("long").alias("batch_order"))
+    posts = art.with_first_keyword(art.latest_post_versions(feed), keywords)
+    age = F.coalesce(-F.unix_micros(parse_post_instant("updated_at")), F.lit((1 << 63) - 1))
+    ordered = with_global_position(posts.withColumn("_age", age), ["_age", "id"], "batch_order")
+    body = ext.body_text("html")["text"]
+    return art.with_pages(ordered, pages).select(
+        F.lit(source).alias("source"), "keyword", "title", "url",
+        parse_post_date("updated_at").alias("published_date"), "excerpt", body.alias("full_text"), "batch_order")
 
 
 def wire_articles(wire: DataFrame, offset: int) -> DataFrame:
-    """Second-source rows in article form, ordered after ``offset``."""
-    shaped = art.project_wire_articles(wire)
-    return shaped.select(*ARTICLE_FIELDS,
-                         (F.lit(offset) + F.col("line_no")).cast("long").alias("batch_order"))
+    """Second-source rows in article form, text as landed, ordered after ``offset``."""
+    return wire.withColumn("published_date", parse_post_date("published_date")).select(
+        *ARTICLE_FIELDS, (F.lit(offset) + F.col("line_no")).cast("long").alias("batch_order"))
 
 
 def scored_batch(parts: Sequence[DataFrame]) -> DataFrame:
-    """Union the parts in order, score each article, mark rule breaks."""
+    """Union the parts, mark rule breaks, then clean and score every article.
+
+    Rules are checked first: cleaning turns a missing title into an empty one.
+    """
     batch = parts[0]
     for p in parts[1:]:
         batch = batch.unionByName(p)
-    return art.reject_invalid_rows(sen.with_scores(batch))
+    checked = art.reject_invalid_rows(batch)
+    return sen.with_scores(checked.withColumns({c: clean_text(c) for c in TEXT_FIELDS}))

@@ -238,11 +238,12 @@ def validate_ratings(ratings: DataFrame, users: DataFrame, movies: DataFrame) ->
     """Every ratings row with the first failing check as ``reason`` (or null).
 
     Checks in order: null_rating, rating_out_of_range, unknown_user,
-    unknown_movie.  Membership tests are left outer joins against the
-    distinct keys of each dimension.
+    unknown_movie.  Ids are unique in ``users`` and ``movies``, so both joins
+    read their rows straight from the shuffle, which lets Spark split the
+    partition of a movie that everyone rates.
     """
-    known_users = users.select("user_id").distinct().withColumn("_user_known", F.lit(True))
-    known_movies = movies.select("movie_id").distinct().withColumn("_movie_known", F.lit(True))
+    known_users = users.select("user_id").withColumn("_user_known", F.lit(True))
+    known_movies = movies.select("movie_id").withColumn("_movie_known", F.lit(True))
     checked = ratings.join(known_users, "user_id", "left").join(known_movies, "movie_id", "left")
     reason = (F.when(F.col("rating").isNull(), "null_rating")
               .when(~F.col("rating").between(1, 5), "rating_out_of_range")

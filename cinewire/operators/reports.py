@@ -146,9 +146,10 @@ def analysis_summary(mean_age: DataFrame, top_movies: DataFrame, top_genres: Dat
                        rating_range.alias("rating_range")),
         top_genres.agg(F.count_distinct("occupation").alias("unique_occupations"),
                        F.count_distinct("age_group").alias("unique_age_groups")),
-        similar.agg(F.min_by("similarity_score", "similarity_rank").alias("highest_similarity")))
+        similar.agg(F.min_by("similarity_score", "similarity_rank").alias("highest_similarity"),
+                    F.when(F.count(F.lit(1)) > 0, F.lit(target_movie)).alias("target_movie")))
     return row.select(
         "total_occupations", "oldest_occupation", "youngest_occupation",
         "total_qualified_movies", "highest_rated_movie", "rating_range",
         "unique_occupations", "unique_age_groups",
-        F.lit(target_movie).alias("target_movie"), "highest_similarity")
+        "target_movie", "highest_similarity")

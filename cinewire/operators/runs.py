@@ -1,4 +1,4 @@
-"""Scheduler run history: newest run per pipeline and the same-day gate."""
+"""Scheduler run history: newest runs, the same-day gate and missed days."""
 
 from __future__ import annotations
 
@@ -35,3 +35,21 @@ def same_day_success(runs: DataFrame, gated_dag: str = "ratings_dag",
     runs_that_day = F.coalesce("news_success_runs", F.lit(0)).cast("long")
     return joined.select("run_date", (runs_that_day > 0).alias("allowed"),
                          runs_that_day.alias("news_success_runs"))
+
+
+def missed_runs(runs: DataFrame, success_state: str = "success") -> DataFrame:
+    """Weekdays without a successful run, for each pipeline.
+
+    Looks at every Monday to Friday (UTC) between a pipeline's first and last
+    run.  ``attempts`` counts that day's runs and ``last_state`` is the state
+    of the latest, null if there were none.
+    """
+    dated = runs.withColumn("run_date", utc_date("logical_ts"))
+    span = dated.groupBy("dag_id").agg(F.min("run_date").alias("_from"), F.max("run_date").alias("_to"))
+    due = (span.select("dag_id", F.explode(F.sequence("_from", "_to")).alias("run_date"))
+           .filter(F.weekday("run_date") < 5))
+    tried = dated.groupBy("dag_id", "run_date").agg(
+        F.count(F.lit(1)).alias("_attempts"), F.count_if(F.col("state") == success_state).alias("_good"),
+        F.max_by("state", F.struct("logical_ts", "start_ts", "run_id")).alias("last_state"))
+    return (due.join(tried, ["dag_id", "run_date"], "left").filter(F.coalesce("_good", F.lit(0)) == 0)
+            .select("dag_id", "run_date", F.coalesce("_attempts", F.lit(0)).alias("attempts"), "last_state"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinewire.functions import sentiment as fs
@@ -82,3 +82,23 @@ def sentiment_distribution(scored: DataFrame) -> DataFrame:
     """Zero-filled label counts per source_keyword."""
     return scored.groupBy(source_keyword().alias("source_keyword")).agg(
         *[F.count_if(F.col("sentiment_label") == lab).alias(lab) for lab in LABELS])
+
+
+def keyword_sentiment_trend(articles: DataFrame) -> DataFrame:
+    """Daily and weekly mean sentiment of each keyword.
+
+    One row per keyword and publication date.  ``week_mean`` covers the seven
+    days that end on the date, ``prior_week_mean`` the seven before; every
+    scored article weighs the same.  Articles without a date are left out.
+    """
+    days = articles.filter(F.col("published_date").isNotNull()).groupBy("keyword", "published_date").agg(
+        F.count(F.lit(1)).alias("article_count"), F.avg("sentiment_score").alias("mean_score"),
+        F.sum("sentiment_score").alias("_sum"), F.count("sentiment_score").alias("_n"))
+    by_day = Window.partitionBy("keyword").orderBy(F.unix_date("published_date"))
+
+    def mean(first: int, last: int):
+        frame = by_day.rangeBetween(first, last)
+        return F.try_divide(F.sum("_sum").over(frame), F.sum("_n").over(frame))
+
+    return days.select("keyword", "published_date", "article_count", "mean_score",
+                       mean(-6, 0).alias("week_mean"), mean(-13, -7).alias("prior_week_mean"))

@@ -283,8 +283,7 @@ def upsert_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the scored wire batch into the article table by url.
 
     Writes the merged table to a new folder and returns it; the number of
-    inserted plus updated urls is in the ``change`` column counts and is
-    logged by :func:`merge_wire_batch`.
+    inserted plus updated urls goes to the change log.
     """
     merged, _ = merge_wire_batch(spark, data_dir)
     return merged
@@ -300,6 +299,7 @@ def merge_wire_batch(spark: SparkSession, data_dir: str, as_of: datetime = RUN_A
     merged.write.parquet(path)
     written = spark.read.parquet(path)
     changed = written.filter(F.col("change").isNotNull()).count()
+    log_change(spark, "upsert", changed, as_of)
     return written.select(*ARTICLE_COLUMNS), changed
 
 
@@ -350,9 +350,16 @@ WHERE f.url NOT IN (SELECT url FROM article_store)
 """
 
 
+def log_change(spark: SparkSession, operation: str, urls: int, as_of: datetime) -> DataFrame:
+    """Append what an operation changed in the article table to ``article_changes``."""
+    row = spark.range(1).select(F.lit(operation).alias("operation"), F.lit(urls).cast("long").alias("urls"),
+                                wh.instant(as_of).alias("as_of"))
+    return append_run_rows(spark, row, "article_changes")
+
+
 def expire_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the article table without rows created over 30 days before
-    the run time; returns the kept rows as written."""
+    the run time; returns the kept rows as written and logs how many went."""
     kept, _ = expire_stored_articles(spark, data_dir)
     return kept
 
@@ -365,6 +372,7 @@ def expire_stored_articles(spark: SparkSession, data_dir: str, as_of: datetime =
     wh.expire_articles(store, as_of, days_old).write.parquet(path)
     kept = spark.read.parquet(path).select(*ARTICLE_COLUMNS)
     deleted = store.count() - kept.count()
+    log_change(spark, "expire", deleted, as_of)
     return kept, deleted
 
 

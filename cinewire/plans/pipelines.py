@@ -33,20 +33,21 @@ from cinewire.plans.news_jobs import NEWS_DAG, append_run_rows
 from cinewire.session import new_run_id, run_path
 from cinewire.sources.tables import Tables
 
-RUN_AS_OF = datetime(2025, 1, 1, tzinfo=timezone.utc)
-
 
 class GateBlocked(RuntimeError):
     """The upstream pipeline has no successful run on the logical date."""
 
 
-def run_news_batch(spark: SparkSession, data_dir: str, as_of: datetime = RUN_AS_OF,
+def run_news_batch(spark: SparkSession, data_dir: str, as_of: datetime | None = None,
                    run_id: str | None = None) -> dict[str, object]:
-    """Run the whole news job; returns paths, the changed-url count and stats."""
+    """Run the whole news job as of now or a given time; returns paths, the
+    changed-url count and stats."""
     t = Tables(spark, data_dir)
+    as_of = as_of or datetime.now(timezone.utc)
     run_id = run_id or f"manual__{new_run_id()}"
     feed = nb.feed_articles(t.feed_batches, t.article_pages)
-    wire = nb.wire_articles(t.wire_articles, offset=art.DEFAULT_QUOTA * len(art.DEFAULT_KEYWORDS))
+    landed = t.feed_batches.agg(F.sum(F.greatest(F.size("posts"), F.lit(0)))).first()[0]
+    wire = nb.wire_articles(t.wire_articles, offset=landed or 0)
     batch_path = run_path(spark, "news_batch")
     nb.scored_batch([feed, wire]).write.parquet(batch_path)
     batch = spark.read.parquet(batch_path)
@@ -84,7 +85,8 @@ def latest_gate(runs_table: DataFrame) -> DataFrame:
     return runs.same_day_success(runs_table).orderBy(F.col("run_date").desc()).limit(1)
 
 
-def ratings_analysis_run(spark: SparkSession, data_dir: str, enforce_gate: bool = True) -> DataFrame:
+def ratings_analysis_run(spark: SparkSession, data_dir: str, enforce_gate: bool = True,
+                         as_of: datetime | None = None) -> DataFrame:
     """Gate, profile, four analyses stored as typed tables, counts, run row.
 
     Returns one row: run date, gate result, the data-set profile and the
@@ -103,5 +105,6 @@ def ratings_analysis_run(spark: SparkSession, data_dir: str, enforce_gate: bool
     counts = st.stored_counts(spark, paths)
     status = "success" if row["allowed"] else "blocked"
     run_row = wh.ratings_run_row(counts, row["run_date"].isoformat(), status)
-    append_run_rows(spark, run_row.withColumn("created_at", wh.instant(RUN_AS_OF)), "ratings_runs")
+    created = wh.instant(as_of or datetime.now(timezone.utc))
+    append_run_rows(spark, run_row.withColumn("created_at", created), "ratings_runs")
     return ops.one_row(gate, profile, counts)

@@ -240,7 +240,8 @@ SELECT (SELECT count(*) FROM ma) AS total_occupations,
         FROM tm) AS rating_range,
        (SELECT count(DISTINCT occupation) FROM tg) AS unique_occupations,
        (SELECT count(DISTINCT age_group) FROM tg) AS unique_age_groups,
-       (SELECT title FROM movies WHERE movie_id = {rj.SIMILARITY_TARGET_ID}) AS target_movie,
+       (SELECT title FROM movies WHERE movie_id = {rj.SIMILARITY_TARGET_ID}
+        AND EXISTS (SELECT 1 FROM sm)) AS target_movie,
        (SELECT arg_min(similarity_score, similarity_rank) FROM sm) AS highest_similarity
 """
 

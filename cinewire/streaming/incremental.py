@@ -1,24 +1,25 @@
 """Keep the article table current from a stream of landed feed payloads.
 
 Each micro-batch is one or more landed payload files (rows shaped like the
-feed table).  For every micro-batch the job runs what one scheduled news
-run does: the latest version of each post in the batch, the keyword picks,
-their pages and bodies, scoring, rule checks, and a keyed merge by url into
-the previous version of the article table.
-
-Versions are written as ``<output>/articles/version=<batch id>/attempt=<id>``;
-a small append-only version log records which folder is current.  A replayed
-micro-batch (after a failure, ``foreachBatch`` may run a batch id again)
-reads the version before its own id and writes a fresh attempt folder, so
-replay gives the same table and nothing is ever deleted.  The merge time of a batch comes from the data (its
-latest payload fetch time), not from the clock.  No watermark or state
-store is needed: the article table is the state.
+feed table).  For every micro-batch the job does what one news run does: the
+latest version of each post in the batch, its keyword, page and body, scoring,
+rule checks and a keyed merge by url.
+
+Only the articles that a batch inserts or updates are written, to
+``<output>/changes``; an append-only log names the folder of each batch.
+Readers take the newest row per url.  :func:`compact_articles` folds all
+changes into a full table now and then, which later reads start from.  A
+replayed micro-batch (``foreachBatch`` may run a batch id again) reads what was
+there before its own id and writes a fresh folder, which then counts instead,
+so replay gives the same table and nothing is ever deleted.  The merge time of
+a batch comes from the data (its latest payload fetch time), not from the
+clock.  Rows that break a rule go to ``<output>/quarantine`` with the reason.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,67 +29,100 @@ from cinewire.session import new_run_id
 from cinewire.sources.tables import SCHEMAS
 
 VERSION_LOG = "versions"
+LOG_SCHEMA = "batch_id long, kind string, path string, max_id long, written_at timestamp"
+CHANGES, FULL = "changes", "full"
 
 
-def _version_log(output_dir: str) -> str:
-    return f"{output_dir}/{VERSION_LOG}"
-
-
-def _version_path(output_dir: str, batch_id: int) -> str:
-    return f"{output_dir}/articles/version={batch_id:010d}/attempt={new_run_id()}"
-
-
-def previous_version(spark: SparkSession, output_dir: str, batch_id: int,
-                     initial_path: str) -> str:
-    """The folder of the newest version written before ``batch_id``."""
+def _versions(spark: SparkSession, output_dir: str, before: int | None) -> DataFrame:
+    """The log's current entry of each batch and kind; empty before the first batch."""
     try:
-        log = spark.read.parquet(_version_log(output_dir))
-    except AnalysisException:
-        return initial_path
-    row = (log.filter(F.col("batch_id") < batch_id)
-           .agg(F.max_by("path", F.struct("batch_id", "written_at")).alias("path")).first())
-    return row["path"] if row and row["path"] else initial_path
-
-
-def current_articles(spark: SparkSession, output_dir: str, initial_path: str) -> DataFrame:
-    """The article table as of the last completed micro-batch."""
-    path = previous_version(spark, output_dir, 1 << 62, initial_path)
-    table = spark.read.parquet(path)
-    return table.select(*[c for c in table.columns if c != "change"])
+        log = spark.read.schema(LOG_SCHEMA).parquet(f"{output_dir}/{VERSION_LOG}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        log = spark.createDataFrame([], LOG_SCHEMA)
+    if before is not None:
+        log = log.filter(F.col("batch_id") < before)
+    newest = Window.partitionBy("batch_id", "kind").orderBy(F.desc("written_at"))
+    return log.withColumn("_n", F.row_number().over(newest)).filter("_n = 1").drop("_n")
+
+
+def _log(spark: SparkSession, output_dir: str, batch_id: int, kind: str, path: str, max_id: int) -> None:
+    spark.range(1).select(
+        F.lit(batch_id).cast("long").alias("batch_id"), F.lit(kind).alias("kind"), F.lit(path).alias("path"),
+        F.lit(max_id).cast("long").alias("max_id"), F.current_timestamp().alias("written_at")
+    ).write.mode("append").parquet(f"{output_dir}/{VERSION_LOG}")
+
+
+def current_articles(spark: SparkSession, output_dir: str, initial_path: str,
+                     before: int | None = None) -> DataFrame:
+    """The article table after all micro-batches, or after those below ``before``.
+
+    Starts from the last full table and takes the newest change of each url.
+    The log holds one small row per batch since the stream began.
+    """
+    entries = sorted(_versions(spark, output_dir, before).collect(), key=lambda e: e["batch_id"])
+    full = [e for e in entries if e["kind"] == FULL]
+    table = spark.read.parquet(full[-1]["path"] if full else initial_path)
+    since = full[-1]["batch_id"] if full else -1
+    paths = [e["path"] for e in entries if e["kind"] == CHANGES and e["batch_id"] > since]
+    if not paths:
+        return table
+    columns = [F.col(c) for c in table.columns]
+    newest = (spark.read.parquet(*paths).groupBy("url")
+              .agg(F.max_by(F.struct(*columns), "batch_id").alias("_a")).select("_a.*"))
+    return table.join(newest.select("url"), "url", "left_anti").select(*table.columns).unionByName(newest)
 
 
 def merge_feed_batch(spark: SparkSession, payloads: DataFrame, batch_id: int, pages: DataFrame,
                      output_dir: str, initial_path: str) -> None:
-    """Fold one micro-batch of payloads into the article table.
+    """Write what one micro-batch of payloads inserts or updates.
 
-    The batch is read twice (its merge time, then its posts), so it is kept
-    for the duration of the merge; a lost copy is re-read from the landed
-    files.
+    The batch is read more than once, so it is kept for the duration of the
+    merge; a lost copy is re-read from the landed files.
     """
     payloads = payloads.persist()
     try:
-        _merge_payloads(spark, payloads, batch_id, pages, output_dir, initial_path)
+        as_of = payloads.agg(F.max("fetched_at")).first()[0]
+        if as_of is not None:
+            _merge_payloads(spark, payloads, batch_id, pages, output_dir, initial_path, as_of)
     finally:
         payloads.unpersist()
 
 
 def _merge_payloads(spark: SparkSession, payloads: DataFrame, batch_id: int, pages: DataFrame,
-                    output_dir: str, initial_path: str) -> None:
-    as_of = payloads.agg(F.max("fetched_at")).first()[0]
-    if as_of is None:
-        return
-    previous = spark.read.parquet(previous_version(spark, output_dir, batch_id, initial_path))
-    store = previous.select(*[c for c in previous.columns if c != "change"])
-    articles = nb.scored_batch([nb.feed_articles(payloads, pages)])
-    accepted = articles.filter(F.col("accepted"))
-    max_id = store.agg(F.max("id")).first()[0] or 0
-    merged = wh.merge_articles(store, accepted, as_of, max_id, order_col="batch_order")
-    path = _version_path(output_dir, batch_id)
-    merged.write.parquet(path)
-    log_row = spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"),
-                                    F.lit(path).alias("path"),
-                                    F.current_timestamp().alias("written_at"))
-    log_row.write.mode("append").parquet(_version_log(output_dir))
+                    output_dir: str, initial_path: str, as_of) -> None:
+    folder = f"batch={batch_id:010d}/attempt={new_run_id()}"
+    scored_path = f"{output_dir}/scored/{folder}"
+    nb.scored_batch([nb.feed_articles(payloads, pages)]).write.parquet(scored_path)
+    scored = spark.read.parquet(scored_path)
+    scored.filter(~F.col("accepted")).write.parquet(f"{output_dir}/quarantine/{folder}")
+    accepted = scored.filter(F.col("accepted"))
+
+    store = current_articles(spark, output_dir, initial_path, before=batch_id)
+    last = _versions(spark, output_dir, batch_id).agg(F.max("max_id")).first()[0]
+    max_id = last if last is not None else store.agg(F.max("id")).first()[0] or 0
+    touched = store.join(accepted.select("url").distinct(), "url", "left_semi")
+    path = f"{output_dir}/{CHANGES}/{folder}"
+    (wh.merge_articles(touched, accepted, as_of, max_id, order_col="batch_order")
+     .withColumn("batch_id", F.lit(batch_id).cast("long")).write.parquet(path))
+    top = accepted.agg(F.max("batch_order")).first()[0] or 0
+    _log(spark, output_dir, batch_id, CHANGES, path, max_id + top)
+
+
+def compact_articles(spark: SparkSession, output_dir: str, initial_path: str) -> str | None:
+    """Write the current table in full; later reads start from it.
+
+    Returns its folder, or None if no batch has been merged yet.  Run it while
+    the stream is stopped or between batches.
+    """
+    last = _versions(spark, output_dir, None).agg(F.max("batch_id"), F.max("max_id")).first()
+    if last[0] is None:
+        return None
+    path = f"{output_dir}/articles/{new_run_id()}"
+    current_articles(spark, output_dir, initial_path).write.parquet(path)
+    _log(spark, output_dir, last[0], FULL, path, last[1])
+    return path
 
 
 def start_article_stream(spark: SparkSession, landing_dir: str, pages: DataFrame,

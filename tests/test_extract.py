@@ -52,11 +52,10 @@ def test_scripts_comments_entities():
     assert extract_body(html) == (FALLBACK, "Fish & chips are tasty today")
 
 
-def test_unclosed_paragraph_nests_following_text():
-    html = f"<p><b>{P21}<p>{P21}</p>"
-    rule, text = extract_body(html)
-    # The outer paragraph contains the inner one, so its text repeats.
-    assert text == f"{P21}{P21} {P21}"
+def test_a_new_paragraph_ends_an_unclosed_one():
+    assert extract_body(f"<p><b>{P21}<p>{P21}</p>") == ("fallback", f"{P21} {P21}")
+    lines = [f"paragraph number {k:05d} of many" for k in range(10_000)]
+    assert extract_body("<p>" + "<p>".join(lines))[1] == " ".join(lines)
 
 
 def test_empty_and_null_pages():

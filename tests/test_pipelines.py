@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from cinewire.operators import articles as art
 from cinewire.plans import pipelines
 from cinewire.sources.tables import Tables
 
@@ -19,7 +20,12 @@ def test_news_batch_merges_every_url_once(spark, sf001):
     batch = spark.read.parquet(out["batch_path"])
     accepted_urls = batch.filter("accepted").select("url").distinct().count()
     assert out["changed"] == accepted_urls
-    assert batch.filter("source = 'feed'").count() <= 10
+    t = Tables(spark, sf001)
+    matching = art.keyword_match(art.latest_post_versions(t.feed_batches)).dropDuplicates(["id"])
+    assert batch.filter("source = 'feed'").count() == matching.count() > 10
+    assert matching.filter("url is not null and title is not null").join(merged, "url", "left_anti").count() == 0
+    valid = art.reject_invalid_rows(t.wire_articles).filter("accepted").count()
+    assert batch.filter("accepted and source <> 'feed'").count() == valid
     log = out["log"].collect()
     assert {r.run_id for r in log} == {"manual__test"}
     assert sum(r.articles_processed for r in log) == batch.count()

@@ -4,19 +4,21 @@ micro-batch equals the batch merge."""
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from cinewire.functions.text import clean_text
+from cinewire.operators import articles as art
 from cinewire.operators import news_batch as nb
 from cinewire.operators import ratings as ops
 from cinewire.operators import similarity as sim
 from cinewire.operators import splits
 from cinewire.operators import warehouse as wh
 from cinewire.sources.tables import Tables, table_path
-from cinewire.streaming.incremental import current_articles, start_article_stream
+from cinewire.streaming.incremental import compact_articles, current_articles, start_article_stream
 from tests.conftest import data_dir
 
 
@@ -90,3 +92,35 @@ def test_stream_of_one_batch_equals_the_batch_merge(spark, sf001):
     merged = wh.merge_articles(store, accepted, as_of, max_id, order_col="batch_order").drop("change")
     assert merged.count() > store.count()
     assert _rows(streamed.select(*merged.columns)) == _rows(merged)
+
+
+def test_article_table_does_not_depend_on_the_trigger_size(spark, sf0001):
+    t = Tables(spark, sf0001)
+    root = tempfile.mkdtemp(prefix="cinewire-stream-size-")
+    t.feed_batches.repartition(4).write.parquet(f"{root}/landing")
+    initial = table_path(sf0001, "article_store")
+    matching = (art.keyword_match(art.latest_post_versions(t.feed_batches))
+                .filter("url is not null and title is not null").select("url").distinct())
+    urls = {}
+    for size in (1, 10):
+        out = f"{root}/out{size}"
+        start_article_stream(spark, f"{root}/landing", t.article_pages, initial, out,
+                             f"{root}/checkpoint{size}", files_per_batch=size).awaitTermination()
+        table = current_articles(spark, out, initial)
+        urls[size] = {r.url for r in table.select("url").collect()}
+        assert table.count() == len(urls[size]) == table.select("id").distinct().count()
+        assert matching.join(table, "url", "left_anti").count() == 0
+    before = _rows(current_articles(spark, out, initial))
+    assert compact_articles(spark, out, initial)
+    assert _rows(current_articles(spark, out, initial)) == before
+    written = spark.read.parquet(f"{root}/out1/changes").count()
+    assert 0 < written < t.article_store.count() + matching.count()
+
+
+def test_a_damaged_version_log_is_an_error(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="cinewire-stream-log-")
+    os.makedirs(f"{root}/versions")
+    with open(f"{root}/versions/part-0.parquet", "w") as f:
+        f.write("not a table")
+    with pytest.raises(Exception):
+        current_articles(spark, root, table_path(sf0001, "article_store")).count()
