@@ -161,7 +161,8 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
         .where("shared or again or more").drop("shared"))
     whole = marked.where("again or more").select("doc_id", "start", (F.col("stop") + (length - 1)).alias("stop"))
     rest = marked.where("not again")
-    crowded = rest.groupBy("name").count().where(F.col("count") > CROWD).select("name", F.lit(True).alias("crowded"))
+    crowded = saved(rest.groupBy("name").count().where(F.col("count") > CROWD)
+                    .select("name", F.lit(True).alias("crowded")))
     text = "substring(cast(text as binary), int({} + 1), int({}))"
     rest = (rest.join(crowded, "name", "left").join(docs.select("doc_id", "text"), "doc_id")
             .withColumn("at", F.explode(F.expr("if(crowded, sequence(start, stop - 1), array(start))")))

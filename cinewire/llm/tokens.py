@@ -22,6 +22,8 @@ SPACE, LINE_BREAK = "▁", "\n"
 NORMAL, USER_DEFINED, UNUSED = 1, 4, 5
 # Different words whose counts a task remembers.
 KNOWN_WORDS = 1 << 19
+# Words merged at once, which bounds the memory for their symbols.
+MERGED_WORDS = 1 << 14
 NO_RANK = np.int64(1 << 62)
 
 
@@ -111,7 +113,9 @@ class PieceCounter:
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         new = [w for w in names if w not in self.known]
-        self.known.update(zip(new, self.merge([w if w.startswith(LINE_BREAK) else " " + w for w in new]).tolist()))
+        for k in range(0, len(new), MERGED_WORDS):
+            part = new[k:k + MERGED_WORDS]
+            self.known.update(zip(part, self.merge([w if w.startswith(LINE_BREAK) else " " + w for w in part]).tolist()))
         tokens = np.fromiter(map(self.known.__getitem__, names), np.int64, len(names))[each.indices.to_numpy()]
         ends = np.cumsum(pc.list_value_length(words).to_numpy())
         total = np.r_[0, np.cumsum(tokens)]
