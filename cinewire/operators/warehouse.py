@@ -104,14 +104,14 @@ def instant(as_of: datetime) -> Column:
 def to_declared(df: DataFrame, table: TypedTable) -> DataFrame:
     """Cast present columns to the declared types; absent ones become null.
 
-    ``try_cast`` turns a value that does not fit (a decimal overflow) into
-    null, which :func:`rule_violations` then reports.
+    A value that does not fit its type is an error, never a null; use
+    :func:`check_declared` to set such rows apart instead.
     """
     present = set(df.columns)
     cols = []
     for f in table.fields:
         if f.name in present:
-            cols.append(F.col(f.name).try_cast(f.dtype).alias(f.name))
+            cols.append(F.col(f.name).cast(f.dtype).alias(f.name))
         else:
             cols.append(F.lit(None).cast(f.dtype).alias(f.name))
     return df.select(*cols)
@@ -131,6 +131,25 @@ def rule_violations(df: DataFrame, table: TypedTable) -> Column:
     return reason if reason is not None else F.lit(None).cast("string")
 
 
+def check_declared(df: DataFrame, table: TypedTable) -> DataFrame:
+    """``df`` in the declared types, with the first rule a row breaks as ``reason``.
+
+    Rules: required values are there, texts are no longer than declared, and
+    every value fits its type.  Rows that keep all rules have a null reason.
+    """
+    df = df.select("*", *[F.lit(None).cast(f.dtype).alias(f.name) for f in table.fields if f.name not in df.columns])
+    checks = []
+    for f in table.fields:
+        if f.required:
+            checks.append(F.when(F.col(f.name).isNull(), f"null_{f.name}"))
+        if f.max_length is not None:
+            checks.append(F.when(F.length(f.name) > f.max_length, f"{f.name}_too_long"))
+        fits = F.col(f.name).isNull() | F.col(f.name).try_cast(f.dtype).isNotNull()
+        checks.append(F.when(~fits, f"{f.name}_out_of_range"))
+    return df.select(*[F.col(f.name).try_cast(f.dtype).alias(f.name) for f in table.fields],
+                     F.coalesce(*checks).alias("reason"))
+
+
 def empty_table(spark, table: TypedTable) -> DataFrame:
     return spark.createDataFrame([], table.schema)
 

@@ -13,13 +13,14 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinewire.operators import news_batch as nb
 from cinewire.operators import ratings as ops
 from cinewire.operators import reports as rep
 from cinewire.operators import similarity as sim
 from cinewire.operators import warehouse as wh
 from cinewire.plans import ratings_jobs as rj
 from cinewire.plans.news_jobs import append_run_rows
-from cinewire.session import run_path
+from cinewire.session import run_path, table_root
 from cinewire.sources.tables import Tables
 
 RUN_AS_OF = datetime(2025, 1, 1, tzinfo=timezone.utc)
@@ -47,12 +48,15 @@ def typed_top_genres(top: DataFrame) -> DataFrame:
     return wh.to_declared(top, wh.TOP_GENRES).select(*TOP_GENRE_COLUMNS)
 
 
-def typed_similar(similar: DataFrame) -> DataFrame:
-    shaped = similar.select(
+def similar_columns(similar: DataFrame) -> DataFrame:
+    return similar.select(
         "target_movie", F.col("movie_id").alias("similar_movie_id"),
         F.col("title").alias("similar_movie_title"), "similarity_score", "cooccurrence_count",
         "correlation", "similarity_rank", "release_date")
-    return wh.to_declared(shaped, wh.SIMILAR_MOVIES).select(*SIMILAR_COLUMNS)
+
+
+def typed_similar(similar: DataFrame) -> DataFrame:
+    return wh.to_declared(similar_columns(similar), wh.SIMILAR_MOVIES).select(*SIMILAR_COLUMNS)
 
 
 def _merge_and_write(spark: SparkSession, stored: DataFrame, fresh: DataFrame,
@@ -309,31 +313,57 @@ FROM ({RESULT_COUNTS_SQL})
 """
 
 
+def declared_path(spark: SparkSession, table: wh.TypedTable) -> str:
+    """The folder of a declared table, created empty if it is absent."""
+    path = table_root(spark, table.name) + "/declared"
+    wh.empty_table(spark, table).write.mode("ignore").parquet(path)
+    return path
+
+
+def load_declared(spark: SparkSession, offered: DataFrame, table: wh.TypedTable,
+                  as_of: datetime) -> tuple[int, int]:
+    """Append the rows that keep the table's rules; quarantine the others.
+
+    Returns how many rows were accepted and rejected.  Rejected rows are
+    written with their reason to ``<table>_quarantine``.  A later load of the
+    same key adds a row; the one with the newest ``updated_at`` counts.
+    """
+    checked_path = run_path(spark, f"{table.name}_checked")
+    wh.check_declared(wh.stamp(offered, as_of), table).write.parquet(checked_path)
+    checked = spark.read.parquet(checked_path)
+    accepted, rejected = checked.filter(F.col("reason").isNull()), checked.filter(F.col("reason").isNotNull())
+    accepted.drop("reason").write.mode("append").parquet(declared_path(spark, table))
+    rejected.write.parquet(run_path(spark, f"{table.name}_quarantine"))
+    return accepted.count(), rejected.count()
+
+
+def load_declared_tables(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Load the ratings results and the second source's articles into their
+    declared tables; one row per table with the rows offered, accepted and
+    rejected."""
+    results = analyses(spark, data_dir)
+    wire = nb.wire_articles(Tables(spark, data_dir).wire_articles, offset=0).withColumnRenamed("batch_order", "id")
+    offered = {
+        "mean_age_by_occupation": (results["mean_age"], wh.MEAN_AGE),
+        "top_rated_movies": (results["top_movies"], wh.TOP_MOVIES),
+        "top_genres_by_cohort": (results["top_genres"], wh.TOP_GENRES),
+        "similar_movies": (similar_columns(results["similar"]), wh.SIMILAR_MOVIES),
+        "articles": (wire, wh.ARTICLES),
+    }
+    as_of = as_of or datetime.now(timezone.utc)
+    counts = [(name, *load_declared(spark, rows, table, as_of)) for name, (rows, table) in offered.items()]
+    return spark.createDataFrame([(name, good + bad, good, bad) for name, good, bad in counts],
+                                 "table_name string, rows_offered long, rows_accepted long, rows_rejected long")
+
+
 def typed_result_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create every stored table with its declared types if absent, and load
-    the article table into the typed articles table, rejecting rows that
-    break a rule.  One row per table: name, column count, stored rows."""
-    from cinewire.session import table_root
-
-    store = Tables(spark, data_dir).article_store
-    summaries = []
+    the stored articles into the articles table if it is still empty.  One row
+    per table: name, column count, stored rows."""
+    if spark.read.parquet(declared_path(spark, wh.ARTICLES)).isEmpty():
+        load_declared(spark, Tables(spark, data_dir).article_store, wh.ARTICLES, RUN_AS_OF)
+    rows = []
     for table in wh.STORED_TABLES:
-        path = table_root(spark, table.name) + "/declared"
-        wh.empty_table(spark, table).write.mode("ignore").parquet(path)
-        summaries.append((table, path))
-    typed = wh.to_declared(store, wh.ARTICLES)
-    checked = typed.withColumn("reason", wh.rule_violations(typed, wh.ARTICLES))
-    articles_path = run_path(spark, wh.ARTICLES.name)
-    checked.filter(F.col("reason").isNull()).drop("reason").write.parquet(articles_path)
-    checked.filter(F.col("reason").isNotNull()).write.parquet(run_path(spark, "articles_quarantine"))
-    parts = []
-    for table, path in summaries:
-        source = articles_path if table is wh.ARTICLES else path
-        df = spark.read.parquet(source)
-        parts.append(df.agg(F.count(F.lit(1)).alias("stored_rows")).select(
-            F.lit(table.name).alias("table_name"), F.lit(len(df.columns)).alias("column_count"),
-            "stored_rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        stored = spark.read.parquet(declared_path(spark, table))
+        rows.append((table.name, len(stored.columns), stored.count()))
+    return spark.createDataFrame(rows, "table_name string, column_count int, stored_rows long")
