@@ -102,15 +102,15 @@ def recommend(ratings: DataFrame, users: DataFrame, movies: DataFrame, top_n: in
     model = learn(ratings.withColumn("fold", F.lit(1)), [0])
     scored = movies.select("movie_id", "title").join(model.movies, "movie_id").select(
         "movie_id", "title", F.get("movie_scores", F.lit(0)).alias("score"), (-F.get("movie_scores", F.lit(0))).alias("_order"))
-    ranked = with_global_position(scored, ["_order", "movie_id"], "place").drop("_order").checkpoint()
+    ranked = with_global_position(scored, ["_order", "movie_id"], "place").drop("_order")
     seen = (ratings.join(ranked.select("movie_id", "place"), "movie_id")
             .select("user_id", "place").distinct().checkpoint())
     known = (users.select("user_id").join(model.users, "user_id")
              .join(seen.groupBy("user_id").agg(F.count("*").alias("n_seen")), "user_id", "left"))
     first = F.sequence(F.lit(1).cast("long"), F.coalesce("n_seen", F.lit(0)) + top_n)
+    # Places beyond the last movie come after all others and find no movie in the end.
     rank = F.row_number().over(Window.partitionBy("user_id").orderBy("place"))
     picks = (known.select("user_id", F.get("user_leanings", F.lit(0)).alias("leaning"), F.explode(first).alias("place"))
-             .where(F.col("place") <= ranked.count())
              .join(seen, ["user_id", "place"], "left_anti")
              .withColumn("recommendation_rank", rank).where(F.col("recommendation_rank") <= top_n))
     return picks.join(ranked, "place").select(
