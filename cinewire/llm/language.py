@@ -93,6 +93,11 @@ class LanguageModel:
         score = np.where(lettered, np.clip(np.concatenate([[], *cosines]), 0, 1), 0.0)
         return [x if has else UNKNOWN for x, has in zip(languages, lettered)], score
 
+    def judge(self, texts: pa.Array, least_cosine: float) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Language and cosine of each text, and whether it is rejected."""
+        languages, score = self.nearest(texts)
+        return languages, score, (score < least_cosine) | np.array([x == UNKNOWN for x in languages], bool)
+
 
 def train(labelled: DataFrame, per_language: int = 500, clusters: int = 4) -> LanguageModel:
     """Fit centroids on rows of ``text`` and ``lang``.
@@ -141,8 +146,7 @@ def identify(docs: DataFrame, model: LanguageModel, least_cosine: float = 0.05)
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            languages, score = held.value.nearest(batch.column(place))
-            rejected = (score < least_cosine) | np.array([x == UNKNOWN for x in languages], bool)
+            languages, score, rejected = held.value.judge(batch.column(place), least_cosine)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(languages, pa.string()), pa.array(score, pa.float64()),
                  pa.array(rejected, pa.bool_())], names)
@@ -150,3 +154,15 @@ def identify(docs: DataFrame, model: LanguageModel, least_cosine: float = 0.05)
     return docs.mapInArrow(batches, T.StructType([
         *docs.schema, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()),
         T.StructField("rejected", T.BooleanType())]))
+
+
+def in_known_languages(docs: DataFrame, model: LanguageModel, least_cosine: float = 0.05) -> DataFrame:
+    """``docs`` without the texts that :func:`identify` rejects; every column stays as it is."""
+    held = docs.sparkSession.sparkContext.broadcast(model)
+    place = docs.columns.index("text")
+
+    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            yield batch.filter(pa.array(~held.value.judge(batch.column(place), least_cosine)[2]))
+
+    return docs.mapInArrow(batches, docs.schema)

@@ -150,10 +150,10 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def usable(vectors: DataFrame) -> DataFrame:
-    """Rows whose vector has only finite components, not all zero, and the usual size."""
+    """Rows with an id whose vector has only finite components, not all zero, and the usual size."""
     bad = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     rows = vectors.select("vec_id", "embedding").where(
-        F.col("embedding").isNotNull() & ~bad & F.exists("embedding", lambda x: x != 0))
+        F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & ~bad & F.exists("embedding", lambda x: x != 0))
     size = rows.select(F.mode(F.size("embedding"))).first()[0]
     return rows.where(F.size("embedding") == (size or 0))
 
@@ -165,8 +165,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, doubt: float =
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, ties by
     the smaller ``vec_id``; all candidates if there are fewer than ``k``.
     Vectors that are null, zero, of unusual size or hold a null or non-finite
-    component take no part.  ``doubt`` is the chance to miss a neighbour that
-    the search accepts.
+    component take no part, nor do rows without ``vec_id``.  ``doubt`` is the
+    chance to miss a neighbour that the search accepts.
     """
     rows, asked = usable(vectors), usable(queries)
     # Of equal vectors only the first k + 1 can be among anyone's nearest.

@@ -19,7 +19,7 @@ PASSAGE_BYTES = 200
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents that read like one of the corpus's labelled languages."""
-    return language.identify(docs, language.train(docs)).where("not rejected").select(docs.columns)
+    return language.in_known_languages(docs, language.train(docs))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -94,3 +94,9 @@ def test_fewer_candidates_than_asked_for_and_none(spark):
     got = neighbours.nearest(df, df, 20).orderBy("query_id", "rank").collect()
     assert [tuple(r)[:3] for r in got] == [(1, 1, 3), (1, 2, 2), (2, 1, 1), (2, 2, 3), (3, 1, 1), (3, 2, 2)]
     assert neighbours.nearest(df.limit(0), df.limit(0)).count() == 0
+
+
+def test_rows_without_an_id_are_no_neighbours(spark):
+    rows = spark.createDataFrame([(1, [1.0, 0.0]), (None, [1.0, 0.5]), (2, [0.5, 0.0])], "vec_id long, embedding array<float>")
+    got = neighbours.nearest(rows, rows).select("query_id", "vec_id", "score")
+    assert sorted(map(tuple, got.collect())) == [(1, 2, 0.5), (2, 1, 0.5)]

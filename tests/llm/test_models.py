@@ -23,6 +23,9 @@ def test_odd_texts_have_a_language_or_none(spark, sf001, odd_docs):
         lettered = any(c.isalpha() for c in row.text or "")
         assert (row.lang_pred != "und") == lettered and 0 <= row.score <= 1
         assert lettered or row.rejected
+    kept = language.in_known_languages(odd_docs, model)
+    assert kept.schema == odd_docs.schema
+    assert {r.doc_id: r.score for r in kept.collect()} == {k: "x" for k, r in rows.items() if not r.rejected}
     unknown = language.train(odd_docs.limit(0))
     assert {r.lang_pred for r in language.identify(odd_docs, unknown).collect()} == {"und"}
 
