@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinewire.llm.components import connected_components
-from cinewire.llm.corpus import saved
+from cinewire.llm.corpus import free_name, saved
 from cinewire.llm.rolling import mix
 
 EVEN = np.uint64(0x5555555555555555)
@@ -60,15 +60,16 @@ def fingerprint(text: str | None, words: int = 3, seed: int = 42) -> int:
 
 
 def fingerprints(docs: DataFrame, words: int = 3) -> DataFrame:
-    """``doc_id`` and its ``fingerprint`` (the 64 bits as a signed long)."""
+    """``doc_id``, ``text_hash`` and ``fingerprint`` (the 64 bits as a signed long)."""
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
             found = np.fromiter((fingerprint(t.as_py(), words) for t in batch.column(1)), np.uint64, len(batch))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))],
-                                             ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(found.view(np.int64))],
+                                             ["doc_id", "text_hash", "fingerprint"])
 
-    return docs.select("doc_id", "text").mapInArrow(batches, "doc_id long, fingerprint long")
+    return (docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+            .mapInArrow(batches, "doc_id long, text_hash long, fingerprint long"))
 
 
 def segment_counts(bits: np.ndarray) -> np.ndarray:
@@ -199,6 +200,20 @@ def near_duplicates(docs: DataFrame, words: int = 3, distance: int = 3) -> DataF
 
 
 def one_per_group(docs: DataFrame, words: int = 3, distance: int = 3) -> DataFrame:
-    """``docs`` without near-duplicates: of each group the smallest ``doc_id`` stays."""
-    kept = near_duplicates(docs, words, distance).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """``docs`` without near-duplicates: exactly one row of each group stays.
+
+    It is the one with the smallest ``doc_id``; rows without an id come last.
+    Groups depend on texts alone, so rows that share a ``doc_id`` but not their
+    text are separate documents.  Of rows that agree in both, any one stays.
+    """
+    key = free_name(docs, "text_hash")
+    prints = saved(fingerprints(docs, words))
+    first = saved(prints.groupBy("fingerprint").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash")).alias("row")))
+    groups = connected_components(near_links(first, distance))
+    kept = (first.join(groups, F.col("fingerprint") == F.col("node"), "left")
+            .groupBy(F.coalesce("component", "fingerprint")).agg(F.min("row").alias("row"))
+            .select(F.col("row.doc_id").alias("kept_id"), F.col("row.text_hash").alias("kept_hash")))
+    hashed = docs.withColumn(key, F.xxhash64("text"))
+    same = hashed["doc_id"].eqNullSafe(kept["kept_id"]) & (hashed[key] == kept["kept_hash"])
+    return hashed.join(kept, same, "left_semi").dropDuplicates(["doc_id", key]).select(docs.columns)

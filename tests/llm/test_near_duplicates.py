@@ -5,8 +5,9 @@ import random
 import numpy as np
 import xxhash
 
-from cinewire.llm import simhash
+from cinewire.llm import repeats, simhash
 from cinewire.llm.components import connected_components
+from tests.llm.conftest import prose
 
 
 def slow_fingerprint(text: str | None) -> int:
@@ -73,3 +74,13 @@ def test_components_of_chains_stars_and_loops(spark):
 
 def test_empty_table(odd_docs):
     assert simhash.near_duplicates(odd_docs.limit(0)).count() == 0
+
+
+def test_repeated_rows_and_rows_without_id_stay_once(spark):
+    one, two, three, four = (prose(seed, 120) for seed in (21, 22, 23, 24))
+    rows = [(1, one), (1, one), (2, one), (None, one), (3, two), (3, three), (None, four), (None, four)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = simhash.one_per_group(docs)
+    expected = sorted([(one, 1), (two, 3), (three, 3), (four, None)])
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == expected
+    assert sorted((r.text, r.doc_id) for r in repeats.without_repeats(kept, 200).collect()) == expected
