@@ -30,6 +30,18 @@ def test_odd_texts_have_a_language_or_none(spark, sf001, odd_docs):
     assert {r.lang_pred for r in language.identify(odd_docs, unknown).collect()} == {"und"}
 
 
+def test_a_language_left_out_of_training_is_rejected(spark, sf001):
+    docs = table(spark, sf001, "documents").where("lang is not null")
+    for unknown in ("de", "fr"):
+        model = language.train(docs.where(F.col("lang") != unknown))
+        got = language.identify(docs, model).groupBy(F.col("lang") == unknown)
+        rejected = dict(got.agg(F.avg(F.col("rejected").cast("double"))).collect())
+        assert rejected[True] > 0.95 and rejected[False] < 0.005
+    # Made up for the test: short clean texts of learned languages.
+    short = spark.createDataFrame([("The of and.",), ("Thing and.",), ("Ción de la.",)], "text string")
+    assert language.in_known_languages(short, model).count() == 3
+
+
 def test_grades_of_documents_not_trained_on(spark, sf001):
     data = os.path.join(os.path.dirname(sf001), "sf0.1")
     grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).otherwise(2)
