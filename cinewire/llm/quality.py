@@ -4,6 +4,10 @@ A cumulative-link model gives each text one score, a weighted sum over its
 hashed words, and shares the weights among all grades.  Ordered thresholds on
 the score separate the grades: P(grade > k) = sigmoid(score - threshold[k]).
 The expected grade ranks documents, and a tail probability selects them.
+
+One word can settle the lowest grade, however long and good the rest of a text
+is.  A word that clearly marks that grade therefore bounds the probability of
+every better one.
 """
 
 from __future__ import annotations
@@ -50,15 +54,31 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 @dataclass
 class OrdinalModel:
-    """Weights shared by all grades and the thresholds between them."""
+    """Weights shared by all grades, the thresholds between them, and each word's bound."""
 
     weights: np.ndarray
     thresholds: np.ndarray
+    bounds: np.ndarray
 
     def tails(self, found: list[np.ndarray]) -> np.ndarray:
         """P(grade > k) for each text (rows) and threshold k (columns)."""
         score = np.array([self.weights[f].sum() * max(len(f), 1) ** -DAMPING for f in found])
-        return sigmoid(score[:, None] - self.thresholds)
+        bound = np.array([self.bounds[f].min(initial=1.0) for f in found])
+        return np.minimum(sigmoid(score[:, None] - self.thresholds), bound[:, None])
+
+
+def word_bounds(columns: np.ndarray, lowest: np.ndarray, deviations: float = 4.0) -> np.ndarray:
+    """For each word the share of its texts above the lowest grade, if it marks that grade, else 1.
+
+    ``columns`` are words and ``lowest`` whether their text has the lowest
+    grade.  A word marks it if more than half of its texts have it, even at the
+    lower end of the Wilson interval of so many standard ``deviations``.
+    """
+    n = np.maximum(np.bincount(columns, minlength=BUCKETS), 1)
+    low = np.bincount(columns, lowest, BUCKETS)
+    share, z = low / n, deviations ** 2 / n
+    least = (share + z / 2 - np.sqrt(z * (share * (1 - share) + z / 4))) / (1 + z)
+    return np.where(least > 0.5, (n - low + 1) / (n + 2), 1.0)
 
 
 def fit(found: list[np.ndarray], grades: np.ndarray, n_grades: int,
@@ -95,7 +115,8 @@ def fit(found: list[np.ndarray], grades: np.ndarray, n_grades: int,
                          by_gap[:1], by_gap[1:] * gaps]
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient ** 2
         x -= rate * (mean / (1 - 0.9 ** t)) / (np.sqrt(square / (1 - 0.99 ** t)) + 1e-8)
-    return OrdinalModel(x[:BUCKETS], x[BUCKETS] + np.r_[0, np.cumsum(np.exp(x[BUCKETS + 1:]))])
+    return OrdinalModel(x[:BUCKETS], x[BUCKETS] + np.r_[0, np.cumsum(np.exp(x[BUCKETS + 1:]))],
+                        word_bounds(columns, grades[rows] == 0))
 
 
 def train(rated: DataFrame, n_grades: int = 3, most_rows: int = 8000) -> OrdinalModel:
@@ -118,15 +139,16 @@ def train(rated: DataFrame, n_grades: int = 3, most_rows: int = 8000) -> Ordinal
     rows = sorted(chosen.select("doc_id", "text", F.col("grade").cast("int").alias("grade"))
                   .mapInArrow(batches, "doc_id long, grade int, found binary").collect())
     if not rows:
-        return OrdinalModel(np.zeros(BUCKETS), -np.log(1 / (np.arange(1, n_grades) / n_grades) - 1))
+        return OrdinalModel(np.zeros(BUCKETS), -np.log(1 / (np.arange(1, n_grades) / n_grades) - 1), np.ones(BUCKETS))
     return fit([np.frombuffer(r["found"], np.int32) for r in rows], np.array([r["grade"] for r in rows]), n_grades)
 
 
-def graded(docs: DataFrame, model: OrdinalModel, least_grade: int = 1, least_probability: float = 0.75) -> DataFrame:
+def graded(docs: DataFrame, model: OrdinalModel, least_grade: int = 1, least_probability: float = 0.2) -> DataFrame:
     """``doc_id``, ``expected_grade``, ``tail_probability`` and ``selected``.
 
     ``tail_probability`` is that of ``least_grade`` or better; a document is
-    selected if it reaches ``least_probability``.  A null text is judged as an
+    selected if it reaches ``least_probability``, which held-out documents of
+    better grades nearly all do and those with a marking word don't.  A null text is judged as an
     empty one.
     """
     held = docs.sparkSession.sparkContext.broadcast(model)

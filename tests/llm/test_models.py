@@ -53,6 +53,10 @@ def test_grades_of_documents_not_trained_on(spark, sf001):
     kept = dict(got.groupBy("grade").agg(F.avg(F.col("selected").cast("double"))).collect())
     assert means[0] < means[2] - 0.5 and means[1] < means[2] - 0.3
     assert kept[2] > 0.98 and kept[0] < 0.6
+    abusive = F.lower("text").rlike(r"\b(clown|idiot|moron|stupid|trash|disgusting|worthless|pathetic|scum|loser)\b")
+    marked = got.join(rated.select("doc_id", abusive.alias("abusive")), "doc_id").where("abusive")
+    assert marked.count() > 50 and marked.where("selected").count() == 0
+    assert kept[2] > 0.995 and kept[1] > 0.95
 
 
 def test_grades_without_ratings(spark, odd_docs):
