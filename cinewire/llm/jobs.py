@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinewire.llm import (
-    curve_shards, hosts, language, leaks, neighbours, packing, quality, repeats, simhash, tokens)
+    curve_shards, hosts, language, leaks, mixing, neighbours, packing, quality, repeats, simhash, spelling, tokens,
+    whitening)
 from cinewire.llm.corpus import table
 
 TOKENIZER = "piece_bpe_32k.model"
@@ -85,3 +86,24 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = table(spark, data_dir, "labels").select(
         F.col("doc_id").alias("page_id"), ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"))
     return hosts.judged_urls(table(spark, data_dir, "pages"), labels, URL_RULES)
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix of all sources by weight takes of every document.
+
+    Documents rated good are drawn twice as often, toxic ones a quarter as often.
+    """
+    weight = F.when(F.col("toxic") == 1, 0.25).when(F.col("quality") == 1, 2.0).otherwise(1.0)
+    rated = table(spark, data_dir, "labels").select("doc_id", weight.alias("weight"))
+    return mixing.mixed(table(spark, data_dir, "documents"), rated)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first eight whitened coordinates of every embedding."""
+    return (whitening.whitened(table(spark, data_dir, "embeddings"), "vec_id", "embedding")
+            .withColumn("deviation", F.col("deviation").cast("long")))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The more frequent word that each word of all documents may be a spelling of."""
+    return spelling.spelling_forms(spelling.letter_runs(table(spark, data_dir, "documents")))
