@@ -28,8 +28,9 @@ from cinewire.llm.corpus import saved
 LETTERS = "A-Za-zÀ-ÿ"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Words of a block that one task compares at once.
-BLOCK_WORDS = 5_000
+BLOCK_WORDS = 1_000
 AFTER_ALL = "\U0010ffff"  # sorts after every letter
+NO_LETTER = "\0"
 FAR = 2  # any distance above one edit
 
 
@@ -42,17 +43,6 @@ def letter_runs(docs: DataFrame, least: int = 7) -> DataFrame:
     return docs.select("doc_id", F.explode(words).alias("word"))
 
 
-def _next_row(row: tuple, query: str, depth: int, letter: str) -> tuple:
-    """Distances of ``depth`` letters to one fewer, as many and one more of ``query``."""
-    def cost(column: int) -> int:
-        return 0 if 0 < column <= len(query) and query[column - 1] == letter else 1
-
-    one_less = min(row[0] + cost(depth - 1), row[1] + 1) if depth > 0 else FAR
-    equal = min(row[1] + cost(depth), row[2] + 1, one_less + 1) if depth <= len(query) else FAR
-    one_more = min(row[2] + cost(depth + 1), equal + 1) if depth < len(query) else FAR
-    return min(one_less, FAR), min(equal, FAR), min(one_more, FAR)
-
-
 def one_edit_apart(words: list[str]) -> Iterator[tuple[int, int]]:
     """Places of all pairs of the sorted, distinct ``words`` that are one edit apart."""
     shared = [0] * len(words)
@@ -62,18 +52,24 @@ def one_edit_apart(words: list[str]) -> Iterator[tuple[int, int]]:
         while shared[k] < most and a[shared[k]] == b[shared[k]]:
             shared[k] += 1
     for k, query in enumerate(words):
-        rows = [(FAR, 0, 1 if query else FAR)]
-        other = k + 1
-        keep = 0
+        # A row holds the distances to one letter fewer, as many and one more of the query.
+        rows = [(FAR, 0, 1)]
+        letters = query + NO_LETTER * 3
+        last_depth = len(query) + 1
+        other, keep = k + 1, 0
         while other < len(words):
             word = words[other]
             del rows[keep + 1:]
+            less, equal, more = rows[-1]
             for depth in range(keep + 1, len(word) + 1):
-                row = _next_row(rows[-1], query, depth, word[depth - 1])
-                if min(row) >= FAR:
+                letter = word[depth - 1]
+                less = min(less + (letters[depth - 2] != letter), equal + 1)
+                equal = min(equal + (letters[depth - 1] != letter), more + 1, less + 1)
+                more = min(more + (letters[depth] != letter), equal + 1)
+                if less > 1 and equal > 1 and more > 1 or depth > last_depth:
                     other = bisect_left(words, word[:depth] + AFTER_ALL, other + 1)
                     break
-                rows.append(row)
+                rows.append((less, equal, more))
             else:
                 place = len(query) - len(word) + 1
                 if 0 <= place <= 2 and rows[-1][place] == 1:
