@@ -6,6 +6,9 @@ import json
 import os
 import tempfile
 
+import pytest
+
+from cinewire.plans import load_jobs, ratings_jobs
 from cinewire.sources import files
 from cinewire.sources.tables import GENRE_FLAGS
 
@@ -102,3 +105,60 @@ def test_occupation_lines_keep_file_order_across_splits(spark):
     finally:
         spark.conf.set(key, before)
     assert sorted((r.occupation_id, r.occupation) for r in rows) == list(enumerate(lines))
+
+
+@pytest.mark.parametrize("zip_code", ["08540", '"08|5\n40"'])
+def test_broken_records_are_set_apart_whatever_is_selected(spark, zip_code):
+    folder = tempfile.mkdtemp(prefix="cinewire-broken-")
+    # Made-up lines: a bad number, a field too few, one too many, a blank line, an empty field.
+    path = _write(folder, "users.psv", f"1|24|M|writer|{zip_code}\n2|old|F|other|1\n3|30|F|other\n\n4|1|M|a|b|c\n5||F|artist|9")
+    records = files.read_records(spark, path, files.USERS_FILE, "|")
+    users = files.sound_records(records)
+    assert users.count() == len(users.collect()) == len(users.select("age").collect()) == 2
+    assert sorted(r.user_id for r in users.select("user_id").collect()) == [1, 5]
+    assert {r.zip_code for r in users.collect()} == {zip_code.strip('"'), "9"}
+    broken = files.broken_records(records)
+    assert broken.count() == 3
+    assert sorted(r.line.strip() for r in broken.collect()) == ["2|old|F|other|1", "3|30|F|other", "4|1|M|a|b|c"]
+
+
+def test_one_ratings_file_is_split_over_tasks(spark):
+    folder = tempfile.mkdtemp(prefix="cinewire-split-")
+    path = _write(folder, "ratings.tsv", "".join(f"{k}\t7\t{k % 5 + 1}\t88125\n" for k in range(20000)))
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "16k")
+    try:
+        ratings = files.read_ratings_file(spark, path)
+        assert ratings.rdd.getNumPartitions() > 8
+        assert ratings.distinct().count() == 20000
+    finally:
+        spark.conf.set(key, before)
+
+
+def test_every_feed_file_is_accounted_for(spark):
+    folder = tempfile.mkdtemp(prefix="cinewire-feed-files-")
+    # Made-up landed responses: whole, without posts, cut off, followed by more text, not an object.
+    for name, text in {"whole": '{"posts": [{"id": "1"}, {"id": "1"}]}\n', "none": "{}", "empty": '{"posts": []}',
+                       "cut": '{"posts": [{"id": "2"}]', "cut_in_post": '{"posts": [{"id": "3"}, {"id"',
+                       "more": '{"posts": [{"id": "4"}]}]', "two": '{"posts": []},{"posts": []}', "list": "[]"}.items():
+        _write(folder, name + ".json", text)
+    got = {os.path.basename(r.path)[:-5]: (r.outcome, r.post_count) for r in load_jobs.load_feed_files(spark, folder).collect()}
+    corrupt = dict.fromkeys(["cut", "cut_in_post", "more", "two", "list"], ("corrupt", 0))
+    assert got == corrupt | {"whole": ("loaded", 2), "none": ("no_posts", 0), "empty": ("no_posts", 0)}
+    assert files.read_feed_payloads(spark, folder).count() == 3
+
+
+def test_loaded_data_files_serve_the_ratings_jobs(spark):
+    landed, target = (tempfile.mkdtemp(prefix="cinewire-load-") for _ in range(2))
+    _write(landed, "ratings", "1\t10\t4\t88\n1\t10\n2\t10\t5\t89\n")
+    _write(landed, "users", "1|24|M|writer|08540\n2|30|F|writer|1\n")
+    _write(landed, "movies", '1|"A ""b"" | c\nd"|||' + "|0" * 19 + "\nx|B|||" + "|0" * 19 + "\n")
+    _write(landed, "genres", "unknown|0\n\n")
+    _write(landed, "occupations", "writer\n")
+    got = {r.file_name: (r.rows_loaded, r.rows_rejected) for r in load_jobs.load_data_files(spark, landed, target).collect()}
+    assert got == {"ratings": (2, 1), "users": (2, 0), "movies": (1, 1), "genres": (1, 0), "occupations": (1, 0)}
+    assert ratings_jobs.mean_age_by_occupation(spark, target).first().mean_age == 27.0
+    assert ratings_jobs.dataset_profile(spark, target).first().total_ratings == 2
+    broken = {r.file_name: r.line for r in spark.read.parquet(target + "/broken_records.parquet").collect()}
+    assert broken["ratings"] == "1\t10" and broken["movies"].startswith("x|B|")
