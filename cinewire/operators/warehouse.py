@@ -35,6 +35,8 @@ class TypedTable:
     name: str
     fields: tuple[Field, ...]
     keys: tuple[str, ...] = ()
+    large: bool = False  # stored in several parts by key
+    month_of: str | None = None  # stored by the month of this time column too
 
     @property
     def schema(self) -> T.StructType:
@@ -60,7 +62,7 @@ ARTICLES = TypedTable("articles", (
     Field("id", L, True), Field("url", S, True), Field("source", S, True, 50),
     Field("keyword", S, True, 100), Field("title", S, True), Field("published_date", DT),
     Field("excerpt", S), Field("full_text", S), Field("sentiment_score", D),
-    Field("sentiment_label", S, False, 20), *AUDIT), ("url",))
+    Field("sentiment_label", S, False, 20), *AUDIT), ("url",), large=True, month_of="created_at")
 NEWS_RUNS = TypedTable("news_runs", (
     Field("dag_id", S, True, 100), Field("run_id", S, True, 100), Field("source", S, True, 50),
     Field("articles_processed", I), Field("articles_inserted", I),
