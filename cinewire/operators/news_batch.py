@@ -34,8 +34,13 @@ def feed_articles(feed: DataFrame, pages: DataFrame, keywords: Sequence[str] = a
     posts = art.with_first_keyword(art.latest_post_versions(feed), keywords)
     age = F.coalesce(-F.unix_micros(parse_post_instant("updated_at")), F.lit((1 << 63) - 1))
     ordered = with_global_position(posts.withColumn("_age", age), ["_age", "id"], "batch_order")
+    return post_articles(ordered, pages, source)
+
+
+def post_articles(posts: DataFrame, pages: DataFrame, source: str = FEED_SOURCE) -> DataFrame:
+    """Posts with a keyword and ``batch_order`` in article form, with their pages' text."""
     body = ext.body_text("html")["text"]
-    return art.with_pages(ordered, pages).select(
+    return art.with_pages(posts, pages).select(
         F.lit(source).alias("source"), "keyword", "title", "url",
         parse_post_date("updated_at").alias("published_date"), "excerpt", body.alias("full_text"), "batch_order")
 

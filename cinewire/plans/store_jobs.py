@@ -1,14 +1,16 @@
 """Jobs that persist ratings results as typed, keyed tables, and their reports.
 
-A stored table is what a previous run wrote; the fresh result is the same
-analysis over the current data.  Merges write the new table version to a
-fresh folder and return it read back.
+All jobs write to the declared tables of a :class:`TableStore`, where every
+reader finds their current version: results are merged by key, and rows that
+break a table's declaration go to quarantine.  Scheduled jobs share
+``TableStore(spark)``; a job that isn't given a store works on a new one.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +22,8 @@ from cinewire.operators import similarity as sim
 from cinewire.operators import warehouse as wh
 from cinewire.plans import ratings_jobs as rj
 from cinewire.plans.news_jobs import append_run_rows
-from cinewire.session import run_path, table_root
+from cinewire.session import run_path
+from cinewire.sources.table_store import TableStore
 from cinewire.sources.tables import Tables
 
 RUN_AS_OF = datetime(2025, 1, 1, tzinfo=timezone.utc)
@@ -59,22 +62,50 @@ def typed_similar(similar: DataFrame) -> DataFrame:
     return wh.to_declared(similar_columns(similar), wh.SIMILAR_MOVIES).select(*SIMILAR_COLUMNS)
 
 
-def _merge_and_write(spark: SparkSession, stored: DataFrame, fresh: DataFrame,
-                     table: wh.TypedTable, columns: list[str]) -> DataFrame:
-    merged = wh.replace_by_key(stored, fresh, table.keys, RUN_AS_OF)
-    path = run_path(spark, table.name)
-    merged.select(*columns, "created_at", "updated_at").write.parquet(path)
-    return spark.read.parquet(path).select(*columns)
+# ---- merges -------------------------------------------------------------------
 
+def new_store(spark: SparkSession) -> TableStore:
+    """A set of declared tables for one run."""
+    return TableStore(spark, run_path(spark, "tables"))
 
-# ---- merges -------------------------------------------------------------------
-# ``stored`` is the table a previous run wrote: the declared columns plus
-# created_at and updated_at.  The fresh result is computed over ``data_dir``.
 
-def upsert_mean_age(spark: SparkSession, data_dir: str, stored: DataFrame) -> DataFrame:
-    """Merge this run's age statistics into ``stored`` by occupation."""
-    fresh = typed_mean_age(ops.mean_age_by_occupation(Tables(spark, data_dir).users))
-    return _merge_and_write(spark, stored, fresh, wh.MEAN_AGE, MEAN_AGE_COLUMNS)
+def checked_rows(spark: SparkSession, offered: DataFrame, table: wh.TypedTable) -> DataFrame:
+    """``offered`` in declared types with the broken rule as ``reason``, written once.
+
+    Rows with a reason go to ``<table>_quarantine``.
+    """
+    path = run_path(spark, f"{table.name}_checked")
+    wh.check_declared(offered, table).write.parquet(path)
+    checked = spark.read.parquet(path)
+    checked.filter(F.col("reason").isNotNull()).write.parquet(run_path(spark, f"{table.name}_quarantine"))
+    return checked
+
+
+def merge_results(tables: TableStore, offered: DataFrame, table: wh.TypedTable, as_of: datetime) -> DataFrame:
+    """Merge the offered rows that keep the table's rules by key; returns all, checked."""
+    checked = checked_rows(tables.spark, offered, table)
+    accepted = checked.filter(F.col("reason").isNull()).drop("reason")
+    tables.merge(table, accepted, lambda stored, rows, _: wh.replace_by_key(stored, rows, table.keys, as_of))
+    return checked
+
+
+def _upsert(spark: SparkSession, fresh: DataFrame, table: wh.TypedTable, tables: TableStore | None,
+            columns: list[str]) -> DataFrame:
+    """Merge a whole result, in the declared types, and read its table back.
+
+    Nothing is set apart here: a value that doesn't fit its type is an error.
+    """
+    tables, path = tables or new_store(spark), run_path(spark, f"{table.name}_fresh")
+    wh.to_declared(fresh, table).write.parquet(path)
+    tables.merge(table, spark.read.parquet(path),
+                 lambda stored, rows, _: wh.replace_by_key(stored, rows, table.keys, RUN_AS_OF))
+    return tables.read(table).select(*columns)
+
+
+def upsert_mean_age(spark: SparkSession, data_dir: str, tables: TableStore | None = None) -> DataFrame:
+    """Merge this run's age statistics into their table by occupation."""
+    fresh = ops.mean_age_by_occupation(Tables(spark, data_dir).users)
+    return _upsert(spark, fresh, wh.MEAN_AGE, tables, MEAN_AGE_COLUMNS)
 
 
 def mean_age_typed_sql(where: str) -> str:
@@ -87,11 +118,11 @@ def mean_age_typed_sql(where: str) -> str:
 FROM users WHERE occupation IS NOT NULL AND {where} GROUP BY occupation"""
 
 
-def upsert_top_movies(spark: SparkSession, data_dir: str, stored: DataFrame) -> DataFrame:
-    """Merge this run's top-rated movies into ``stored`` by movie_id."""
+def upsert_top_movies(spark: SparkSession, data_dir: str, tables: TableStore | None = None) -> DataFrame:
+    """Merge this run's top-rated movies into their table by movie_id."""
     t = Tables(spark, data_dir)
-    fresh = typed_top_movies(ops.top_rated_movies(t.ratings, t.movies, rj.MIN_RATINGS, rj.TOP_MOVIES))
-    return _merge_and_write(spark, stored, fresh, wh.TOP_MOVIES, TOP_MOVIE_COLUMNS)
+    fresh = ops.top_rated_movies(t.ratings, t.movies, rj.MIN_RATINGS, rj.TOP_MOVIES)
+    return _upsert(spark, fresh, wh.TOP_MOVIES, tables, TOP_MOVIE_COLUMNS)
 
 
 def top_movies_typed_sql(ratings: str) -> str:
@@ -101,12 +132,12 @@ def top_movies_typed_sql(ratings: str) -> str:
   release_date FROM ({rj.top_rated_movies_sql(ratings)})"""
 
 
-def upsert_top_genres(spark: SparkSession, data_dir: str, stored: DataFrame) -> DataFrame:
-    """Merge this run's per-cohort top genres into ``stored`` by occupation,
+def upsert_top_genres(spark: SparkSession, data_dir: str, tables: TableStore | None = None) -> DataFrame:
+    """Merge this run's per-cohort top genres into their table by occupation,
     age band and genre."""
     t = Tables(spark, data_dir)
-    fresh = typed_top_genres(ops.top_genres_by_cohort(t.ratings, t.users, t.movies, rj.TOP_GENRES))
-    return _merge_and_write(spark, stored, fresh, wh.TOP_GENRES, TOP_GENRE_COLUMNS)
+    fresh = ops.top_genres_by_cohort(t.ratings, t.users, t.movies, rj.TOP_GENRES)
+    return _upsert(spark, fresh, wh.TOP_GENRES, tables, TOP_GENRE_COLUMNS)
 
 
 def top_genres_typed_sql(ratings: str) -> str:
@@ -123,11 +154,11 @@ def similar_for(spark: SparkSession, data_dir: str, ratings: DataFrame) -> DataF
                               rj.SIMILARITY_THRESHOLD, rj.COOCCURRENCE_THRESHOLD, rj.SIMILAR_TOP_N)
 
 
-def upsert_similar_movies(spark: SparkSession, data_dir: str, stored: DataFrame) -> DataFrame:
-    """Merge this run's similar movies into ``stored`` by target title and
+def upsert_similar_movies(spark: SparkSession, data_dir: str, tables: TableStore | None = None) -> DataFrame:
+    """Merge this run's similar movies into their table by target title and
     similar movie."""
-    fresh = typed_similar(similar_for(spark, data_dir, Tables(spark, data_dir).ratings))
-    return _merge_and_write(spark, stored, fresh, wh.SIMILAR_MOVIES, SIMILAR_COLUMNS)
+    fresh = similar_columns(similar_for(spark, data_dir, Tables(spark, data_dir).ratings))
+    return _upsert(spark, fresh, wh.SIMILAR_MOVIES, tables, SIMILAR_COLUMNS)
 
 
 def similar_typed_sql(ratings: str) -> str:
@@ -250,53 +281,51 @@ SELECT (SELECT count(*) FROM ma) AS total_occupations,
 """
 
 
-def store_results(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    """Write the four analyses as typed tables (new folders); return paths."""
-    a = analyses(spark, data_dir)
-    typed = {
-        wh.MEAN_AGE.name: typed_mean_age(a["mean_age"]),
-        wh.TOP_MOVIES.name: typed_top_movies(a["top_movies"]),
-        wh.TOP_GENRES.name: typed_top_genres(a["top_genres"]),
-        wh.SIMILAR_MOVIES.name: typed_similar(a["similar"]),
+def declared_results(results: dict[str, DataFrame]) -> dict[str, tuple[DataFrame, wh.TypedTable]]:
+    """Results of :func:`analyses` by job name, each with the table that holds it."""
+    return {
+        "mean_age_by_occupation": (results["mean_age"], wh.MEAN_AGE),
+        "top_rated_movies": (results["top_movies"], wh.TOP_MOVIES),
+        "top_genres_by_cohort": (results["top_genres"], wh.TOP_GENRES),
+        "similar_movies": (similar_columns(results["similar"]), wh.SIMILAR_MOVIES),
     }
-    paths = {name: run_path(spark, name) for name in typed}
 
-    def write(name: str) -> None:
-        wh.stamp(typed[name], RUN_AS_OF).write.parquet(paths[name])
 
-    # Four small, independent jobs: submit them together so they share the cluster.
-    with ThreadPoolExecutor(max_workers=len(typed)) as pool:
-        list(pool.map(write, typed))
-    return paths
+def store_results(spark: SparkSession, data_dir: str, tables: TableStore | None = None,
+                  as_of: datetime = RUN_AS_OF) -> dict[str, DataFrame]:
+    """Merge the four analyses into their declared tables; this run's checked rows by job name."""
+    tables = tables or new_store(spark)
+    offered = declared_results(analyses(spark, data_dir))
+    # Four small, independent merges: submit them together so they share the cluster.
+    with ThreadPoolExecutor(max_workers=len(offered)) as pool:
+        merges = {name: pool.submit(merge_results, tables, rows, table, as_of) for name, (rows, table) in offered.items()}
+        return {name: merge.result() for name, merge in merges.items()}
 
 
-def stored_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    top_genres = spark.read.parquet(paths[wh.TOP_GENRES.name])
-    return rep.result_counts(
-        spark.read.parquet(paths[wh.MEAN_AGE.name]), spark.read.parquet(paths[wh.TOP_MOVIES.name]),
-        top_genres, top_genres.select("occupation", "age_group").distinct(),
-        spark.read.parquet(paths[wh.SIMILAR_MOVIES.name]))
+def stored_counts(stored: dict[str, DataFrame]) -> DataFrame:
+    """Sizes of this run's results, from :func:`store_results`; quarantined rows count too."""
+    top_genres = stored["top_genres_by_cohort"]
+    return rep.result_counts(stored["mean_age_by_occupation"], stored["top_rated_movies"], top_genres,
+                             top_genres.select("occupation", "age_group").distinct(), stored["similar_movies"])
 
 
-def store_ratings_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Persist the four analyses and append the run row; one row per table
-    written with its row count, plus the run log."""
-    paths = store_results(spark, data_dir)
-    run_row = wh.ratings_run_row(stored_counts(spark, paths), RUN_DATE)
+def store_ratings_results(spark: SparkSession, data_dir: str, tables: TableStore | None = None) -> DataFrame:
+    """Persist the four analyses and append the run row; one row per table with
+    the rows this run wrote and the rows it holds now."""
+    tables = tables or new_store(spark)
+    stored = store_results(spark, data_dir, tables)
+    run_row = wh.ratings_run_row(stored_counts(stored), RUN_DATE)
     append_run_rows(spark, run_row.withColumn("created_at", wh.instant(RUN_AS_OF)), "ratings_runs")
-    parts = [spark.read.parquet(p).agg(F.count(F.lit(1)).alias("rows_written"))
-             .select(F.lit(name).alias("table_name"), "rows_written", F.lit(p).alias("path"))
-             for name, p in paths.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    declared = {"mean_age_by_occupation": wh.MEAN_AGE, "top_rated_movies": wh.TOP_MOVIES,
+                "top_genres_by_cohort": wh.TOP_GENRES, "similar_movies": wh.SIMILAR_MOVIES}
+    counts = [(declared[name].name, rows.filter("reason IS NULL").count(), tables.read(declared[name]).count())
+              for name, rows in stored.items()]
+    return spark.createDataFrame(counts, "table_name string, rows_written long, stored_rows long")
 
 
-def log_ratings_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_ratings_run(spark: SparkSession, data_dir: str, tables: TableStore | None = None) -> DataFrame:
     """Write the result tables, then append and return the run-log row."""
-    paths = store_results(spark, data_dir)
-    row = wh.ratings_run_row(stored_counts(spark, paths), RUN_DATE)
+    row = wh.ratings_run_row(stored_counts(store_results(spark, data_dir, tables)), RUN_DATE)
     written = append_run_rows(spark, row.withColumn("created_at", wh.instant(RUN_AS_OF)),
                               "ratings_runs")
     return written.select(*row.columns)
@@ -313,57 +342,56 @@ FROM ({RESULT_COUNTS_SQL})
 """
 
 
-def declared_path(spark: SparkSession, table: wh.TypedTable) -> str:
-    """The folder of a declared table, created empty if it is absent."""
-    path = table_root(spark, table.name) + "/declared"
-    wh.empty_table(spark, table).write.mode("ignore").parquet(path)
-    return path
-
+# ---- the articles' table --------------------------------------------------------
 
-def load_declared(spark: SparkSession, offered: DataFrame, table: wh.TypedTable,
-                  as_of: datetime) -> tuple[int, int]:
-    """Append the rows that keep the table's rules; quarantine the others.
+def article_table(spark: SparkSession, data_dir: str, tables: TableStore) -> None:
+    """Make sure the articles' table is there; a new one starts with the archive.
 
-    Returns how many rows were accepted and rejected.  Rejected rows are
-    written with their reason to ``<table>_quarantine``.  A later load of the
-    same key adds a row; the one with the newest ``updated_at`` counts.
+    So new articles get ids above the archive's, whichever job comes first.  Of
+    an archived url that is repeated, the row with the greatest id counts.
     """
-    checked_path = run_path(spark, f"{table.name}_checked")
-    wh.check_declared(wh.stamp(offered, as_of), table).write.parquet(checked_path)
-    checked = spark.read.parquet(checked_path)
-    accepted, rejected = checked.filter(F.col("reason").isNull()), checked.filter(F.col("reason").isNotNull())
-    accepted.drop("reason").write.mode("append").parquet(declared_path(spark, table))
-    rejected.write.parquet(run_path(spark, f"{table.name}_quarantine"))
-    return accepted.count(), rejected.count()
+    if tables.version(wh.ARTICLES).number:
+        return
+    archive = wh.to_declared(Tables(spark, data_dir).article_store, wh.ARTICLES)
+    newest = archive.groupBy("url").agg(F.max_by(F.struct(*wh.ARTICLES.columns), "id").alias("a"))
+    tables.replace(wh.ARTICLES, newest.select("a.*"))
+
 
+def merge_article_batch(tables: TableStore, batch: DataFrame, as_of: datetime) -> None:
+    """Merge the accepted rows of a written :func:`news_batch.scored_batch` by url."""
+    tables.merge(wh.ARTICLES, batch.filter("accepted"), lambda stored, rows, last_id:
+                 wh.merge_articles(stored, rows, as_of, last_id, order_col="batch_order"))
 
-def load_declared_tables(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+
+def load_declared_tables(spark: SparkSession, data_dir: str, tables: TableStore | None = None,
+                         as_of: datetime | None = None) -> DataFrame:
     """Load the ratings results and the second source's articles into their
     declared tables; one row per table with the rows offered, accepted and
     rejected."""
-    results = analyses(spark, data_dir)
-    wire = nb.wire_articles(Tables(spark, data_dir).wire_articles, offset=0).withColumnRenamed("batch_order", "id")
-    offered = {
-        "mean_age_by_occupation": (results["mean_age"], wh.MEAN_AGE),
-        "top_rated_movies": (results["top_movies"], wh.TOP_MOVIES),
-        "top_genres_by_cohort": (results["top_genres"], wh.TOP_GENRES),
-        "similar_movies": (similar_columns(results["similar"]), wh.SIMILAR_MOVIES),
-        "articles": (wire, wh.ARTICLES),
-    }
-    as_of = as_of or datetime.now(timezone.utc)
-    counts = [(name, *load_declared(spark, rows, table, as_of)) for name, (rows, table) in offered.items()]
-    return spark.createDataFrame([(name, good + bad, good, bad) for name, good, bad in counts],
-                                 "table_name string, rows_offered long, rows_accepted long, rows_rejected long")
-
-
-def typed_result_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create every stored table with its declared types if absent, and load
-    the stored articles into the articles table if it is still empty.  One row
-    per table: name, column count, stored rows."""
-    if spark.read.parquet(declared_path(spark, wh.ARTICLES)).isEmpty():
-        load_declared(spark, Tables(spark, data_dir).article_store, wh.ARTICLES, RUN_AS_OF)
+    tables, as_of = tables or new_store(spark), as_of or datetime.now(timezone.utc)
+    checked = store_results(spark, data_dir, tables, as_of)
+
+    article_table(spark, data_dir, tables)
+    path = run_path(spark, "articles_checked")
+    nb.scored_batch([nb.wire_articles(Tables(spark, data_dir).wire_articles, offset=0)]).write.parquet(path)
+    checked["articles"] = spark.read.parquet(path)
+    checked["articles"].filter("NOT accepted").write.parquet(run_path(spark, "articles_quarantine"))
+    merge_article_batch(tables, checked["articles"], as_of)
+
+    counts = [rows.agg(F.count("*").alias("offered"), F.count("reason").alias("rejected"))
+              .select(F.lit(name).alias("table_name"), F.col("offered").alias("rows_offered"),
+                      (F.col("offered") - F.col("rejected")).alias("rows_accepted"), F.col("rejected").alias("rows_rejected"))
+              for name, rows in checked.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def typed_result_tables(spark: SparkSession, data_dir: str, tables: TableStore | None = None) -> DataFrame:
+    """Create every declared table that is absent; the articles' starts with the
+    archive.  One row per table: name, column count, stored rows."""
+    tables = tables or new_store(spark)
+    article_table(spark, data_dir, tables)
     rows = []
     for table in wh.STORED_TABLES:
-        stored = spark.read.parquet(declared_path(spark, table))
-        rows.append((table.name, len(stored.columns), stored.count()))
+        tables.create(table)
+        rows.append((table.name, len(table.columns), tables.read(table).count()))
     return spark.createDataFrame(rows, "table_name string, column_count int, stored_rows long")

@@ -126,8 +126,6 @@ class TableStore:
         """
         before = self.version(table)
         touched = {r[0] for r in batch.select(self._bucket(table, before.buckets)).distinct().collect()}
-        if not touched:
-            return
         stored = self._read(table, [p for p in before.parts if p.bucket in touched])
         kept = [p for p in before.parts if p.bucket not in touched]
         self._write(table, merged(stored, batch, before.last_id), before, kept)

@@ -105,9 +105,10 @@ def test_declared_tables_set_rows_apart_that_do_not_fit(spark):
     reasons = {r.movie_id: r.reason for r in wh.check_declared(offered, wh.TOP_MOVIES).collect()}
     assert reasons == {1: None, 2: "title_too_long", 3: "null_title", 4: "rating_count_out_of_range",
                        5: "avg_rating_out_of_range"}
-    before = spark.read.parquet(st.declared_path(spark, wh.TOP_MOVIES)).count()
-    assert st.load_declared(spark, offered, wh.TOP_MOVIES, AS_OF) == (1, 4)
-    assert spark.read.parquet(st.declared_path(spark, wh.TOP_MOVIES)).count() == before + 1
+    tables = st.new_store(spark)
+    checked = st.merge_results(tables, offered, wh.TOP_MOVIES, AS_OF)
+    assert (checked.filter("reason IS NULL").count(), checked.filter("reason IS NOT NULL").count()) == (1, 4)
+    assert [r.movie_id for r in tables.read(wh.TOP_MOVIES).collect()] == [1]
 
 
 def test_changes_of_the_article_table_are_counted(spark, sf0001):

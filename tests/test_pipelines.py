@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import functions as F
 
 from cinewire.operators import articles as art
+from cinewire.operators import warehouse as wh
 from cinewire.plans import pipelines
 from cinewire.sources.tables import Tables
 
 
 def test_news_batch_merges_every_url_once(spark, sf001):
-    out = pipelines.run_news_batch(spark, sf001, run_id="manual__test")
-    merged = spark.read.parquet(out["articles_path"])
+    as_of = datetime(2025, 3, 1, tzinfo=timezone.utc)
+    out = pipelines.run_news_batch(spark, sf001, as_of, run_id="manual__test")
+    merged = out["articles"]
     store = Tables(spark, sf001).article_store
     assert merged.count() == merged.select("url").distinct().count()
     assert merged.join(store.select("url"), "url", "left_anti").filter(
-        F.col("change") != "insert").count() == 0
+        (F.col("created_at") != wh.instant(as_of)) | (F.col("updated_at") != wh.instant(as_of))).count() == 0
+    assert merged.filter(F.col("updated_at") == wh.instant(as_of)).count() == out["changed"]
     assert store.join(merged.select("url"), "url", "left_anti").count() == 0
     batch = spark.read.parquet(out["batch_path"])
     accepted_urls = batch.filter("accepted").select("url").distinct().count()
@@ -35,8 +40,7 @@ def test_news_batch_merges_every_url_once(spark, sf001):
 
 
 def test_stored_ids_and_times_survive_the_merge(spark, sf001):
-    out = pipelines.run_news_batch(spark, sf001)
-    merged = spark.read.parquet(out["articles_path"]).alias("m")
+    merged = pipelines.run_news_batch(spark, sf001)["articles"].alias("m")
     store = Tables(spark, sf001).article_store.alias("s")
     joined = merged.join(store, "url")
     assert joined.filter(F.col("m.id") != F.col("s.id")).count() == 0

@@ -72,7 +72,10 @@ def test_upsert_mean_age_replaces_known_keys_and_keeps_stale_ones(spark, sf001):
     stored = spark.createDataFrame(
         [("no-such-occupation", Decimal("40.00"), 3, None, 39, 41, old, old),
          (known, Decimal("99.99"), 1, Decimal("0.00"), 99, 99, old, old)], MEAN_AGE_STORED)
-    got = {r.occupation: r for r in st.upsert_mean_age(spark, sf001, stored).collect()}
+    tables = st.new_store(spark)
+    tables.replace(wh.MEAN_AGE, stored)
+    got = {r.occupation: r for r in st.upsert_mean_age(spark, sf001, tables).collect()}
+    assert {r.occupation: r.mean_age for r in tables.read(wh.MEAN_AGE).collect()} == {k: r.mean_age for k, r in got.items()}
     assert set(got) == set(fresh) | {"no-such-occupation"}
     assert got["no-such-occupation"].mean_age == Decimal("40.00")
     assert got["no-such-occupation"].std_dev is None
