@@ -18,7 +18,8 @@ from cinewire.operators import similarity as sim
 from cinewire.operators import splits
 from cinewire.operators import warehouse as wh
 from cinewire.sources.tables import Tables, table_path
-from cinewire.streaming.incremental import compact_articles, current_articles, start_article_stream
+from cinewire.streaming.incremental import (
+    compact_articles, current_articles, deal_out_articles, merge_feed_batch, start_article_stream)
 from tests.conftest import data_dir
 
 
@@ -117,6 +118,21 @@ def test_article_table_does_not_depend_on_the_trigger_size(spark, sf0001):
     assert 0 < written < t.article_store.count() + matching.count()
 
 
+def test_a_batch_reads_only_the_buckets_of_its_urls(spark, sf0001):
+    t = Tables(spark, sf0001)
+    root = tempfile.mkdtemp(prefix="cinewire-stream-buckets-")
+    initial = table_path(sf0001, "article_store")
+    deal_out_articles(spark, f"{root}/out", initial, buckets=8)
+    merge_feed_batch(spark, t.feed_batches, 0, t.article_pages, f"{root}/out", initial)
+    whole = current_articles(spark, f"{root}/out", initial)
+    some = current_articles(spark, f"{root}/out", initial, buckets=[3, 6])
+    expected = whole.filter(F.pmod(F.xxhash64("url"), F.lit(8)).isin(3, 6))
+    assert _rows(some) == _rows(expected) and 0 < some.count() < whole.count() / 2
+    plan = some._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert scans and all("_bucket" in line.split("PartitionFilters:")[1].split("PushedFilters")[0] for line in scans)
+
+
 def test_a_damaged_version_log_is_an_error(spark, sf0001):
     root = tempfile.mkdtemp(prefix="cinewire-stream-log-")
     os.makedirs(f"{root}/versions")
