@@ -189,16 +189,25 @@ def _kept(text: np.ndarray, spans: list[tuple[int, int]]) -> bytes:
 
 
 def _with_spans(docs: DataFrame, length: int, name: str) -> DataFrame:
-    spans = repeated_spans(docs, length).groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias(name))
-    return docs.join(spans, "doc_id", "left").select(*docs.columns, name)
+    """``docs`` with the repeated spans of each row's own text.
+
+    Rows are told apart by id and text, so neither a repeated nor a null id
+    passes the spans of one text to another.
+    """
+    key = free_name(docs, "row_key")
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    spans = (repeated_spans(keyed.select(F.col(key).alias("doc_id"), "text"), length)
+             .groupBy(F.col("doc_id").alias(key)).agg(F.collect_set(F.struct("start", "stop")).alias(name)))
+    return keyed.join(spans, key, "left").select(*docs.columns, name)
 
 
 def removal_report(docs: DataFrame, length: int = 400) -> DataFrame:
     """What removing every repeated string of ``length`` bytes does to each text.
 
     Returns per document ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``
-    (separate removed runs) and ``kept_sha256`` of the bytes that remain.  A
-    null text counts as empty.
+    (separate removed runs), ``kept_sha256`` of the bytes that remain and these as
+    ``text``, without characters that a cut leaves incomplete.  A null text counts
+    as empty.  Rows that share an id or have none are judged each by its own text.
     """
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,15 +215,16 @@ def removal_report(docs: DataFrame, length: int = 400) -> DataFrame:
             out = []
             for text, found in zip(byte_views(batch.column(1)), batch.column(2).to_pylist()):
                 spans = _merged(found)
+                kept = _kept(text, spans)
                 out.append((len(text), sum(b - a for a, b in spans), len(spans),
-                            hashlib.sha256(_kept(text, spans)).hexdigest()))
-            columns = [pa.array(x) for x in zip(*out)] or [pa.array([], t) for t in
-                                                           (pa.int64(), pa.int64(), pa.int64(), pa.string())]
+                            hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "ignore")))
+            columns = [pa.array(x) for x in zip(*out)] or [pa.array([], t) for t in (
+                pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string())]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns],
-                                             ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+                                             ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"])
 
     return _with_spans(docs.select("doc_id", "text"), length, "spans").mapInArrow(
-        batches, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+        batches, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, text string")
 
 
 def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from cinewire.llm import repeats
+from tests.llm.conftest import prose
 
 
 def slow_report(texts: dict, length: int) -> dict:
@@ -30,7 +31,10 @@ def test_matches_brute_force(odd_docs, monkeypatch, crowd, length):
     monkeypatch.setattr(repeats, "CROWD", crowd)
     monkeypatch.setattr(repeats, "BLOCK", 1500)  # long texts in several blocks
     expected = slow_report({r.doc_id: r.text for r in odd_docs.collect()}, length)
-    assert {r[0]: tuple(r[1:]) for r in repeats.removal_report(odd_docs, length).collect()} == expected
+    report = repeats.removal_report(odd_docs, length).collect()
+    assert {r[0]: tuple(r[1:5]) for r in report} == expected
+    texts = {r.doc_id: r.text or "" for r in odd_docs.collect()}
+    assert all(r.text == texts[r.doc_id] if not r.n_removed else len(r.text) < len(texts[r.doc_id]) for r in report)
 
 
 def test_texts_without_repeats(odd_docs):
@@ -47,5 +51,17 @@ def test_texts_without_repeats(odd_docs):
             assert row == before[doc]
 
 
+def test_rows_that_share_an_id_or_have_none_keep_their_own_text(spark):
+    passage, clean, other = prose(31, 60), prose(32, 200), prose(33, 200)
+    rows = [(3, clean), (3, f"{prose(34, 20)} {passage}"), (None, f"{passage} {prose(35, 20)}"), (None, other)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.text for r in repeats.without_repeats(docs, 200).collect()}
+    assert len(got) == 4 and {clean, other} <= got
+    cut = got - {clean, other}
+    assert all(passage[:200] not in text and 20 <= len(text.split()) <= 22 for text in cut)
+    report = repeats.removal_report(docs, 200).collect()
+    assert sorted(r.n_spans for r in report) == [0, 0, 1, 1] and {r.text for r in report} == got
+
+
 def test_empty_table(odd_docs):
     assert repeats.removal_report(odd_docs.limit(0)).count() == 0
