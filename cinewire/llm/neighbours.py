@@ -6,7 +6,9 @@ which the largest inner product is the smallest distance.  A few Gaussian
 distance is the true one times a chi-square variable.  A kd-tree over the
 projections returns its leaves nearest first; their vectors are verified on
 the original components, until the chi-square test says that a vector as near
-as the worst one found would hardly lie as far off as the next leaf.
+as the worst one found would hardly lie as far off as the nearest of the next
+leaf.  Queries of one cell are searched together, so that a leaf is compared with
+all queries that still need it at once.
 
 The upper levels of the tree, fitted on a sample, deal the vectors to cells
 that are searched in parallel.  A query first searches its own cell and then,
@@ -30,6 +32,8 @@ PLANES = 8
 LEAF_ROWS = 64
 CELL_ROWS = 16_384
 SAMPLE_ROWS = 20_000
+QUERY_ROWS = 256  # queries searched together
+STEP_LEAVES = 16  # leaves verified between two tests
 HITS = "query_id long, vec_id long, score double"
 
 
@@ -39,6 +43,15 @@ def chance_beyond(x: np.ndarray) -> np.ndarray:
     return np.exp(-half) * sum(half ** k / math.factorial(k) for k in range(PLANES // 2))
 
 
+def test_limit(doubt: float) -> float:
+    """The chi-square value that is exceeded with probability ``doubt``."""
+    low, high = 0.0, 1000.0
+    while high - low > 1e-9 * high:
+        middle = (low + high) / 2
+        low, high = (middle, high) if chance_beyond(middle) > doubt else (low, middle)
+    return high
+
+
 def box_distance(point: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     """Squared distance of a point from each box; 0 inside."""
     return (np.maximum(np.maximum(low - point, point - high), 0) ** 2).sum(-1)
@@ -115,34 +128,44 @@ class Index:
         parts = leaves(points := projection.rows(vectors), LEAF_ROWS)
         order = np.concatenate(parts) if parts else np.zeros(0, np.int64)
         self.ids, self.vectors, self.length = ids[order], vectors[order], projection.length
-        self.ends = np.cumsum([len(p) for p in parts])
-        self.low = np.array([points[p].min(0) for p in parts])
-        self.high = np.array([points[p].max(0) for p in parts])
+        self.points = points[order]
+        self.starts = np.cumsum([0, *(len(p) for p in parts)])
 
-    def search(self, vector: np.ndarray, point: np.ndarray, k: int, worst: float, doubt: float) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and inner products of the ``k`` nearest found, nearest first.
+    def search(self, vectors: np.ndarray, points: np.ndarray, k: int, worst: np.ndarray,
+               doubt: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query numbers, ids and inner products of the ``k`` nearest found to each query.
 
-        ``worst`` is the k-th best inner product known from elsewhere.  The
-        search ends when a vector beyond it would lie as far off as the next
-        leaf with a probability under ``doubt``.
+        ``worst`` is the k-th best inner product known from elsewhere.  A query
+        leaves out the leaves whose nearest projected vector lies so far off
+        that one beyond ``worst`` would do so with a probability under ``doubt``.
         """
-        far = box_distance(point, self.low, self.high)
-        size = np.linalg.norm(vector) * self.length
-        ids, scores = np.zeros(0, np.int64), np.zeros(0)
-        order, step = np.argsort(far), 4
-        for at in range(0, len(order), step):
-            squared = max(2 - 2 * worst / size, 1e-12)
-            if chance_beyond(far[order[at]] / squared) < doubt:
-                break
-            rows = np.concatenate([np.arange(self.ends[j - 1] if j else 0, self.ends[j]) for j in order[at:at + step]])
-            found = (self.vectors[rows] * vector).sum(1)
-            near = found >= worst
-            ids, scores = np.r_[ids, self.ids[rows[near]]], np.r_[scores, found[near]]
-            best = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[best], scores[best]
-            if len(ids) == k:
-                worst = max(worst, scores[-1])
-        return ids, scores
+        size = np.linalg.norm(vectors, axis=1) * self.length
+        apart = (points ** 2).sum(1)[:, None] + (self.points ** 2).sum(1) - 2 * points @ self.points.T
+        far = np.minimum.reduceat(apart, self.starts[:-1], axis=1)
+        order, limit = np.argsort(far.mean(0)), test_limit(doubt)
+        worst, top = worst.copy(), np.full((len(vectors), k), -np.inf)
+        hits = []
+        for at in range(0, len(order), STEP_LEAVES):
+            step = order[at:at + STEP_LEAVES]
+            squared = np.maximum(2 - 2 * np.maximum(worst, -size) / size, 1e-12)
+            still = np.flatnonzero((far[:, step] <= limit * squared[:, None]).any(1))
+            if not len(still):
+                continue
+            rows = np.concatenate([np.arange(self.starts[j], self.starts[j + 1]) for j in step])
+            found = vectors[still] @ self.vectors[rows].T
+            both = np.concatenate([top[still], found], axis=1)
+            top[still] = np.partition(both, both.shape[1] - k, axis=1)[:, -k:]
+            # A product of matrices may differ in its last digits, so a little less than the worst is kept too.
+            worst[still] = np.maximum(worst[still], top[still].min(1) - 1e-12 * size[still])
+            query, row = np.nonzero(found >= worst[still][:, None])
+            hits.append((still[query], rows[row]))
+        query, row = (np.concatenate(x) for x in zip(*hits)) if hits else (np.zeros(0, np.int64),) * 2
+        scores = np.concatenate([(vectors[query[j:j + 4096]] * self.vectors[row[j:j + 4096]]).sum(1)
+                                 for j in range(0, len(query), 4096)] or [np.zeros(0)])
+        best = np.lexsort((self.ids[row], -scores, query))
+        query, row, scores = query[best], row[best], scores[best]
+        place = np.arange(len(query)) - np.searchsorted(query, query)
+        return query[place < k], self.ids[row[place < k]], scores[place < k]
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -215,21 +238,25 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, doubt: float =
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come by cell, its vectors before its queries."""
         projection, _ = held.value
-        now, ids, vectors, index = None, [], [], None
+        now, parts, index = None, [], None
         for batch in batches:
             out = []
-            matrix = _matrix(batch.column(3)) if len(batch) else np.zeros((0, 1))
-            points = projection.queries(matrix) if len(batch) else matrix
-            for i, (cell, asks, own, bound) in enumerate(zip(*(batch.column(j).to_pylist() for j in (0, 1, 2, 4)))):
-                if cell != now:
-                    now, ids, vectors, index = cell, [], [], None
-                if not asks:
-                    ids.append(own)
-                    vectors.append(matrix[i])
-                elif ids:
-                    index = index or Index(np.array(ids), np.array(vectors), projection)
-                    found, scores = index.search(matrix[i], points[i], k + 1, -np.inf if bound is None else bound, doubt)
-                    out.append((np.full(len(found), own), found, scores))
+            if len(batch):
+                cell, asks, own = (batch.column(j).to_numpy(zero_copy_only=False) for j in (0, 1, 2))
+                matrix, bounds = _matrix(batch.column(3)), batch.column(4).fill_null(-np.inf).to_numpy()
+                edges = np.flatnonzero((np.diff(cell) != 0) | (np.diff(asks.astype(int)) != 0)) + 1
+                for a, b in zip([0, *edges], [*edges, len(batch)]):
+                    if cell[a] != now:
+                        now, parts, index = cell[a], [], None
+                    if not asks[a]:
+                        parts.append((own[a:b], matrix[a:b]))
+                    elif parts:
+                        index = index or Index(*(np.concatenate(x) for x in zip(*parts)), projection)
+                        for j in range(a, b, QUERY_ROWS):
+                            some = slice(j, min(j + QUERY_ROWS, b))
+                            query, ids, scores = index.search(
+                                matrix[some], projection.queries(matrix[some]), k + 1, bounds[some], doubt)
+                            out.append((own[some][query], ids, scores))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(x)) for x in zip(*out)] or [pa.array([], t) for t in
                                                                      (pa.int64(), pa.int64(), pa.float64())],
