@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinewire.functions.numeric import round_half_even
 from cinewire.functions.text import clean_text, parse_post_date, parse_post_instant
 
 # Tracked keywords, in priority order, and picks per keyword.
@@ -246,3 +247,33 @@ def pages_to_crawl(feed: DataFrame, pages: DataFrame,
               .when(F.col("last_success_at") < F.col("_updated"), "stale"))
     return (wanted.join(tried, "url", "left").withColumn("reason", reason).filter(F.col("reason").isNotNull())
             .select("url", "reason", F.coalesce("_attempts", F.lit(0)).alias("attempts"), "last_success_at"))
+
+
+TERM = r"[\p{L}\p{M}\p{N}]+"
+
+
+def rising_terms(feed: DataFrame, top_n: int = 20) -> DataFrame:
+    """Per month, the words whose share of posts rose most against all months before.
+
+    Words are runs of letters, marks and numbers of a post's title and excerpt,
+    lower-cased; a post counts once per word, in the month (UTC) of its last
+    update.  The first month has nothing to compare with and gives no rows.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(parse_post_instant("updated_at")) / 86400).cast("int"))
+    text = F.lower(F.concat_ws(" ", "title", "excerpt"))
+    posts = latest_post_versions(feed).select(
+        F.trunc(day, "month").alias("month"), F.array_distinct(F.regexp_extract_all(text, F.lit(TERM), F.lit(0))).alias("terms")
+    ).filter("month IS NOT NULL")
+    earlier = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    months = posts.groupBy("month").agg(F.count("*").alias("posts")).withColumn("prior", F.sum("posts").over(earlier))
+    of_term = Window.partitionBy("term").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    terms = (posts.select("month", F.explode("terms").alias("term")).groupBy("month", "term")
+             .agg(F.count("*").alias("post_count"))
+             .withColumn("before", F.coalesce(F.sum("post_count").over(of_term), F.lit(0))))
+    share, prior_share = F.col("post_count") / F.col("posts"), F.col("before") / F.col("prior")
+    risen = (terms.join(F.broadcast(months.filter("prior IS NOT NULL")), "month")  # a row per calendar month
+             .select("month", "term", "post_count", share.alias("share"), prior_share.alias("prior_share"),
+                     round_half_even(share - prior_share, 6).alias("rise")).filter("rise > 0"))
+    order = Window.partitionBy("month").orderBy(F.desc("rise"), "term")
+    return (risen.withColumn("term_rank", F.row_number().over(order)).filter(F.col("term_rank") <= top_n)
+            .select("month", "term_rank", "term", "post_count", "share", "prior_share", "rise"))

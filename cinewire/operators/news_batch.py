@@ -24,25 +24,40 @@ ARTICLE_FIELDS = ["source", "keyword", "title", "url", "published_date", "excerp
 TEXT_FIELDS = ["title", "excerpt", "full_text"]
 
 
+def ordered_posts(feed: DataFrame, keywords: Sequence[str] = art.DEFAULT_KEYWORDS) -> DataFrame:
+    """The latest version of all posts that match a keyword, newest first in
+    ``batch_order``.  A post belongs to the first keyword it matches."""
+    posts = art.with_first_keyword(art.latest_post_versions(feed), keywords)
+    age = F.coalesce(-F.unix_micros(parse_post_instant("updated_at")), F.lit((1 << 63) - 1))
+    return with_global_position(posts.withColumn("_age", age), ["_age", "id"], "batch_order")
+
+
 def feed_articles(feed: DataFrame, pages: DataFrame, keywords: Sequence[str] = art.DEFAULT_KEYWORDS,
                   source: str = FEED_SOURCE) -> DataFrame:
-    """Articles for all posts that match a keyword, in their latest version.
+    """Articles for all posts that match a keyword.
 
-    A post belongs to the first keyword it matches.  Text is as landed; bodies
-    are extracted from the crawled pages.
+    Text is as landed; bodies are extracted from the crawled pages.
     """
-    posts = art.with_first_keyword(art.latest_post_versions(feed), keywords)
-    age = F.coalesce(-F.unix_micros(parse_post_instant("updated_at")), F.lit((1 << 63) - 1))
-    ordered = with_global_position(posts.withColumn("_age", age), ["_age", "id"], "batch_order")
-    return post_articles(ordered, pages, source)
+    return post_articles(ordered_posts(feed, keywords), pages, source)
+
+
+def scored_posts(feed: DataFrame, pages: DataFrame, keywords: Sequence[str] = art.DEFAULT_KEYWORDS) -> DataFrame:
+    """Cleaned and scored articles for all posts that match a keyword, with their ``id``.
+
+    No rule is checked: a missing title becomes an empty one.
+    """
+    articles = post_articles(ordered_posts(feed, keywords), pages, FEED_SOURCE, ["id"])
+    return sen.with_scores(articles.withColumns({c: clean_text(c) for c in TEXT_FIELDS}))
 
 
-def post_articles(posts: DataFrame, pages: DataFrame, source: str = FEED_SOURCE) -> DataFrame:
-    """Posts with a keyword and ``batch_order`` in article form, with their pages' text."""
+def post_articles(posts: DataFrame, pages: DataFrame, source: str = FEED_SOURCE,
+                  keep: Sequence[str] = ()) -> DataFrame:
+    """Posts with a keyword and ``batch_order`` in article form, with their pages' text
+    and the post columns to ``keep``."""
     body = ext.body_text("html")["text"]
     return art.with_pages(posts, pages).select(
         F.lit(source).alias("source"), "keyword", "title", "url",
-        parse_post_date("updated_at").alias("published_date"), "excerpt", body.alias("full_text"), "batch_order")
+        parse_post_date("updated_at").alias("published_date"), "excerpt", body.alias("full_text"), "batch_order", *keep)
 
 
 def wire_articles(wire: DataFrame, offset: int) -> DataFrame:
