@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cinewire.llm.corpus import saved
 from cinewire.operators.positions import with_global_position
 
 
@@ -83,15 +84,20 @@ def curve_shards(docs: DataFrame, columns: Sequence[str], shards: int = 40, bits
     for the record), ``text_crc32`` (null for a null text), ``law`` (always
     ``rows``: shards differ by one row at most), ``shard``, ``slot`` (place in
     the shard, from 0), ``grown_shard`` (null: rows move when shards are added)
-    and ``curve``.  Equal cells are ordered by the text's checksum and doc_id,
-    so equal texts stand side by side.
+    and ``curve``.  Equal texts stand side by side, at the first place on the curve
+    that one of them has; equal cells are ordered by the text's checksum and doc_id.
     """
-    rows = docs.select(
+    rows = saved(docs.select(
         "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long").alias("size"),
         F.crc32(F.encode("text", "UTF-8")).alias("text_crc32"),
-        curve_index(_steps(docs, {c: _as_number(docs, c) for c in columns}, bits), bits).alias("curve"))
+        curve_index(_steps(docs, {c: _as_number(docs, c) for c in columns}, bits), bits).alias("curve")))
+    # Texts are told apart by checksum and size; null texts by their missing checksum.
+    copies = (rows.groupBy(F.coalesce("text_crc32", F.lit(-1)).alias("text"), F.col("size").alias("text_size"))
+              .agg(F.min("curve").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    rows = (rows.join(copies, (F.coalesce("text_crc32", F.lit(-1)) == F.col("text")) & (F.col("size") == F.col("text_size")), "left")
+            .withColumn("curve", F.coalesce("first", "curve")).drop("text", "text_size", "first"))
     total = max(docs.count(), 1)
-    placed = with_global_position(rows, ["curve", "text_crc32", "doc_id"], "position")
+    placed = with_global_position(rows, ["curve", "text_crc32", "size", "doc_id"], "position")
     shard = F.expr(f"(position - 1) * {shards} div {total}")
     return (placed.withColumn("shard", shard.cast("int"))
             .withColumn("slot", F.expr(f"position - 1 - (shard * {total}L + {shards - 1}) div {shards}"))

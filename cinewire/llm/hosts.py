@@ -15,11 +15,18 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinewire.llm.corpus import saved
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Limits of a prior's weight, in pages.
 WEAKEST, STRONGEST = 1.0, 10_000.0
 
 
+# Suffixes of two labels under which anyone can register a domain.
+TWO_LABEL_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.ar", "com.au", "com.br",
+                      "com.cn", "com.mx", "com.sg", "com.tr", "com.tw", "gov.uk", "net.au", "org.au", "org.uk")
+
+
 class Rule(NamedTuple):
     """A verdict for a host with all its subdomains and paths that start with ``path``."""
 
@@ -69,19 +76,25 @@ def prior_weight(groups: DataFrame, mean: Column) -> float:
     return min(STRONGEST, max(WEAKEST, 1 / alike - 1)) if alike > 0 else STRONGEST
 
 
-def host_reputation(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
+def host_reputation(pages: DataFrame, outcomes: DataFrame,
+                    suffixes: Sequence[str] = TWO_LABEL_SUFFIXES) -> DataFrame:
     """Beta posterior of the share of good pages, for every host in ``pages``.
 
     ``pages`` has ``page_id`` and ``host``; ``outcomes`` has ``page_id`` and
-    ``good`` (boolean; null counts as unknown).  Returns ``host``, ``known``,
+    ``good`` (boolean; null counts as unknown).  A suffix is a host's last label, or
+    its last two if they are among ``suffixes``; the registered domain has one
+    label more.  Pages and outcomes that are repeated count each time.  Returns ``host``, ``known``,
     ``share`` (posterior mean) and ``deviation`` (its standard deviation).
     Without any known page every share is one half.
     """
     good = F.col("good").cast("long")
-    hosts = (pages.join(outcomes.select("page_id", "good"), "page_id", "left")
-             .groupBy("host").agg(F.count("good").alias("known"), F.coalesce(F.sum(good), F.lit(0)).alias("good"))
-             .withColumn("domain", F.substring_index("host", ".", -2))
-             .withColumn("suffix", F.substring_index("host", ".", -1)))
+    two = F.substring_index("host", ".", -2)
+    long = two.isin(list(suffixes))
+    # Every level adds up this table, so it is worked out once.
+    hosts = saved(pages.select("page_id", "host").join(outcomes.select("page_id", "good"), "page_id", "left")
+                  .groupBy("host").agg(F.count("good").alias("known"), F.coalesce(F.sum(good), F.lit(0)).alias("good"))
+                  .withColumn("domain", F.when(long, F.substring_index("host", ".", -3)).otherwise(two))
+                  .withColumn("suffix", F.when(long, two).otherwise(F.substring_index("host", ".", -1))))
     total, hits = hosts.agg(F.sum("known"), F.sum("good")).first()
     above = None
     expected = F.lit((hits or 0) / total if total else 0.5)
@@ -108,8 +121,9 @@ def judged_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[Rule] = (
     none fits), ``verdict`` and the host's ``share`` and ``upper_bound``.
     """
     parsed = with_host_and_path(pages)
-    known = host_reputation(parsed, outcomes).select(
-        "host", "share", (F.col("share") + deviations * F.col("deviation")).alias("upper_bound"))
+    # Written before the join, so that the pages of a host with very many can be split over tasks.
+    known = saved(host_reputation(parsed, outcomes).select(
+        "host", "share", (F.col("share") + deviations * F.col("deviation")).alias("upper_bound")))
     rule, verdict = longest_rule(rules)
     own = F.when(F.col("upper_bound") < least_share, "block").otherwise("allow")
     return parsed.join(known, "host", "left").select(

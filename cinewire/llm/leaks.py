@@ -1,9 +1,10 @@
 """Benchmark passages in a corpus, found by greedy string tiling.
 
 Runs of five words that a document shares with a benchmark item are seeds.
-For each document and item with a common seed, the longest common run of words
-that no earlier tile touches becomes a tile, again and again, until no run of
-five words is left.  An item counts as leaked if tiles cover enough of it, so
+From where one begins, the common run goes on as far as the words agree, so
+repetitive texts give a run per place, not one per pair of equal seeds.  For each
+document and item with a common seed, the longest run that no earlier tile touches
+becomes a tile, again and again, until no run of five words is left.  An item counts as leaked if tiles cover enough of it, so
 its sentences may stand in any order and with other text between them.
 """
 
@@ -24,6 +25,7 @@ from cinewire.llm.rolling import BASE, mix
 WORD = re.compile(r"\w+")
 # Benchmark text held by the driver and each task at once.
 BLOCK_BYTES = 16 << 20
+NO_WORD = -1  # before an item's first word
 
 
 class _Vocabulary(dict):
@@ -42,30 +44,38 @@ def run_hashes(words: np.ndarray, run: int) -> np.ndarray:
     return mix(out)
 
 
-def tile(item: np.ndarray, doc: np.ndarray, pairs: np.ndarray, run: int) -> int:
+def common_length(a: np.ndarray, b: np.ndarray) -> int:
+    """How many words from their start ``a`` and ``b`` have in common."""
+    most, step, at = min(len(a), len(b)), 32, 0
+    while at < most:
+        differ = np.flatnonzero(a[at:min(at + step, most)] != b[at:min(at + step, most)])
+        if len(differ):
+            return at + int(differ[0])
+        at, step = at + step, step * 4
+    return most
+
+
+def tile(item: np.ndarray, doc: np.ndarray, runs: list[tuple[int, int, int]], run: int) -> int:
     """How many words of ``item`` greedy tiles of ``run`` words or more cover.
 
-    ``pairs`` holds the positions (item, document) at which equal runs of
-    ``run`` words start.
+    ``runs`` holds the longest common runs: negative length, start in the item
+    and in the document.
     """
-    pairs = pairs[np.lexsort((pairs[:, 0], pairs[:, 1] - pairs[:, 0]))]
-    cut = np.flatnonzero((np.diff(pairs[:, 0]) != 1) | (np.diff(pairs[:, 1]) != 1)) + 1
-    starts = pairs[np.r_[0, cut]]
-    sizes = np.diff(np.r_[0, cut, len(pairs)]) + run - 1
-    runs = [(-int(n), int(i), int(j)) for n, (i, j) in zip(sizes, starts)]
     heapq.heapify(runs)
     in_item, in_doc = np.zeros(len(item), bool), np.zeros(len(doc), bool)
-    while runs:
+    left = len(item)
+    while runs and left >= run:
         n, i, j = heapq.heappop(runs)
         taken = in_item[i:i - n] | in_doc[j:j - n]
         if not taken.any():
             in_item[i:i - n] = in_doc[j:j - n] = True
+            left += n
             continue
         free = np.flatnonzero(np.diff(np.r_[True, taken, True].astype(np.int8)))
         for a, b in zip(free[::2], free[1::2]):  # what earlier tiles leave of the run
             if b - a >= run:
                 heapq.heappush(runs, (int(a - b), i + int(a), j + int(a)))
-    return int(in_item.sum())
+    return len(item) - left
 
 
 class Benchmark:
@@ -74,17 +84,18 @@ class Benchmark:
     def __init__(self, items: list[tuple[int, str]], run: int = 5, coverage: float = 0.8):
         self.run, self.coverage = run, coverage
         self.vocabulary = _Vocabulary()
-        self.ids, self.items, places = [], [], defaultdict(list)
+        self.ids, self.items = [], []
+        places = defaultdict(lambda: defaultdict(list))  # of a seed, by the word before it
         for item_id, text in items:
             words = WORD.findall(text.lower())
             if len(words) < run:
                 continue
             numbers = np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words], np.uint64)
             for at, seed in enumerate(run_hashes(numbers, run).tolist()):
-                places[seed].append((len(self.items), at))
+                places[seed][int(numbers[at - 1]) if at else NO_WORD].append((len(self.items), at))
             self.ids.append(item_id)
             self.items.append(numbers)
-        self.places = dict(places)
+        self.places = {seed: dict(by_word) for seed, by_word in places.items()}
         self.seeds = np.array(sorted(places), np.uint64)
 
     def leaks(self, text: str | None) -> list[tuple[int, int, int]]:
@@ -94,16 +105,21 @@ class Benchmark:
         doc = np.fromiter(map(self.vocabulary.__getitem__, WORD.findall(text.lower())), np.uint64)
         hashes = run_hashes(doc, self.run)
         at = np.minimum(np.searchsorted(self.seeds, hashes), len(self.seeds) - 1)
-        pairs = defaultdict(list)
+        runs = defaultdict(list)
         for j in np.flatnonzero(self.seeds[at] == hashes).tolist():
-            for item, i in self.places[int(hashes[j])]:
-                if np.array_equal(self.items[item][i:i + self.run], doc[j:j + self.run]):
-                    pairs[item].append((i, j))
+            before = int(doc[j - 1]) if j else None
+            for word, starts in self.places[int(hashes[j])].items():
+                if word == before:
+                    continue  # a run that began earlier
+                for item, i in starts:
+                    n = common_length(self.items[item][i:], doc[j:])
+                    if n >= self.run:
+                        runs[item].append((-n, i, j))
         found = []
-        for item, shared in pairs.items():
+        for item, shared in runs.items():
             words = len(self.items[item])
-            if len({i for i, _ in shared}) + (self.run - 1) * len(shared) >= self.coverage * words:
-                covered = tile(self.items[item], doc, np.array(shared), self.run)
+            if -sum(n for n, _, _ in shared) >= self.coverage * words:
+                covered = tile(self.items[item], doc, shared, self.run)
                 if covered >= self.coverage * words:
                     found.append((self.ids[item], covered, words))
         return found

@@ -35,6 +35,24 @@ def test_shards_are_even_and_complete(odd_docs):
     assert curve_shards(odd_docs.limit(0), ["lang"]).count() == 0
 
 
+def test_equal_texts_stand_side_by_side(spark):
+    # Made-up documents: every text occurs in several languages and sources.
+    rows = [(k, None if k % 20 == 19 else f"text {k % 20}", "xyz"[k % 3], f"s{k % 7}", k) for k in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    placed = sorted((r.shard, r.slot, r.text_crc32) for r in curve_shards(docs, ["lang", "source", "n_chars"], 8).collect())
+    texts = [crc for _, _, crc in placed]
+    assert sum(a != b for a, b in zip(texts, texts[1:])) == 19
+    assert len({(shard, slot) for shard, slot, _ in placed}) == 400
+
+
+def test_registered_domains_below_two_label_suffixes(spark):
+    names = [f"{d}.co.uk" for d in ("bad", "good")]
+    rows = [(f"{h}.{d}", d.startswith("good")) for d in names for h in "ab" for _ in range(40)] + [("new." + d, None) for d in names]
+    pages = spark.createDataFrame([(k, h, g) for k, (h, g) in enumerate(rows)], "page_id long, host string, good boolean")
+    got = {r.host: r.share for r in hosts.host_reputation(pages, pages.select("page_id", "good")).collect()}
+    assert got["new.bad.co.uk"] < 0.2 < 0.8 < got["new.good.co.uk"]
+
+
 def test_urls_are_split_and_judged_by_the_longest_rule(spark):
     urls = ["HTTP://A.Example.COM/en/x?q=1", "https://example.com#top", "https://www.example.com/en/", None, "no url",
             "http://b.net/fr/1", "http://notexample.com/en/", "http://x.org?u=http://y.com/"]

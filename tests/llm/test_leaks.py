@@ -1,5 +1,10 @@
 from __future__ import annotations
 
+import random
+import time
+
+import pytest
+
 from cinewire.llm import leaks
 from tests.llm.conftest import prose
 
@@ -31,3 +36,42 @@ def test_a_tile_uses_each_word_once(spark):
 
 def test_no_items(spark, odd_docs):
     assert leaks.benchmark_leaks(odd_docs, items(spark, [])).count() == 0
+
+
+def slow_tiles(item: list[str], doc: list[str], run: int) -> int:
+    """Greedy string tiling as defined: mark the longest free common run, first in item, then in document."""
+    in_item, in_doc = [False] * len(item), [False] * len(doc)
+    while True:
+        best = (0, 0, 0)
+        for i in range(len(item)):
+            for j in range(len(doc)):
+                n = 0
+                while (i + n < len(item) and j + n < len(doc) and item[i + n] == doc[j + n]
+                       and not in_item[i + n] and not in_doc[j + n]):
+                    n += 1
+                best = max(best, (n, -i, -j))
+        n, i, j = best[0], -best[1], -best[2]
+        if n < run:
+            return sum(in_item)
+        in_item[i:i + n] = in_doc[j:j + n] = [True] * n
+
+
+@pytest.mark.parametrize("letters", [1, 2, 3, 12])
+def test_covered_words_match_brute_force(letters):
+    rng = random.Random(letters)
+    for _ in range(60):
+        item = rng.choices("abcdefghijkl"[:letters], k=rng.randint(5, 30))
+        doc = rng.choices("abcdefghijkl"[:letters] + "z", k=rng.randint(1, 40))
+        if rng.random() < 0.7:
+            cut = rng.randint(0, len(item))
+            doc += item[cut:] + ["z"] + item[:cut]
+        prepared = leaks.Benchmark([(1, " ".join(item))], coverage=0.01)
+        covered = sum(n for _, n, _ in prepared.leaks(" ".join(doc)))
+        assert covered == slow_tiles(item, doc, 5)
+
+
+def test_repetitive_texts_take_little_time():
+    prepared = leaks.Benchmark([(1, "zero " * 200), (2, "zero " * 150 + prose(41, 20))])
+    start = time.process_time()
+    assert prepared.leaks("zero " * 100_000) == [(1, 200, 200), (2, 150, 170)]
+    assert time.process_time() - start < 5
