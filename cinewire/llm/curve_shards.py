@@ -77,6 +77,22 @@ def curve_index(axes: Sequence[Column], bits: int) -> Column:
     return _with(gray, index)
 
 
+def _copies_together(rows: DataFrame, total: int) -> DataFrame:
+    """``rows`` with ``curve`` at the first place that a row of the same text has.
+
+    Texts are told apart by checksum and size; null texts are copies too.
+    """
+    text = F.coalesce("text_crc32", F.lit(-1))
+    copies = saved(rows.groupBy(text.alias("text"), F.col("size").alias("text_size"))
+                   .agg(F.min("curve").alias("first"), F.count("*").alias("n")).where("n > 1"))
+    same, own = (text == F.col("text")) & (F.col("size") == F.col("text_size")), rows.columns
+    # At most a thousand texts make up more than a thousandth of the rows each; their rows aren't moved.
+    many = F.col("n") * 1000 > total
+    near = rows.join(F.broadcast(copies.where(many)), same, "left")
+    rest = near.where("first IS NULL").select(own).join(copies.where(~many), same, "left")
+    return near.where("first IS NOT NULL").union(rest).withColumn("curve", F.coalesce("first", "curve")).select(own)
+
+
 def curve_shards(docs: DataFrame, columns: Sequence[str], shards: int = 40, bits: int = 4) -> DataFrame:
     """Put all documents into ``shards`` runs along the curve through ``columns``.
 
@@ -91,13 +107,8 @@ def curve_shards(docs: DataFrame, columns: Sequence[str], shards: int = 40, bits
         "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long").alias("size"),
         F.crc32(F.encode("text", "UTF-8")).alias("text_crc32"),
         curve_index(_steps(docs, {c: _as_number(docs, c) for c in columns}, bits), bits).alias("curve")))
-    # Texts are told apart by checksum and size; null texts by their missing checksum.
-    copies = (rows.groupBy(F.coalesce("text_crc32", F.lit(-1)).alias("text"), F.col("size").alias("text_size"))
-              .agg(F.min("curve").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    rows = (rows.join(copies, (F.coalesce("text_crc32", F.lit(-1)) == F.col("text")) & (F.col("size") == F.col("text_size")), "left")
-            .withColumn("curve", F.coalesce("first", "curve")).drop("text", "text_size", "first"))
-    total = max(docs.count(), 1)
-    placed = with_global_position(rows, ["curve", "text_crc32", "size", "doc_id"], "position")
+    total = max(rows.count(), 1)
+    placed = with_global_position(_copies_together(rows, total), ["curve", "text_crc32", "size", "doc_id"], "position")
     shard = F.expr(f"(position - 1) * {shards} div {total}")
     return (placed.withColumn("shard", shard.cast("int"))
             .withColumn("slot", F.expr(f"position - 1 - (shard * {total}L + {shards - 1}) div {shards}"))
