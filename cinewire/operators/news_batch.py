@@ -10,14 +10,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinewire.functions.text import clean_text, parse_post_date, parse_post_instant
 from cinewire.operators import articles as art
 from cinewire.operators import extract as ext
 from cinewire.operators import sentiment as sen
+from cinewire.operators import warehouse as wh
 from cinewire.operators.positions import with_global_position
+from cinewire.session import run_path
+from cinewire.sources.table_store import TableStore
 
 FEED_SOURCE = "feed"
 ARTICLE_FIELDS = ["source", "keyword", "title", "url", "published_date", "excerpt", "full_text"]
@@ -54,12 +57,32 @@ def post_articles(posts: DataFrame, pages: DataFrame, source: str = FEED_SOURCE,
                   keep: Sequence[str] = ()) -> DataFrame:
     """Posts with a keyword and ``batch_order`` in article form, with their pages' text
     and the post columns to ``keep``."""
-    body = ext.body_text("html")["text"]
-    return art.with_pages(posts, pages).select(
+    return _in_article_form(art.with_pages(posts, pages), ext.body_text("html")["text"], source, keep)
+
+
+def _in_article_form(posts: DataFrame, body: Column, source: str, keep: Sequence[str] = ()) -> DataFrame:
+    return posts.select(
         F.lit(source).alias("source"), "keyword", "title", "url",
         parse_post_date("updated_at").alias("published_date"), "excerpt", body.alias("full_text"), "batch_order", *keep)
 
 
+def post_articles_with_known_texts(posts: DataFrame, pages: DataFrame, tables: TableStore,
+                                   source: str = FEED_SOURCE) -> DataFrame:
+    """As :func:`post_articles`, but only pages that ``tables`` doesn't know are parsed.
+
+    Their texts are kept there under a hash of the page.
+    """
+    with_page = art.with_pages(posts, pages).withColumn("page", F.md5("html"))
+    fresh = (with_page.select("page", "html").join(tables.read(wh.PAGE_TEXTS).select("page"), "page", "left_anti")
+             .dropDuplicates(["page"]).select("page", ext.body_text("html")["text"].alias("text")))
+    path = run_path(tables.spark, "parsed_pages")
+    fresh.write.parquet(path)
+    parsed = tables.spark.read.parquet(path)
+    if not parsed.isEmpty():
+        tables.merge(wh.PAGE_TEXTS, parsed, lambda stored, rows, _: stored.unionByName(rows))
+    return _in_article_form(with_page.drop("html").join(tables.read(wh.PAGE_TEXTS), "page", "left"), F.col("text"), source)
+
+
 def wire_articles(wire: DataFrame, offset: int) -> DataFrame:
     """Second-source rows in article form, text as landed, ordered after ``offset``."""
     return wire.withColumn("published_date", parse_post_date("published_date")).select(

@@ -93,6 +93,9 @@ RATINGS_RUNS = TypedTable("ratings_runs", (
     Field("similar_movies_count", I), Field("status", S, True, 20), Field("error_message", S),
     Field("created_at", TS)))
 
+# Body text of crawled pages by the MD5 of their HTML, so that no page is parsed twice.
+PAGE_TEXTS = TypedTable("page_texts", (Field("page", S, True, 32), Field("text", S)), ("page",), large=True)
+
 STORED_TABLES = (ARTICLES, NEWS_RUNS, MEAN_AGE, TOP_MOVIES, TOP_GENRES, SIMILAR_MOVIES, RATINGS_RUNS)
 
 

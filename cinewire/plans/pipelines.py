@@ -49,7 +49,10 @@ def run_news_batch(spark: SparkSession, data_dir: str, as_of: datetime | None =
     t = Tables(spark, data_dir)
     as_of = as_of or datetime.now(timezone.utc)
     run_id = run_id or f"manual__{new_run_id()}"
-    feed = nb.feed_articles(t.feed_batches, t.article_pages)
+    if tables:  # shared with earlier runs, which have parsed most pages
+        feed = nb.post_articles_with_known_texts(nb.ordered_posts(t.feed_batches), t.article_pages, tables)
+    else:
+        feed = nb.feed_articles(t.feed_batches, t.article_pages)
     landed = t.feed_batches.agg(F.sum(F.greatest(F.size("posts"), F.lit(0)))).first()[0]
     wire = nb.wire_articles(t.wire_articles, offset=landed or 0)
     batch_path = run_path(spark, "news_batch")

@@ -9,7 +9,7 @@ break a table's declaration go to quarantine.  Scheduled jobs share
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +21,7 @@ from cinewire.operators import reports as rep
 from cinewire.operators import similarity as sim
 from cinewire.operators import warehouse as wh
 from cinewire.plans import ratings_jobs as rj
-from cinewire.plans.news_jobs import append_run_rows
+from cinewire.plans.news_jobs import append_run_rows, log_change
 from cinewire.session import run_path
 from cinewire.sources.table_store import TableStore
 from cinewire.sources.tables import Tables
@@ -363,6 +363,13 @@ def merge_article_batch(tables: TableStore, batch: DataFrame, as_of: datetime) -
                  wh.merge_articles(stored, rows, as_of, last_id, order_col="batch_order"))
 
 
+def expire_shared_articles(tables: TableStore, as_of: datetime, days_old: int = 30) -> int:
+    """Drop articles created more than ``days_old`` days before ``as_of``; logs and returns how many."""
+    deleted = tables.expire(wh.ARTICLES, as_of - timedelta(days=days_old))
+    log_change(tables.spark, "expire", deleted, as_of)
+    return deleted
+
+
 def load_declared_tables(spark: SparkSession, data_dir: str, tables: TableStore | None = None,
                          as_of: datetime | None = None) -> DataFrame:
     """Load the ratings results and the second source's articles into their

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cinewire.operators import articles as art
 from cinewire.operators import warehouse as wh
 from cinewire.plans import pipelines
+from cinewire.plans import store_jobs as st
 from cinewire.sources.tables import Tables
 
 
@@ -54,3 +55,25 @@ def test_ratings_run_row(spark, sf001):
     assert row.allowed is True and row.total_ratings > 0
     assert row.total_results >= row.mean_age_count + row.top_movies_count + row.similar_movies_count
     assert row.genre_combinations_count > 0
+
+
+def test_later_runs_parse_new_pages_only(spark, sf0001):
+    tables = st.new_store(spark)
+    plain = pipelines.run_news_batch(spark, sf0001)["articles"].select("url", "full_text")
+    first = pipelines.run_news_batch(spark, sf0001, tables=tables)["articles"].select("url", "full_text")
+    assert sorted(first.collect()) == sorted(plain.collect())
+    parsed = tables.version(wh.PAGE_TEXTS)
+    texts = tables.read(wh.PAGE_TEXTS)
+    assert texts.count() == texts.select("page").distinct().count() > 1
+    again = pipelines.run_news_batch(spark, sf0001, tables=tables)["articles"].select("url", "full_text")
+    assert sorted(again.collect()) == sorted(first.collect())
+    assert tables.version(wh.PAGE_TEXTS) == parsed
+
+
+def test_expired_articles_leave_the_shared_table(spark, sf0001):
+    tables, as_of = st.new_store(spark), datetime(2025, 1, 1, tzinfo=timezone.utc)
+    st.article_table(spark, sf0001, tables)
+    archive = Tables(spark, sf0001).article_store
+    kept = wh.expire_articles(archive, as_of, 300)
+    assert st.expire_shared_articles(tables, as_of, 300) == archive.count() - kept.count() > 0
+    assert {r.id for r in tables.read(wh.ARTICLES).collect()} == {r.id for r in kept.collect()}
