@@ -14,9 +14,10 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from cinewire.session import new_run_id, table_root
 
 LOG = "bucket int, month string, path string, buckets int, last_id long"
 NO_MONTH = "none"
+BUCKET_ROWS = 2_000_000
 PART = re.compile(r"_bucket=(\d+)/_month=([^/]+)$")
 
 
@@ -35,7 +37,7 @@ class Part:
 
     bucket: int
     month: str
-    path: str
+    path: str | None
 
 
 @dataclass(frozen=True)
@@ -51,9 +53,10 @@ class Version:
 class TableStore:
     """The declared tables under ``root`` (by default the session's shared one)."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None, buckets: int = 16):
-        """``buckets`` deals out large tables that don't exist yet; choose it so that
-        a bucket is a few gigabytes.  Existing tables keep theirs."""
+    def __init__(self, spark: SparkSession, root: str | None = None, buckets: int | None = None):
+        """``buckets`` is how many parts large tables are dealt into when they are
+        filled; by default one per two million rows.  A table that has grown is dealt
+        out anew by :meth:`replace` with its own rows."""
         self.spark = spark
         self.root = root or table_root(spark, "tables")
         self.buckets = buckets
@@ -68,7 +71,7 @@ class TableStore:
                 raise
             files = []
         if not files:
-            return Version(0, (), self.buckets if table.large else 1, 0)
+            return Version(0, (), 1, 0)
         entry = max(path.rsplit("/", 1)[0] for path in files)
         rows = self.spark.read.schema(LOG).parquet(entry).collect()  # one per part
         parts = tuple(Part(r.bucket, r.month, r.path) for r in rows if r.path)
@@ -87,6 +90,11 @@ class TableStore:
     def _bucket(self, table: TypedTable, buckets: int) -> Column:
         return F.pmod(F.xxhash64(*table.keys), F.lit(buckets)).cast("int") if buckets > 1 else F.lit(0)
 
+    def _new_buckets(self, table: TypedTable, rows: DataFrame) -> int:
+        if not table.large:
+            return 1
+        return self.buckets or rows.count() // BUCKET_ROWS + 1
+
     def _write(self, table: TypedTable, rows: DataFrame, before: Version, kept: Iterable[Part]) -> None:
         """Write ``rows`` as new parts and commit them with the ``kept`` ones."""
         path = f"{self.root}/{table.name}/data/{new_run_id()}"
@@ -102,9 +110,13 @@ class TableStore:
         self._commit(table, before, (*kept, *new), max(before.last_id, last_id or 0))
 
     def _commit(self, table: TypedTable, before: Version, parts: tuple[Part, ...], last_id: int) -> None:
-        rows = [(p.bucket, p.month, p.path, before.buckets, last_id) for p in parts] or [(0, None, None, before.buckets, last_id)]
+        listed = parts or (Part(0, NO_MONTH, None),)  # an entry without a path keeps the counters of an empty table
+        rows = pa.table({
+            "bucket": pa.array([p.bucket for p in listed], pa.int32()), "month": [p.month for p in listed],
+            "path": pa.array([p.path for p in listed], pa.string()),
+            "buckets": pa.array([before.buckets] * len(listed), pa.int32()), "last_id": [last_id] * len(listed)})
         entry = f"{self.root}/{table.name}/log/version={before.number + 1:010d}"
-        self.spark.createDataFrame(rows, LOG).coalesce(1).write.mode("error").parquet(entry)
+        self.spark.createDataFrame(rows).coalesce(1).write.mode("error").parquet(entry)
 
     def create(self, table: TypedTable) -> None:
         """Declare ``table`` without rows if it is absent."""
@@ -114,7 +126,7 @@ class TableStore:
 
     def replace(self, table: TypedTable, rows: DataFrame) -> None:
         """Make ``rows`` (in the declared columns) the whole table."""
-        before = self.version(table)
+        before = replace(self.version(table), buckets=self._new_buckets(table, rows))
         self._write(table, rows, before, ())
 
     def merge(self, table: TypedTable, batch: DataFrame,
@@ -125,6 +137,8 @@ class TableStore:
         ``batch`` is read several times: write or checkpoint it before.
         """
         before = self.version(table)
+        if not before.parts:
+            before = replace(before, buckets=self._new_buckets(table, batch))
         touched = {r[0] for r in batch.select(self._bucket(table, before.buckets)).distinct().collect()}
         stored = self._read(table, [p for p in before.parts if p.bucket in touched])
         kept = [p for p in before.parts if p.bucket not in touched]

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinewire.operators import warehouse as wh
+from cinewire.sources import table_store
 from cinewire.sources.table_store import TableStore
 
 
@@ -18,7 +19,7 @@ def day(year: int, month: int, number: int = 15) -> datetime:
 
 @pytest.fixture()
 def store(spark):
-    return TableStore(spark, tempfile.mkdtemp(prefix="cinewire-tables-"))
+    return TableStore(spark, tempfile.mkdtemp(prefix="cinewire-tables-"), buckets=16)
 
 
 def articles(spark, count: int):
@@ -81,3 +82,14 @@ def test_two_writers_of_one_version_conflict(spark, store):
     with pytest.raises(Exception, match="(?i)exists"):
         store._commit(wh.MEAN_AGE, seen, (), 0)
     assert store.version(wh.MEAN_AGE).number == 2
+
+
+def test_tables_are_dealt_out_by_their_size(spark, store, monkeypatch):
+    monkeypatch.setattr(table_store, "BUCKET_ROWS", 100)
+    sized = TableStore(spark, store.root)
+    sized.create(wh.ARTICLES)
+    for count, buckets in ((50, 1), (350, 4)):
+        sized.replace(wh.ARTICLES, articles(spark, count))
+        version = sized.version(wh.ARTICLES)
+        assert version.buckets == buckets == len({p.bucket for p in version.parts})
+        assert sized.read(wh.ARTICLES).count() == count
