@@ -220,6 +220,11 @@ def dataset_profile(ratings: DataFrame, users: DataFrame, movies: DataFrame,
         F.count(F.lit(1)).alias("unique_raters"))
     rated = ratings.select("movie_id").filter(F.col("movie_id").isNotNull()).distinct().agg(
         F.count(F.lit(1)).alias("unique_rated_movies"))
+    return _profile(r, raters, rated, users, movies, genres, occupations)
+
+
+def _profile(r: DataFrame, raters: DataFrame, rated: DataFrame, users: DataFrame, movies: DataFrame,
+             genres: DataFrame, occupations: DataFrame) -> DataFrame:
     row = one_row(
         r, raters, rated,
         users.agg(F.count(F.lit(1)).alias("total_users")),
@@ -234,6 +239,42 @@ def dataset_profile(ratings: DataFrame, users: DataFrame, movies: DataFrame,
         round_half_even(F.lit(1.0) - F.col("total_ratings").cast("double") / cells, 4).alias("sparsity"))
 
 
+# Ids whose distinct values a load's profile keeps.
+ID_KINDS = {"user": "user_id", "movie": "movie_id"}
+
+
+def load_profile(ratings: DataFrame, load: str) -> DataFrame:
+    """What one load of ratings adds to the data-set profile, in mergeable form.
+
+    Sums and extremes in a row of kind ``sums``; the distinct users and movies as
+    bitmaps, a row per 32,768 ids, so ids should be dense numbers.
+    """
+    parts = [ratings.agg(
+        F.count("*").alias("total_ratings"), F.count("rating").alias("rating_n"), F.sum("rating").alias("rating_sum"),
+        F.min("rating").alias("min_rating"), F.max("rating").alias("max_rating")).withColumn("kind", F.lit("sums"))]
+    for kind, c in ID_KINDS.items():
+        parts.append(ratings.filter(F.col(c).isNotNull()).groupBy(F.bitmap_bucket_number(c).alias("bucket"))
+                     .agg(F.bitmap_construct_agg(F.bitmap_bit_position(c)).alias("ids")).withColumn("kind", F.lit(kind)))
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part, allowMissingColumns=True)
+    return rows.withColumn("load", F.lit(load))
+
+
+def profile_of_loads(loads: DataFrame, users: DataFrame, movies: DataFrame,
+                     genres: DataFrame, occupations: DataFrame) -> DataFrame:
+    """:func:`dataset_profile` from the :func:`load_profile` rows of all loads; just as exact."""
+    def distinct(kind: str, name: str) -> DataFrame:
+        merged = loads.filter(F.col("kind") == kind).groupBy("bucket").agg(F.bitmap_or_agg("ids").alias("ids"))
+        return merged.agg(F.coalesce(F.sum(F.bitmap_count("ids")), F.lit(0)).alias(name))
+
+    sums = loads.filter("kind = 'sums'").agg(
+        F.coalesce(F.sum("total_ratings"), F.lit(0)).alias("total_ratings"), F.min("min_rating").alias("min_rating"),
+        F.max("max_rating").alias("max_rating"), F.sum("rating_sum").alias("rating_sum"), F.sum("rating_n").alias("rating_n"))
+    return _profile(sums, distinct("user", "unique_raters"), distinct("movie", "unique_rated_movies"),
+                    users, movies, genres, occupations)
+
+
 def validate_ratings(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
     """Every ratings row with the first failing check as ``reason`` (or null).
 

@@ -96,6 +96,12 @@ RATINGS_RUNS = TypedTable("ratings_runs", (
 # Body text of crawled pages by the MD5 of their HTML, so that no page is parsed twice.
 PAGE_TEXTS = TypedTable("page_texts", (Field("page", S, True, 32), Field("text", S)), ("page",), large=True)
 
+# What each load of ratings adds to the data-set profile.
+LOAD_PROFILES = TypedTable("load_profiles", (
+    Field("load", S, True), Field("kind", S, True), Field("bucket", L), Field("ids", T.BinaryType()),
+    Field("total_ratings", L), Field("rating_n", L), Field("rating_sum", L), Field("min_rating", I),
+    Field("max_rating", I)), ("load",))
+
 STORED_TABLES = (ARTICLES, NEWS_RUNS, MEAN_AGE, TOP_MOVIES, TOP_GENRES, SIMILAR_MOVIES, RATINGS_RUNS)
 
 

@@ -363,6 +363,20 @@ def merge_article_batch(tables: TableStore, batch: DataFrame, as_of: datetime) -
                  wh.merge_articles(stored, rows, as_of, last_id, order_col="batch_order"))
 
 
+def add_rating_load(tables: TableStore, load: str, ratings: DataFrame) -> None:
+    """Note what one load of ratings adds to the profile; a repeated load replaces itself."""
+    path = run_path(tables.spark, "load_profile")
+    wh.to_declared(ops.load_profile(ratings, load), wh.LOAD_PROFILES).write.parquet(path)
+    tables.merge(wh.LOAD_PROFILES, tables.spark.read.parquet(path),
+                 lambda stored, rows, _: stored.filter(F.col("load") != load).unionByName(rows))
+
+
+def profile_of_loads(spark: SparkSession, data_dir: str, tables: TableStore) -> DataFrame:
+    """The data-set profile over all noted loads, without reading their ratings again."""
+    t = Tables(spark, data_dir)
+    return ops.profile_of_loads(tables.read(wh.LOAD_PROFILES), t.users, t.movies, t.genres, t.occupations)
+
+
 def expire_shared_articles(tables: TableStore, as_of: datetime, days_old: int = 30) -> int:
     """Drop articles created more than ``days_old`` days before ``as_of``; logs and returns how many."""
     deleted = tables.expire(wh.ARTICLES, as_of - timedelta(days=days_old))

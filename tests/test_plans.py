@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from cinewire.operators import ratings as ops
 from cinewire.operators import splits
 from cinewire.plans import news_jobs as nj
 from cinewire.plans import ratings_jobs as rj
@@ -84,3 +85,23 @@ def test_per_group_limits_are_trimmed_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in plan
     holdout = splits.per_user_holdout(Tables(spark, sf001).ratings)
     assert "Partial" in plan_text(holdout) and "WindowGroupLimit" in plan_text(holdout)
+
+
+@pytest.mark.parametrize("job", [
+    lambda t: ops.validate_ratings(t.ratings, t.users, t.movies), lambda t: splits.per_user_holdout(t.ratings, max_test=500)],
+    ids=["validate_ratings", "per_user_holdout"])
+def test_joined_rows_come_straight_from_their_shuffle(spark, sf001, job):
+    """Only then can Spark split the partition of a movie or user with very many ratings."""
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        plan = plan_text(job(Tables(spark, sf001)))
+    finally:
+        spark.conf.set(key, before)
+    lines = [re.sub(r"^[\s:+\-]*", "", line) for line in plan.splitlines()]
+    joins = [i for i, line in enumerate(lines) if line.startswith("SortMergeJoin")]
+    assert joins
+    for i in joins:
+        below = next(line for line in lines[i + 1:] if not line.startswith(PASS_THROUGH))
+        assert below.startswith("Exchange hashpartitioning"), below

@@ -14,6 +14,7 @@ from cinewire.plans import ratings_jobs as rj
 from cinewire.plans import split_jobs as sj
 from cinewire.plans import store_jobs as st
 from cinewire.sources.tables import Tables
+from tests.conftest import data_dir
 from tests.oracle import assert_same
 
 MEAN_AGE_STORED = ("occupation string, mean_age decimal(5,2), user_count int, std_dev decimal(5,2), "
@@ -93,3 +94,14 @@ def test_merge_keeps_created_at_of_known_keys(spark):
     assert got["a"].updated_at == datetime(2020, 1, 1)
     assert got["b"].created_at == datetime(2020, 1, 1) and got["b"].updated_at == datetime(2025, 1, 1)
     assert got["c"].created_at == got["c"].updated_at == datetime(2025, 1, 1)
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_profile_of_loads_equals_the_profile_of_all_ratings(spark, scale):
+    folder, tables = data_dir(scale), st.new_store(spark)
+    t = Tables(spark, folder)
+    assert st.profile_of_loads(spark, folder, tables).first().unique_raters == 0
+    for load in (0, 1, 2, 1):  # the second load is noted twice
+        st.add_rating_load(tables, f"load {load}", t.ratings.filter(F.col("seq") % 3 == load))
+    got = st.profile_of_loads(spark, folder, tables).collect()
+    assert got == rj.dataset_profile(spark, folder).collect()
