@@ -3,7 +3,9 @@
 Every round turns the links into flatter stars around the smallest node they
 know ("large star" and "small star"), so the rounds needed grow with the
 logarithm of a component's size.  Nodes and links stay distributed; each
-round is written to the checkpoint folder.
+round is written to the checkpoint folder.  So is the smallest neighbour of every
+node before it is joined to the links: both sides then come straight from their
+shuffle, and Spark can split the links of a node that has very many.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from cinewire.llm.corpus import saved
 def _large_star(links: DataFrame) -> DataFrame:
     """Hang every larger neighbour of a node on the smallest node around it."""
     both = links.union(links.select("low", "high")).toDF("node", "other")
-    least = both.groupBy("node").agg(F.min("other").alias("least"))
+    least = saved(both.groupBy("node").agg(F.min("other").alias("least")))
     return (both.where("other > node").join(least, "node")
             .select(F.col("other").alias("high"), F.least("node", "least").alias("low"))
             .distinct())
@@ -25,7 +27,7 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hang a node and its smaller neighbours on the smallest of them."""
-    least = links.groupBy("high").agg(F.min("low").alias("least"))
+    least = saved(links.groupBy("high").agg(F.min("low").alias("least")))
     moved = links.join(least, "high").where("low > least").select("low", "least")
     return least.union(moved).toDF("high", "low").distinct()
 
