@@ -28,7 +28,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinewire.functions.numeric import exact, round_half_even
+from cinewire.functions.numeric import exact, mean_from_sums, round_half_even
 from cinewire.operators.ratings import release_or_unknown
 
 
@@ -82,8 +82,13 @@ def pair_correlations(ratings: DataFrame, target_ids: list[int]) -> DataFrame:
     correlation (null with fewer than two pairs, 0.0 with zero variance).
     """
     ids = sorted({int(t) for t in target_ids})
-    moments = user_movie_moments(ratings)
-    target_side = user_movie_moments(ratings.filter(F.col("movie_id").isin(ids))).select(
+    return moment_correlations(user_movie_moments(ratings.filter(F.col("movie_id").isin(ids))),
+                               user_movie_moments(ratings))
+
+
+def moment_correlations(targets: DataFrame, moments: DataFrame) -> DataFrame:
+    """As :func:`pair_correlations`, from the moments of the targets and of all movies."""
+    target_side = targets.select(
         "user_id", F.col("movie_id").alias("target_movie_id"),
         F.col("c").alias("tc"), F.col("s").alias("ts"), F.col("q").alias("tq"))
     joined = target_side.join(moments, "user_id").filter(F.col("movie_id") != F.col("target_movie_id"))
@@ -173,3 +178,14 @@ def similar_movies_many_targets(ratings: DataFrame, movies: DataFrame, n_targets
     targets = most_rated_movies(ratings, n_targets)
     return rank_similar(pair_correlations(ratings, targets), movies,
                         similarity_threshold, cooccurrence_threshold, top_n)
+
+
+def best_rated_movies(moments: DataFrame, min_ratings: int, n: int) -> list[int]:
+    """The ``n`` movie ids with the best mean rating (3 places), ties by id, from moments.
+
+    Movies with fewer than ``min_ratings`` ratings are left out.
+    """
+    sums = moments.groupBy("movie_id").agg(F.sum("c").alias("c"), F.sum("s").alias("s"))
+    mean = round_half_even(mean_from_sums(F.col("s"), F.col("c")), 3)
+    top = sums.filter(F.col("c") >= min_ratings).orderBy(mean.desc(), F.col("movie_id").asc()).limit(n)
+    return [r["movie_id"] for r in top.select("movie_id").collect()]

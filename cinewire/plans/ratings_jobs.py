@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from cinewire.operators import ratings as ops
 from cinewire.operators import similarity as sim
+from cinewire.session import new_run_id
+from cinewire.sources.moment_table import add_load, read_moments
 from cinewire.sources.tables import Tables
 
 # Parameters the jobs run with.
@@ -346,3 +348,25 @@ def similar_movies_many_targets(spark: SparkSession, data_dir: str) -> DataFrame
 SIMILAR_MOVIES_MANY_TARGETS_SQL = _ranked_similar_sql(_pair_sql("ratings", """movie_id IN (
     SELECT movie_id FROM ratings WHERE rating IS NOT NULL GROUP BY movie_id
     ORDER BY count(*) DESC, movie_id LIMIT 20)"""))
+
+
+def similar_to_top_rated(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Similar movies for each of the best-rated movies, from ratings kept in buckets of users.
+
+    ``table`` names the catalog table that earlier loads filled; without it, the
+    ratings of ``data_dir`` become a new one.  Both the best-rated movies and
+    their correlations come from it, and the ratings aren't shuffled again.
+    """
+    t = Tables(spark, data_dir)
+    if table is None:
+        table = "user_movie_moments_" + new_run_id().replace("-", "_").lower()
+        add_load(spark, t.ratings, table)
+    moments = read_moments(spark, table)
+    best = sim.best_rated_movies(moments, MIN_RATINGS, TOP_MOVIES)
+    pairs = sim.moment_correlations(moments.filter(F.col("movie_id").isin(best)), moments)
+    return sim.rank_similar(pairs, t.movies, SIMILARITY_THRESHOLD, COOCCURRENCE_THRESHOLD, SIMILAR_TOP_N)
+
+
+SIMILAR_TO_TOP_RATED_SQL = _ranked_similar_sql(_pair_sql("ratings", f"""movie_id IN (
+    SELECT movie_id FROM ratings WHERE rating IS NOT NULL GROUP BY movie_id HAVING count(*) >= {MIN_RATINGS}
+    ORDER BY round_even(avg(rating) * 1000, 0) DESC, movie_id LIMIT {TOP_MOVIES})"""))

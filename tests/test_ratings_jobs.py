@@ -24,6 +24,7 @@ CASES = [
     (rj.target_pair_correlation, rj.TARGET_PAIR_CORRELATION_SQL),
     (rj.similar_movies, rj.SIMILAR_MOVIES_SQL),
     (rj.similar_movies_many_targets, rj.SIMILAR_MOVIES_MANY_TARGETS_SQL),
+    (rj.similar_to_top_rated, rj.SIMILAR_TO_TOP_RATED_SQL),
 ]
 
 
