@@ -6,8 +6,8 @@ the score separate the grades: P(grade > k) = sigmoid(score - threshold[k]).
 The expected grade ranks documents, and a tail probability selects them.
 
 One word can settle the lowest grade, however long and good the rest of a text
-is.  A word that clearly marks that grade therefore bounds the probability of
-every better one.
+is, which a sum over all words can't express.  Words that clearly mark that grade
+are therefore kept beside the model, and texts that hold one are marked.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,10 @@ BUCKETS = 1 << 20
 # Long texts have more words: their sum is divided by this power of the number.
 DAMPING = 0.25
 TOKEN = re.compile(r"\w+|[^\w\s]+")
+GRADED = T.StructType([
+    T.StructField("doc_id", T.LongType()), T.StructField("expected_grade", T.DoubleType()),
+    T.StructField("tail_probability", T.DoubleType()), T.StructField("likely", T.BooleanType()),
+    T.StructField("marked", T.BooleanType()), T.StructField("selected", T.BooleanType())])
 
 
 class _Buckets(dict):
@@ -54,21 +58,29 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 @dataclass
 class OrdinalModel:
-    """Weights shared by all grades, the thresholds between them, and each word's bound."""
+    """Weights shared by all grades, the thresholds between them, and the words that mark the lowest.
+
+    ``usual`` is, for each threshold, the tail probability that nearly all held-out
+    texts beyond it reach.
+    """
 
     weights: np.ndarray
     thresholds: np.ndarray
-    bounds: np.ndarray
+    marking: np.ndarray
+    usual: np.ndarray
 
     def tails(self, found: list[np.ndarray]) -> np.ndarray:
         """P(grade > k) for each text (rows) and threshold k (columns)."""
         score = np.array([self.weights[f].sum() * max(len(f), 1) ** -DAMPING for f in found])
-        bound = np.array([self.bounds[f].min(initial=1.0) for f in found])
-        return np.minimum(sigmoid(score[:, None] - self.thresholds), bound[:, None])
+        return sigmoid(score[:, None] - self.thresholds)
 
+    def marked(self, found: list[np.ndarray]) -> np.ndarray:
+        """Whether each text holds a word that marks the lowest grade."""
+        return np.array([self.marking[f].any() for f in found], bool)
 
-def word_bounds(columns: np.ndarray, lowest: np.ndarray, deviations: float = 4.0) -> np.ndarray:
-    """For each word the share of its texts above the lowest grade, if it marks that grade, else 1.
+
+def marking_words(columns: np.ndarray, lowest: np.ndarray, deviations: float = 4.0) -> np.ndarray:
+    """For each word whether it marks the lowest grade.
 
     ``columns`` are words and ``lowest`` whether their text has the lowest
     grade.  A word marks it if more than half of its texts have it, even at the
@@ -78,7 +90,7 @@ def word_bounds(columns: np.ndarray, lowest: np.ndarray, deviations: float = 4.0
     low = np.bincount(columns, lowest, BUCKETS)
     share, z = low / n, deviations ** 2 / n
     least = (share + z / 2 - np.sqrt(z * (share * (1 - share) + z / 4))) / (1 + z)
-    return np.where(least > 0.5, (n - low + 1) / (n + 2), 1.0)
+    return least > 0.5
 
 
 def fit(found: list[np.ndarray], grades: np.ndarray, n_grades: int,
@@ -116,14 +128,25 @@ def fit(found: list[np.ndarray], grades: np.ndarray, n_grades: int,
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient ** 2
         x -= rate * (mean / (1 - 0.9 ** t)) / (np.sqrt(square / (1 - 0.99 ** t)) + 1e-8)
     return OrdinalModel(x[:BUCKETS], x[BUCKETS] + np.r_[0, np.cumsum(np.exp(x[BUCKETS + 1:]))],
-                        word_bounds(columns, grades[rows] == 0))
+                        marking_words(columns, grades[rows] == 0), np.zeros(n_grades - 1))
+
+
+def usual_tails(model: OrdinalModel, found: list[np.ndarray], grades: np.ndarray, most_lost: float) -> np.ndarray:
+    """For each threshold the tail probability that all but ``most_lost`` of the texts beyond it reach.
+
+    Without such texts it is 0, which every text reaches.
+    """
+    tails = model.tails(found)
+    beyond = [tails[grades > k, k] for k in range(tails.shape[1])]
+    return np.array([np.quantile(t, most_lost, method="lower") if len(t) else 0.0 for t in beyond])
 
 
-def train(rated: DataFrame, n_grades: int = 3, most_rows: int = 8000) -> OrdinalModel:
+def train(rated: DataFrame, n_grades: int = 3, most_rows: int = 10_000, most_lost: float = 0.005) -> OrdinalModel:
     """Fit on about ``most_rows`` rows of ``doc_id``, ``text`` and ``grade``.
 
-    Rows are chosen by the hash of ``doc_id``.  Null texts and grades are left
-    out; grades run from 0 to ``n_grades - 1``.  Without rows every grade is
+    Rows are chosen by the hash of ``doc_id``.  Every fifth of them is held out of
+    the fit, to learn which probability all but ``most_lost`` of better texts reach.  Null texts and grades are left
+    out; grades run from 0 to ``n_grades - 1``.  With fewer than five rows every grade is
     equally likely for every text.
     """
     rated = rated.where("text is not null and grade is not null")
@@ -138,29 +161,34 @@ def train(rated: DataFrame, n_grades: int = 3, most_rows: int = 8000) -> Ordinal
 
     rows = sorted(chosen.select("doc_id", "text", F.col("grade").cast("int").alias("grade"))
                   .mapInArrow(batches, "doc_id long, grade int, found binary").collect())
-    if not rows:
-        return OrdinalModel(np.zeros(BUCKETS), -np.log(1 / (np.arange(1, n_grades) / n_grades) - 1), np.ones(BUCKETS))
-    return fit([np.frombuffer(r["found"], np.int32) for r in rows], np.array([r["grade"] for r in rows]), n_grades)
+    found = [np.frombuffer(r["found"], np.int32) for r in rows]
+    grades = np.array([r["grade"] for r in rows], int)
+    if len(rows) < 5:
+        even = np.arange(1, n_grades) / n_grades
+        return OrdinalModel(np.zeros(BUCKETS), np.log(even / (1 - even)), np.zeros(BUCKETS, bool), np.zeros(n_grades - 1))
+    held = np.arange(len(rows)) % 5 == 4
+    model = fit([f for f, h in zip(found, held) if not h], grades[~held], n_grades)
+    return replace(model, usual=usual_tails(model, [f for f, h in zip(found, held) if h], grades[held], most_lost))
 
 
-def graded(docs: DataFrame, model: OrdinalModel, least_grade: int = 1, least_probability: float = 0.2) -> DataFrame:
-    """``doc_id``, ``expected_grade``, ``tail_probability`` and ``selected``.
+def graded(docs: DataFrame, model: OrdinalModel, least_grade: int = 1) -> DataFrame:
+    """``doc_id``, ``expected_grade``, ``tail_probability``, ``likely``, ``marked`` and ``selected``.
 
     ``tail_probability`` is that of ``least_grade`` or better; a document is
-    selected if it reaches ``least_probability``, which held-out documents of
-    better grades nearly all do and those with a marking word don't.  A null text is judged as an
-    empty one.
+    ``likely`` if it reaches what nearly all held-out documents of such grades do.
+    ``marked`` documents hold a word that marks the lowest grade.  Those likely and not
+    marked are ``selected``.  A null text is judged as an empty one, and repeated rows
+    each get their own result.
     """
-    held = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            tails = held.value.tails([features(text.as_py()) for text in batch.column(1)])
-            tail = tails.reshape(len(batch), -1)[:, least_grade - 1]
+            found = [features(text.as_py()) for text in batch.column(1)]
+            tails = shared.value.tails(found).reshape(len(batch), -1)
+            tail, marked = tails[:, least_grade - 1], shared.value.marked(found)
+            likely = tail >= shared.value.usual[least_grade - 1]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(tails.sum(-1)), pa.array(tail), pa.array(tail >= least_probability)],
-                ["doc_id", "expected_grade", "tail_probability", "selected"])
+                [batch.column(0), *map(pa.array, (tails.sum(-1), tail, likely, marked, likely & ~marked))], GRADED.names)
 
-    return docs.select("doc_id", "text").mapInArrow(batches, T.StructType([
-        T.StructField("doc_id", T.LongType()), T.StructField("expected_grade", T.DoubleType()),
-        T.StructField("tail_probability", T.DoubleType()), T.StructField("selected", T.BooleanType())]))
+    return docs.select("doc_id", "text").mapInArrow(batches, GRADED)

@@ -1,7 +1,10 @@
 from __future__ import annotations
 
+import math
 import os
+import zlib
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from cinewire.llm import jobs, language, quality
@@ -54,11 +57,38 @@ def test_grades_of_documents_not_trained_on(spark, sf001):
     assert means[0] < means[2] - 0.5 and means[1] < means[2] - 0.3
     assert kept[2] > 0.98 and kept[0] < 0.6
     abusive = F.lower("text").rlike(r"\b(clown|idiot|moron|stupid|trash|disgusting|worthless|pathetic|scum|loser)\b")
-    marked = got.join(rated.select("doc_id", abusive.alias("abusive")), "doc_id").where("abusive")
-    assert marked.count() > 50 and marked.where("selected").count() == 0
-    assert kept[2] > 0.995 and kept[1] > 0.95
+    by_words = got.join(rated.select("doc_id", abusive.alias("abusive")), "doc_id").groupBy("abusive", "grade").agg(
+        F.count("*").alias("n"), F.avg(F.col("likely").cast("double")).alias("likely"),
+        F.avg(F.col("selected").cast("double")).alias("selected")).collect()
+    rates = {(r.abusive, r.grade): r for r in by_words}
+    # The model alone passes many texts with single abusive words; the marking words catch them all.
+    assert rates[True, 0].n > 50 and 0.2 < rates[True, 0].likely < 1 and rates[True, 0].selected == 0
+    for grade, least in ((2, 0.995), (1, 0.95)):
+        assert rates[False, grade].likely >= rates[False, grade].selected > least
 
 
 def test_grades_without_ratings(spark, odd_docs):
     model = quality.train(odd_docs.limit(0).withColumn("grade", F.lit(1)))
-    assert {round(r.expected_grade, 9) for r in quality.graded(odd_docs, model).collect()} == {1.0}
+    got = quality.graded(odd_docs, model).collect()
+    assert {(round(r.expected_grade, 9), r.marked, r.selected) for r in got} == {(1.0, False, True)}
+    assert quality.graded(odd_docs.limit(0), model).collect() == []
+    twice = quality.graded(odd_docs.union(odd_docs).withColumn("selected", F.lit("x")), model)
+    assert sorted(twice.collect()) == sorted(got + got)
+
+
+def test_grades_follow_a_brute_force_model(spark):
+    """Made-up rated texts: one word per grade, plus words that say nothing."""
+    rng = np.random.default_rng(5)
+    grades = rng.integers(0, 3, 600)
+    texts = [" ".join(["awful", "plain", "fine"][g] if k == 3 else f"w{rng.integers(30)}" for k in range(8)) for g in grades]
+    found = [quality.features(t) for t in texts]
+    model = quality.fit(found, grades, 3)
+    tails = model.tails(found)
+    for text, tail in zip(texts[:50], tails):
+        score = sum(model.weights[zlib.crc32(w.encode()) % quality.BUCKETS] for w in set(text.split()))
+        score /= len(set(text.split())) ** quality.DAMPING
+        assert np.allclose(tail, [1 / (1 + math.exp(t - score)) for t in model.thresholds])
+    assert (np.round(tails.sum(1)) == grades).mean() > 0.99
+    assert (model.marked(found) == (grades == 0)).all()
+    usual = quality.usual_tails(model, found, grades, 0.1)
+    assert all(0.88 < (tails[grades > k, k] >= usual[k]).mean() < 1 for k in (0, 1))
