@@ -16,26 +16,34 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinewire.llm.corpus import saved
-from cinewire.operators.positions import with_global_position
+from cinewire.operators.positions import with_global_position, with_running_total
 
 
-def _as_number(df: DataFrame, name: str) -> Column:
-    """A number that sorts as the column does; of a string, its first six bytes."""
-    if isinstance(df.schema[name].dataType, T.StringType):
-        return F.conv(F.rpad(F.hex(F.substring(F.encode(name, "UTF-8"), 1, 6)), 12, "0"), 16, 10).cast("double")
-    return F.col(name).cast("double")
+def _text_cuts(df: DataFrame, name: str, steps: int) -> list[str]:
+    """The values of a text column at its quantiles, by its whole values; at most ``steps``."""
+    values = df.where(F.col(name).isNotNull()).groupBy(F.col(name).alias("value")).agg(F.count("*").alias("n"))
+    summed = with_running_total(values, "value", "n", "last")
+    total = summed.agg(F.max("last")).first()[0] or 1
+    at_cut = F.expr(f"last * {steps} div {total} > (last - n) * {steps} div {total}")
+    return sorted((r.value for r in summed.where(at_cut).select("value").collect()), key=str.encode)
 
 
-def _steps(df: DataFrame, numbers: dict[str, Column], bits: int) -> list[Column]:
+def _steps(df: DataFrame, columns: Sequence[str], bits: int) -> list[Column]:
     """Each column's quantile step, from 0 (nulls too) to ``2**bits - 1``."""
-    shares = [k / (1 << bits) for k in range(1, 1 << bits)]
-    cuts = df.select(*(F.percentile_approx(number, shares, 1000).alias(name) for name, number in numbers.items())).first()
+    steps = 1 << bits
+    texts = {c for c in columns if isinstance(df.schema[c].dataType, T.StringType)}
+    numbers = [F.percentile_approx(F.col(c).cast("double"), [k / steps for k in range(1, steps)], 1000).alias(c)
+               for c in columns if c not in texts]
+    found = df.select(*numbers).first() if numbers else None
 
-    def step(number: Column, bounds: list[float]) -> Column:
-        below = F.filter(F.array(*map(F.lit, bounds)).cast("array<double>"), lambda bound: bound < number)
-        return F.when(number.isNull(), 0).otherwise(F.size(below))
+    def step(column: str) -> Column:
+        kind, cuts = ("string", _text_cuts(df, column, steps)) if column in texts else (
+            "double", sorted({float(x) for x in found[column] or []}))
+        value = F.col(column).cast(kind)
+        below = F.filter(F.array(*map(F.lit, cuts)).cast(f"array<{kind}>"), lambda cut: cut < value)
+        return F.when(value.isNull(), 0).otherwise(F.least(F.size(below), F.lit(steps - 1)))
 
-    return [step(number, sorted({float(x) for x in cuts[name] or []})) for name, number in numbers.items()]
+    return [step(column) for column in columns]
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -106,7 +114,7 @@ def curve_shards(docs: DataFrame, columns: Sequence[str], shards: int = 40, bits
     rows = saved(docs.select(
         "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long").alias("size"),
         F.crc32(F.encode("text", "UTF-8")).alias("text_crc32"),
-        curve_index(_steps(docs, {c: _as_number(docs, c) for c in columns}, bits), bits).alias("curve")))
+        curve_index(_steps(docs, columns, bits), bits).alias("curve")))
     total = max(rows.count(), 1)
     placed = with_global_position(_copies_together(rows, total), ["curve", "text_crc32", "size", "doc_id"], "position")
     shard = F.expr(f"(position - 1) * {shards} div {total}")

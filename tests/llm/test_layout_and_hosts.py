@@ -35,6 +35,18 @@ def test_shards_are_even_and_complete(odd_docs):
     assert curve_shards(odd_docs.limit(0), ["lang"]).count() == 0
 
 
+def test_shards_follow_the_curve_and_keep_long_names_apart(spark):
+    # Made-up documents: sources that differ only at the end, and four lengths.
+    rows = [(k, f"text {k}", f"crawl-of-the-web-{k % 4}", k // 4 % 4) for k in range(320)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
+    got = sorted(curve_shards(docs, ["source", "n_chars"], 16, bits=2).collect(), key=lambda r: (r.shard, r.slot))
+    cells = {r[0]: (int(r[2][-1]), r[3]) for r in rows}
+    visited = list(dict.fromkeys(cells[r.doc_id] for r in got))
+    # Every cell fills one shard, and neighbouring shards are neighbouring cells.
+    assert [len({cells[r.doc_id] for r in got if r.shard == s}) for s in range(16)] == [1] * 16
+    assert len(visited) == 16 and all(abs(a - c) + abs(b - d) == 1 for (a, b), (c, d) in zip(visited, visited[1:]))
+
+
 def test_equal_texts_stand_side_by_side(spark):
     # Made-up documents: every text occurs in several languages and sources.
     rows = [(k, None if k % 20 == 19 else f"text {k % 20}", "xyz"[k % 3], f"s{k % 7}", k) for k in range(400)]
@@ -79,6 +91,27 @@ def test_reputation_leans_on_the_domain_where_little_is_known(spark):
     assert got["one.fine.org"].share < got["new.fine.org"].share
 
 
+def test_reputation_equals_the_posterior_worked_out_by_hand(spark, monkeypatch):
+    """With a prior as heavy as ten pages on every level, shares follow from the counts alone."""
+    monkeypatch.setattr(hosts, "prior_weight", lambda groups, mean: 10.0)
+    counts = {"a.x.org": (30, 3), "b.x.org": (2, 2), "c.y.org": (8, 8), "d.z.net": (0, 0)}  # made-up known and good pages
+    outcomes = [(h, k < good) for h, (known, good) in counts.items() for k in range(known)] + [("d.z.net", None)]
+    pages = spark.createDataFrame([(k, *row) for k, row in enumerate(outcomes)], "page_id long, host string, good boolean")
+
+    def level(host: str, labels: int) -> float:
+        """Posterior share of all hosts that end like ``host``, drawn towards the level above."""
+        same = [c for h, c in counts.items() if labels == 0 or h.split(".")[-labels:] == host.split(".")[-labels:]]
+        known, good = map(sum, zip(*same))
+        return good / known if labels == 0 else (good + 10 * level(host, labels - 1)) / (known + 10)
+
+    got = {r.host: r for r in hosts.host_reputation(pages, pages.select("page_id", "good")).collect()}
+    assert set(got) == set(counts)
+    for host, (known, _) in counts.items():
+        share = level(host, 3)
+        assert got[host].known == known and abs(got[host].share - share) < 1e-12
+        assert abs(got[host].deviation - (share * (1 - share) / (known + 11)) ** 0.5) < 1e-12
+
+
 def exact(ids, vectors, query, k):
     scores = {i: float(np.dot(vectors[i], vectors[query])) for i in ids if i != query}
     return sorted(scores, key=lambda i: (-scores[i], i))[:k]

@@ -18,6 +18,19 @@ def test_language_of_held_out_documents(spark, sf001):
     assert n > 200 and right > 0.97
 
 
+def test_languages_equal_a_search_of_all_centroids(spark, sf001):
+    model = language.train(table(spark, sf001, "documents"))
+    docs = table(spark, sf001, "documents").where("length(text) > 0").orderBy("doc_id").limit(60)
+    for row in language.identify(docs, model).collect():
+        counts = language.trigram_counts([np.frombuffer(row.text.lower().encode(), np.uint8)])[0]
+        cosines = []
+        for centre in model.centres.astype(float):
+            weighted = np.where(counts > 0, language.unit_vectors(counts[None], model.idf)[0], 0.0)
+            cosines.append(float(weighted @ centre) / float(np.linalg.norm(weighted)))
+        assert abs(row.score - max(cosines)) < 1e-4
+        assert row.lang_pred in {lang for lang, c in zip(model.languages, cosines) if c > max(cosines) - 1e-4}
+
+
 def test_odd_texts_have_a_language_or_none(spark, sf001, odd_docs):
     model = language.train(table(spark, sf001, "documents"))
     rows = {r.doc_id: r for r in language.identify(odd_docs, model).collect()}

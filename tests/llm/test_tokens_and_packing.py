@@ -56,6 +56,27 @@ def test_every_token_has_one_place(spark, monkeypatch):
     assert sum(sizes.values()) / sum(places[0][2] for places in bins.values()) > 0.9
 
 
+def test_packing_equals_a_search_of_all_bins():
+    rng = random.Random(4)
+    for _ in range(60):
+        lengths = sorted(rng.sample(range(50, 400), 3))
+        sizes = [rng.randint(1, lengths[-1]) for _ in range(rng.randint(0, 80))]
+        open_bins: list[list[int]] = []  # [room, tokens]
+        for size in sorted(sizes, reverse=True):
+            fitting = [b for b in open_bins if b[0] >= size]
+            if not fitting:
+                fitting = [[packing.opening_length(size, lengths, 32), 0]]
+                open_bins += fitting
+            best = min(fitting, key=lambda b: b[0])
+            best[0], best[1] = best[0] - size, best[1] + size
+        bins, _, final = packing.pack(sizes, lengths)
+        # Among bins of equal room either may be taken, which changes neither rooms nor how many bins there are.
+        assert len(final) == len(open_bins)
+        held = [sum(s for s, b in zip(sizes, bins) if b == k) for k in range(len(final))]
+        assert all(length == min(x for x in lengths if x >= n) for length, n in zip(final, held))
+        assert sum(held) == sum(b[1] for b in open_bins) == sum(sizes)
+
+
 def test_best_fit_and_no_documents(spark):
     bins, offsets, lengths = packing.pack([600, 424, 1000, 24], [512, 1024])
     assert bins[0] == bins[1] and bins[2] == bins[3] and lengths.tolist() == [1024, 1024]
