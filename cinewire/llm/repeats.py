@@ -27,7 +27,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinewire.llm.corpus import byte_views, free_name, saved
@@ -38,7 +39,11 @@ BLOCK = 1 << 20
 # Of a name with more different ranges than this, every start is dealt out by
 # its own string, so that a passage that many texts quote isn't one task's work.
 CROWD = 1000
-RANGE_FIELDS = ["name", "content", "doc_id", "start", "stop", "again", "more"]
+RANGE_FIELDS = ["name", "content", "doc_id", "start", "stop", "known"]
+# What a batch already knows of a range: an earlier one has the same content, a later one
+# has, another one has the same name, and one of that name stands in for it in the search.
+AGAIN, MORE, SHARED, ASIDE = 1, 2, 4, 8
+PREFIX_FIELDS = ["name", "doc_id", "start", "bytes", "known"]
 
 
 def _least_in_window(values: np.ndarray, width: int) -> np.ndarray:
@@ -72,9 +77,10 @@ def sampled_ranges(text: np.ndarray, length: int) -> Iterator[tuple[np.ndarray,
 def _ranges(docs: DataFrame, length: int) -> DataFrame:
     """All sampled ranges, as rows.
 
-    Equal ranges within a batch need no search: the first is marked ``more``,
-    the others ``again``.  The latter get a name of their own, so that the
-    copies of one text don't meet in one task.
+    What ranges of a batch have in common needs no search, and is marked in
+    ``known``.  Of equal ranges only the first keeps its name, and of different ones
+    with one name only one is looked up by it.  So neither the copies of a text nor
+    the texts that quote a passage all meet in one task.
     """
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,14 +93,46 @@ def _ranges(docs: DataFrame, length: int) -> DataFrame:
                 _, first, kind, copies = np.unique(content, return_index=True, return_inverse=True, return_counts=True)
                 again = np.ones(len(content), bool)
                 again[first] = False
+                known = np.where(again, AGAIN, np.where(copies[kind] > 1, MORE, 0))
                 name[again] = mix(name[again] + np.flatnonzero(again).astype(np.uint64))
+                order = np.lexsort((content, name))
+                same = name[order[1:]] == name[order[:-1]]
+                known[order[:-1][same]] |= SHARED
+                known[order[1:][same]] |= SHARED | ASIDE
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(name.view(np.int64)), pa.array(content.view(np.int64)),
-                     batch.column(0).take(pa.array(doc)), pa.array(start), pa.array(stop),
-                     pa.array(again), pa.array(~again & (copies[kind] > 1))], RANGE_FIELDS)
+                     batch.column(0).take(pa.array(doc)), pa.array(start), pa.array(stop), pa.array(known)], RANGE_FIELDS)
 
     return docs.select("doc_id", "text").mapInArrow(
-        batches, "name long, content long, doc_id long, start long, stop long, again boolean, more boolean")
+        batches, "name long, content long, doc_id long, start long, stop long, known long")
+
+
+def _single_starts_settled(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of :func:`_equal_prefixes` with ``known``: whether a start's string is known to be repeated.
+
+    Many single starts are compared at once.  Of those with one name only the first
+    keeps it, to be compared with those of other tasks.
+    """
+    def settled(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        name, doc, start = (np.concatenate([b.column(k).to_numpy() for b in held]) for k in range(3))
+        _, first, kind, copies = np.unique(name, return_index=True, return_inverse=True, return_counts=True)
+        again = np.ones(len(name), bool)
+        again[first] = False
+        name[again] = mix(name[again].view(np.uint64) + np.flatnonzero(again).astype(np.uint64)).view(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(name), pa.array(doc), pa.array(start), pa.nulls(len(name), pa.binary()),
+                                           pa.array(copies[kind] > 1)], PREFIX_FIELDS)
+
+    held: list[pa.RecordBatch] = []
+    for batch in rows:
+        single = batch.column(3).is_null()
+        ranges = batch.filter(pc.invert(single))
+        yield pa.RecordBatch.from_arrays([*ranges.columns, pa.array(np.zeros(len(ranges), bool))], PREFIX_FIELDS)
+        held.append(batch.filter(single).select([0, 1, 2]))
+        if sum(map(len, held)) > BLOCK:
+            yield settled(held)
+            held = []
+    if held:
+        yield settled(held)
 
 
 def _equal_prefixes(ranges: DataFrame, length: int) -> DataFrame:
@@ -104,7 +142,8 @@ def _equal_prefixes(ranges: DataFrame, length: int) -> DataFrame:
     row without bytes stands for a single start that its name tells apart.
     """
 
-    def repeated(names: np.ndarray, docs: np.ndarray, starts: np.ndarray, texts: list[np.ndarray | None]) -> pa.RecordBatch:
+    def repeated(names: np.ndarray, docs: np.ndarray, starts: np.ndarray, known: np.ndarray,
+                 texts: list[np.ndarray | None]) -> pa.RecordBatch:
         keys = [np.full(1, name) if text is None else Roller(text).windows(length) + name
                 for name, text in zip(names.view(np.uint64), texts)]
         sizes = [len(k) for k in keys]
@@ -113,7 +152,7 @@ def _equal_prefixes(ranges: DataFrame, length: int) -> DataFrame:
         keys = np.concatenate(keys)
         order = np.argsort(keys)
         same = keys[order[1:]] == keys[order[:-1]]
-        hit = np.zeros(len(keys), bool)
+        hit = known[row]
         hit[order[1:][same]] = hit[order[:-1][same]] = True
         row, place = row[hit], place[hit]
         first = np.r_[True, (np.diff(row) != 0) | (np.diff(place) != 1)][:len(row)]
@@ -124,22 +163,26 @@ def _equal_prefixes(ranges: DataFrame, length: int) -> DataFrame:
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = docs = starts = np.zeros(0, np.int64)
+        known = np.zeros(0, bool)
         texts: list[np.ndarray | None] = []
         size = 0
         for batch in rows:
             names, docs, starts = (np.concatenate([old, batch.column(k).to_numpy()])
                                    for k, old in enumerate((names, docs, starts)))
+            known = np.concatenate([known, batch.column(4).to_numpy(zero_copy_only=False)])
             texts += [None if x is None else np.frombuffer(x, np.uint8) for x in batch.column(3).to_pylist()]
             size += batch.nbytes
             whole = int(np.searchsorted(names, names[-1])) if len(names) else 0  # the last name may go on
             if size > BLOCK and whole:
-                yield repeated(names[:whole], docs[:whole], starts[:whole], texts[:whole])
-                names, docs, starts, texts = names[whole:], docs[whole:], starts[whole:], texts[whole:]
+                yield repeated(names[:whole], docs[:whole], starts[:whole], known[:whole], texts[:whole])
+                names, docs, starts, known, texts = (x[whole:] for x in (names, docs, starts, known, texts))
                 size = sum(8 if text is None else len(text) for text in texts)
         if texts:
-            yield repeated(names, docs, starts, texts)
+            yield repeated(names, docs, starts, known, texts)
 
-    return (ranges.select("name", "doc_id", "start", "bytes").repartition("name").sortWithinPartitions("name")
+    return (ranges.select("name", "doc_id", "start", "bytes")
+            .mapInArrow(_single_starts_settled, "name long, doc_id long, start long, bytes binary, known boolean")
+            .repartition("name").sortWithinPartitions("name")
             .mapInArrow(batches, "doc_id long, start long, stop long"))
 
 
@@ -150,14 +193,17 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     in the same text or in another; spans may overlap.  Texts that are null or
     shorter than ``length`` have none.
     """
-    order = Window.partitionBy("name").orderBy("content", "doc_id", "start")
+    def known(flag: int) -> Column:
+        return F.col("known").bitwiseAND(F.lit(flag)) > 0
+
+    order = Window.partitionBy(F.when(known(ASIDE), F.col("content")).otherwise(F.col("name"))).orderBy("content", "doc_id", "start")
     before, after = F.lag("content").over(order), F.lead("content").over(order)
     marked = saved(
         _ranges(docs, length).select(
             "name", "doc_id", "start", "stop",
-            (F.col("again") | F.coalesce(before == F.col("content"), F.lit(False))).alias("again"),
-            (F.col("more") | F.coalesce(after == F.col("content"), F.lit(False))).alias("more"),
-            (before.isNotNull() | after.isNotNull()).alias("shared"))
+            (known(AGAIN) | F.coalesce(before == F.col("content"), F.lit(False))).alias("again"),
+            (known(MORE) | F.coalesce(after == F.col("content"), F.lit(False))).alias("more"),
+            (known(SHARED) | before.isNotNull() | after.isNotNull()).alias("shared"))
         .where("shared or again or more").drop("shared"))
     whole = marked.where("again or more").select("doc_id", "start", (F.col("stop") + (length - 1)).alias("stop"))
     rest = marked.where("not again")

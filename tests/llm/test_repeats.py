@@ -4,7 +4,9 @@ import hashlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from cinewire.llm import repeats
 from tests.llm.conftest import prose
@@ -63,5 +65,24 @@ def test_rows_that_share_an_id_or_have_none_keep_their_own_text(spark):
     assert sorted(r.n_spans for r in report) == [0, 0, 1, 1] and {r.text for r in report} == got
 
 
+def test_a_widely_quoted_passage_does_not_meet_in_one_task(spark, monkeypatch):
+    """A third of all made-up texts quote one passage; no name is left to search with a row for each."""
+    monkeypatch.setattr(repeats, "CROWD", 50)
+    passage = prose(40, 80)
+    texts = {k: f"{prose(1000 + k, 40)} {passage} {prose(5000 + k, 40)}" if k % 3 == 0 else prose(9000 + k, 60)
+             for k in range(900)}
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string").repartition(4, "doc_id")
+    key = F.when(F.col("known").bitwiseAND(F.lit(repeats.ASIDE)) > 0, F.col("content")).otherwise(F.col("name"))
+    assert repeats._ranges(docs, 200).groupBy(key).count().agg(F.max("count")).first()[0] <= 4
+    starts = pa.RecordBatch.from_arrays(
+        [pa.array([7] * 300 + [8]), pa.array(range(301)), pa.array([0] * 301), pa.nulls(301, pa.binary())],
+        repeats.PREFIX_FIELDS[:4])
+    settled = [row for batch in repeats._single_starts_settled(iter([starts])) for row in batch.to_pylist()]
+    assert len({row["name"] for row in settled}) == 301 and [row["known"] for row in settled] == [True] * 300 + [False]
+    got = {r[0]: tuple(r[1:5]) for r in repeats.removal_report(docs, 200).collect()}
+    assert got == slow_report(texts, 200)
+    assert all((got[k][1] >= len(passage)) == (k % 3 == 0) for k in texts)
+
+
 def test_empty_table(odd_docs):
     assert repeats.removal_report(odd_docs.limit(0)).count() == 0
