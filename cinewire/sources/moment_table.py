@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from cinewire.operators.similarity import user_movie_moments
 from cinewire.session import run_path
 
-BUCKET_RATINGS = 20_000_000
+# A search adds up and sorts a whole bucket in one task; a million ratings take up
+# to half a gigabyte there.
+BUCKET_RATINGS = 1_000_000
 MOST_BUCKETS = 100_000  # Spark's own limit
 
 
@@ -22,7 +24,8 @@ def add_load(spark: SparkSession, ratings: DataFrame, table: str, buckets: int |
     """Add a load of ratings to the catalog's ``table``, which the first load creates.
 
     Later loads only add files of their own; add each load once.  ``buckets``
-    (by default one per twenty million ratings) counts for the first load.
+    (by default one per million ratings) counts for the first load: state it
+    if later loads will make the table much larger.
     """
     if spark.catalog.tableExists(table):
         described = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE EXTENDED {table}").collect()}

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
 from cinewire.operators import similarity as sim
 from cinewire.sources.moment_table import add_load, read_moments
 from cinewire.sources.tables import Tables
@@ -41,3 +43,11 @@ def test_empty_first_load(spark, sf001):
     add_load(spark, Tables(spark, sf001).ratings.limit(0), "moments_of_nothing")
     moments = read_moments(spark, "moments_of_nothing")
     assert moments.collect() == [] and sim.best_rated_movies(moments, 1, 5) == []
+
+
+def test_buckets_stay_small_as_ratings_grow(spark):
+    ratings = spark.range(2_500_000).select(
+        (F.col("id") % 50_000).alias("user_id"), F.expr("id div 50000").alias("movie_id"), F.lit(3).alias("rating"))
+    add_load(spark, ratings, "moments_of_many")
+    sizes = [r["count"] for r in spark.table("moments_of_many").groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 2_500_000 and max(sizes) < 1_200_000
