@@ -12,6 +12,8 @@ K-fold: fold = floor((position - 1) * k / N) + 1 over the global seq order.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,15 +54,13 @@ def kfold_split(ratings: DataFrame, k: int = 5) -> DataFrame:
 
 
 def fold_outputs(folded: DataFrame, k: int) -> DataFrame:
-    """Rows of every fold's test and training set, tagged (role, fold).
+    """Rows of every fold's test and training set, tagged (role, out_fold).
 
     A row appears once as test for its own fold and once as train for each
-    other fold, so all 2k outputs come from one pass and one write.
+    other fold.  Each fold reads ``folded`` on its own, so no task holds more
+    rows than it was given.
     """
-    entries = F.array(*[
-        F.struct(F.when(F.col("fold") == i, F.lit("test")).otherwise(F.lit("train")).alias("role"),
-                 F.lit(i).alias("out_fold"))
+    role = "CASE WHEN fold = {i} THEN 'test' ELSE 'train' END AS role"
+    return reduce(DataFrame.union, [
+        folded.selectExpr(*RATING_COLUMNS, "fold", role.format(i=i), f"{i} AS out_fold")
         for i in range(1, k + 1)])
-    return folded.select(*RATING_COLUMNS, "fold", F.explode(entries).alias("_o")).select(
-        *RATING_COLUMNS, "fold", F.col("_o")["role"].alias("role"),
-        F.col("_o")["out_fold"].alias("out_fold"))

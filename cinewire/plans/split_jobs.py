@@ -11,22 +11,23 @@ from pyspark.sql import functions as F
 
 from cinewire.operators import ratings as ops
 from cinewire.operators import splits
-from cinewire.session import run_path
+from cinewire.session import ensure_checkpoint_dir, run_path
 from cinewire.sources.tables import Tables
 
 HOLDOUT_START, HOLDOUT_STOP, HOLDOUT_MAX_TEST = 1, 10, 0
 FOLDS = 5
+USER_ORDER = ["user_id", "movie_id", "seq"]
 
 
-def _write_sorted(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Write ``df`` with rows sorted by user then movie inside every output.
+def _in_user_ranges(df: DataFrame, *first: str) -> DataFrame:
+    """``df`` in ranges of ``first``, then user and movie; a heavy user's rows spread over several."""
+    return df.repartitionByRange(*first, *USER_ORDER)
 
-    A range partitioning on the output keys plus (user_id, movie_id) spreads
-    a heavy user's rows over several tasks while keeping files ordered.
-    """
-    keys = [*partition_cols, "user_id", "movie_id", "seq"]
-    (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-       .write.partitionBy(*partition_cols).parquet(path))
+
+def _write_sorted(ranged: DataFrame, path: str, partition_cols: list[str]) -> None:
+    """Write ``ranged`` with rows sorted by user then movie inside every output."""
+    (ranged.sortWithinPartitions(*partition_cols, *USER_ORDER)
+     .write.partitionBy(*partition_cols).parquet(path))
 
 
 def per_user_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +35,7 @@ def per_user_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings = Tables(spark, data_dir).ratings
     labelled = splits.per_user_holdout(ratings, HOLDOUT_START, HOLDOUT_STOP, HOLDOUT_MAX_TEST)
     path = run_path(spark, "holdout")
-    _write_sorted(labelled, path, ["split"])
+    _write_sorted(_in_user_ranges(labelled, "split"), path, ["split"])
     return spark.read.parquet(path).select(*splits.RATING_COLUMNS, "split")
 
 
@@ -47,12 +48,17 @@ FROM r
 
 
 def kfold_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assign folds, write each fold's test and training set, return the folds."""
+    """Assign folds, write each fold's test and training set, return the folds.
+
+    The ratings are shuffled into ranges of users once, before each is copied
+    to the outputs of every fold.
+    """
     ratings = Tables(spark, data_dir).ratings
     folded = splits.kfold_split(ratings, FOLDS)
     path = run_path(spark, "folds")
-    outputs = splits.fold_outputs(folded, FOLDS)
-    _write_sorted(outputs, path, ["role", "out_fold"])
+    ensure_checkpoint_dir(spark)
+    ranged = _in_user_ranges(folded).checkpoint()
+    _write_sorted(splits.fold_outputs(ranged, FOLDS), path, ["role", "out_fold"])
     tests = spark.read.parquet(path).filter(F.col("role") == "test")
     return tests.select(*splits.RATING_COLUMNS, "fold")
 

@@ -408,3 +408,13 @@ def test_kfold_over_many_ranges_matches_brute_force(spark):
     ordered = sorted(seqs)
     expected = {s: (p * 5) // len(ordered) + 1 for p, s in enumerate(ordered)}
     assert {r.seq: r.fold for r in got.collect()} == expected
+
+
+@pytest.mark.parametrize("seqs", [
+    [1, 2, 3, 3, 3, 3, 4, 5, 6, 7], [5] * 12, [None, None, None, 1, 2, 3], [2, 2], [9], []],
+    ids=["over an edge", "all alike", "null", "pair", "one", "none"])
+def test_kfold_sizes_hold_when_ratings_share_their_seq(spark, seqs):
+    rows = [(s, 1, 2, 3, 0) for s in seqs]
+    got = splits.kfold_split(spark.createDataFrame(rows, RATINGS), 5).collect()
+    expected = [(s, p * 5 // len(seqs) + 1) for p, s in enumerate(seqs)]
+    assert sorted(((r.seq, r.fold) for r in got), key=str) == sorted(expected, key=str)

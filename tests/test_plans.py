@@ -10,6 +10,7 @@ from cinewire.operators import ratings as ops
 from cinewire.operators import splits
 from cinewire.plans import news_jobs as nj
 from cinewire.plans import ratings_jobs as rj
+from cinewire.plans import split_jobs as sj
 from cinewire.sources.tables import Tables
 
 LAZY_JOBS = [
@@ -69,6 +70,13 @@ def test_kfold_positions_never_gather_the_table(spark, sf001):
         assert child.startswith(BOUNDED_CHILDREN), child
 
 
+def test_ratings_are_copied_to_the_folds_after_their_shuffle(spark, sf001, monkeypatch):
+    write, plans = sj._write_sorted, []
+    monkeypatch.setattr(sj, "_write_sorted", lambda df, *to: (plans.append(plan_text(df)), write(df, *to)))
+    sj.kfold_split(spark, sf001)
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+
+
 def test_similarity_target_filter_reaches_the_scan(spark, sf001):
     plan = plan_text(rj.similar_movies(spark, sf001))
     assert re.search(r"PushedFilters: \[[^\]]*In\(movie_id", plan) or "EqualTo(movie_id" in plan

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,6 +64,19 @@ def test_kfold_writes_disjoint_complete_outputs(spark, sf001):
     assert folds.filter(F.col("fold").isNull()).count() == 0
 
 
+def test_kfold_writes_every_set_whole_and_sorted(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setattr(sj, "run_path", lambda *_: str(tmp_path / "folds"))
+    fold_of = {r.seq: r.fold for r in sj.kfold_split(spark, sf001).collect()}
+    for fold in range(1, 6):
+        for role in ("test", "train"):
+            files = sorted((tmp_path / "folds" / f"role={role}" / f"out_fold={fold}").glob("*.parquet"))
+            rows = [r for f in files for r in pq.ParquetFile(f).read().to_pylist()]
+            keys = [(r["user_id"], r["movie_id"], r["seq"]) for r in rows]
+            assert keys == sorted(keys)
+            assert sorted(k[2] for k in keys) == sorted(
+                s for s, f in fold_of.items() if (f == fold) == (role == "test"))
+
+
 def test_upsert_mean_age_replaces_known_keys_and_keeps_stale_ones(spark, sf001):
     fresh = {r.occupation: r for r in
              st.typed_mean_age(ops.mean_age_by_occupation(Tables(spark, sf001).users)).collect()}
