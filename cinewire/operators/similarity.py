@@ -19,8 +19,10 @@ so two movies with the same correlation as a ratio get bit-identical scores
 and the movie_id tie-break decides between them.
 
 Targets travel as a grouping key, so one plan serves one or many targets.
-The target list is a short parameter (one id, or the n most-rated), so it
-is pushed to the scan as an ``IN`` filter.
+The target list is a short parameter (one id, or the n most-rated).  A single
+id is pushed to the scan as a filter, which leaves little to join.  Many
+popular movies hold a good part of all ratings; those aren't read and shuffled
+again but found among each user's own.
 """
 
 from __future__ import annotations
@@ -76,22 +78,34 @@ def user_movie_moments(ratings: DataFrame) -> DataFrame:
 def pair_correlations(ratings: DataFrame, target_ids: list[int]) -> DataFrame:
     """Co-rater statistics of each target against every other movie.
 
-    ``target_ids`` is a short list; it becomes an ``IN`` filter that reaches
-    the Parquet scan, so the target side aggregates only target rows.
+    ``target_ids`` is a short list.
     Columns: target_movie_id, movie_id, cooccurrence_count, pair_count,
     correlation (null with fewer than two pairs, 0.0 with zero variance).
     """
     ids = sorted({int(t) for t in target_ids})
-    return moment_correlations(user_movie_moments(ratings.filter(F.col("movie_id").isin(ids))),
-                               user_movie_moments(ratings))
+    moments = user_movie_moments(ratings)
+    if len(ids) > 1:
+        return moment_correlations(ids, moments)
+    return moment_correlations(user_movie_moments(ratings.filter(F.col("movie_id").isin(ids))), moments)
 
 
-def moment_correlations(targets: DataFrame, moments: DataFrame) -> DataFrame:
-    """As :func:`pair_correlations`, from the moments of the targets and of all movies."""
-    target_side = targets.select(
-        "user_id", F.col("movie_id").alias("target_movie_id"),
-        F.col("c").alias("tc"), F.col("s").alias("ts"), F.col("q").alias("tq"))
-    joined = target_side.join(moments, "user_id").filter(F.col("movie_id") != F.col("target_movie_id"))
+def moment_correlations(targets: DataFrame | list[int], moments: DataFrame) -> DataFrame:
+    """As :func:`pair_correlations`, from the moments of all movies.
+
+    ``targets`` are the moments of the targets, or a short list of their ids;
+    their moments are then found among each user's own, without a join.
+    """
+    as_target = [F.col("movie_id").alias("target_movie_id"),
+                 F.col("c").alias("tc"), F.col("s").alias("ts"), F.col("q").alias("tq")]
+    if isinstance(targets, DataFrame):
+        paired = targets.select("user_id", *as_target).join(moments, "user_id")
+    else:
+        own_targets = F.collect_list(F.when(F.col("movie_id").isin(targets), F.struct(*as_target)))
+        # Dealt out by user first, so that the shuffle carries no row twice.
+        paired = (moments.where("user_id is not null").repartition("user_id")
+                  .withColumn("targets", own_targets.over(Window.partitionBy("user_id")))
+                  .select("movie_id", "c", "s", "q", F.inline("targets")))
+    joined = paired.filter(F.col("movie_id") != F.col("target_movie_id"))
     per_pair = joined.groupBy("target_movie_id", "movie_id").agg(
         F.count(F.lit(1)).alias("cooccurrence_count"),
         F.sum(F.col("tc") * F.col("c")).alias("n"),

@@ -197,6 +197,16 @@ def test_keyword_quota_matches_sequential_model(spark):
     assert got == sorted(expected)
 
 
+def test_many_targets_get_what_each_gets_alone(spark):
+    rows = [(u, m, 1 + (u * m + m) % 5) for u in range(1, 9) for m in range(1, 6) if (u + m) % 4]
+    rows += [(1, 1, 2), (1, 1, 2), (2, 3, 5)]  # rated again
+    rows += [(3, 2, None), (None, 1, 4), (None, 3, 4), (20, 4, 3), (20, 5, 1)]  # 20 rated no target
+    ratings = spark.createDataFrame([(i, *r, 0) for i, r in enumerate(rows)], RATINGS)
+    together = sim.pair_correlations(ratings, [1, 2, 3, 99]).collect()
+    alone = [r for t in (1, 2, 3, 99) for r in sim.pair_correlations(ratings, [t]).collect()]
+    assert len(together) == 12 and sorted(together, key=str) == sorted(alone, key=str)
+
+
 def test_holdout_positions_and_cap(spark):
     rows = [(1, 1, 10, 4, 0), (2, 1, 11, 4, 0), (3, 1, 12, 4, 0), (4, 1, 13, 4, 0)]
     got = splits.per_user_holdout(spark.createDataFrame(rows, RATINGS), start=2, stop=3, max_test=1)

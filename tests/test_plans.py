@@ -82,6 +82,11 @@ def test_similarity_target_filter_reaches_the_scan(spark, sf001):
     assert re.search(r"PushedFilters: \[[^\]]*In\(movie_id", plan) or "EqualTo(movie_id" in plan
 
 
+def test_many_targets_read_the_ratings_once(spark, sf001):
+    plan = plan_text(rj.similar_movies_many_targets(spark, sf001))
+    assert len(re.findall(r"ReadSchema: struct<[^>]*\brating:", plan)) == 1
+
+
 def test_scans_read_only_needed_columns(spark, sf001):
     plan = plan_text(rj.movie_rating_stats(spark, sf001))
     schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", plan)
